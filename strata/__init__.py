@@ -16,3 +16,11 @@ Sub-packages:
 """
 
 __all__ = ["functions", "sources", "sinks", "operators", "plans", "streaming", "jobs"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's Python helpers (pandas UDFs, grouped-map functions) to executors by value,
+# so executors need pyspark and pandas but not this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
