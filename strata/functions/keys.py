@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: str | Column) -> Column:
@@ -40,7 +41,7 @@ def fold_maker_name(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _maker_key_udf(values: pd.Series) -> pd.Series:
     return values.map(fold_maker_name, na_action="ignore")
 
