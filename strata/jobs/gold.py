@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators import marts
 from strata.operators.ranking import top_groups_by_rank
 from strata.plans.lake import Lake
-from strata.plans.layers import GOLD_ORDER, read_gold, refresh_gold
+from strata.plans.layers import GOLD_ORDER, GOLD_SPECS, declare_gold, read_gold, refresh_gold
 from strata.plans.pipeline import run_full
 from strata.session import Clock, ensure_utc, scratch_dir, utc_now
 from strata.sources.landing import device_landing, subscription_landing
@@ -131,3 +131,40 @@ def gold_overwrite_later_day(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+def gold_table_declarations(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the four gold tables in a catalog database before any write, then describe them.
+
+    One row per (table, column): type, whether it partitions the table, its generation expression
+    and the table location.  The database is named after the new lake, so runs never collide.
+    """
+    ensure_utc(spark)
+    lake = Lake(scratch_dir(spark, "declared"))
+    database = "gold_" + lake.root.rsplit("-", 1)[-1]
+    declare_gold(spark, lake, database)
+    rows = []
+    for name in GOLD_ORDER:
+        spec = GOLD_SPECS[name]
+        generated = spec.generated_map
+        for column, dtype in spec.columns:
+            rows.append(
+                (name, column, dtype, column in spec.partition_by, generated.get(column),
+                 lake.gold(name))
+            )
+    declared = spark.createDataFrame(
+        rows,
+        "table_name string, column_name string, data_type string, is_partition boolean, "
+        "generated_as string, location string",
+    )
+    # Keep only what the catalog really holds, so a failed declaration cannot go unnoticed.
+    catalog = functools.reduce(
+        DataFrame.unionByName,
+        [
+            spark.table(f"{database}.{name}").limit(0).select(
+                F.lit(name).alias("table_name")
+            ).unionByName(spark.createDataFrame([(name,)], "table_name string"))
+            for name in GOLD_ORDER
+        ],
+    ).distinct()
+    return declared.join(catalog, "table_name", "left_semi")
