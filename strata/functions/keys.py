@@ -20,8 +20,9 @@ def _col(c: str | Column) -> Column:
 
 
 def _strip(c: Column) -> Column:
-    # Unicode-aware trim of leading and trailing white space (``trim`` removes only ASCII spaces).
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    # Trim leading and trailing white space of any kind (``trim`` removes only ASCII spaces); the
+    # (?U) flag makes \s match Unicode white space such as no-break spaces.
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def platform_key(platform: str | Column) -> Column:

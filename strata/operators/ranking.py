@@ -37,11 +37,13 @@ def ranks_of_counts(
 def rank_groups_by_count(counts: DataFrame, count_col: str, rank_col: str = "rank") -> DataFrame:
     """Attach the competition rank of every group by ``count_col`` descending."""
     ranks = ranks_of_counts(count_histogram(counts, count_col, "_groups"), count_col, "_groups", rank_col)
-    return counts.join(F.broadcast(ranks.drop("_groups")), count_col, "inner")
+    joined = counts.join(F.broadcast(ranks.drop("_groups")), count_col, "inner")
+    return joined.select(*counts.columns, rank_col)
 
 
 def top_groups_by_rank(counts: DataFrame, count_col: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Groups whose rank is at most ``k``, ties at the boundary included, ordered by rank."""
     ranks = ranks_of_counts(count_histogram(counts, count_col, "_groups"), count_col, "_groups", rank_col)
     kept = ranks.where(F.col(rank_col) <= k).drop("_groups")
-    return counts.join(F.broadcast(kept), count_col, "inner")
+    joined = counts.join(F.broadcast(kept), count_col, "inner")
+    return joined.select(*counts.columns, rank_col)
