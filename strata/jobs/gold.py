@@ -31,37 +31,44 @@ def build_lake(
     *,
     clock: Clock = utc_now,
     label: str = "lake",
+    feeds: tuple[str, ...] = ("device", "subscription"),
+    tables: tuple[str, ...] = GOLD_ORDER,
 ) -> Lake:
-    """Run the whole job once on both feeds into a new lake and return it."""
+    """Run the job once into a new lake: the given feeds through bronze and silver, then the
+    given gold tables."""
     ensure_utc(spark)
     lake = Lake(scratch_dir(spark, label))
-    landings = {
-        "device": device_landing(spark, folder),
-        "subscription": subscription_landing(spark, folder),
-    }
-    run_full(spark, lake, landings, clock=clock)
+    readers = {"device": device_landing, "subscription": subscription_landing}
+    landings = {name: readers[name](spark, folder) for name in feeds}
+    run_full(spark, lake, landings, clock=clock, gold_tables=tables)
     return lake
 
 
 def gold_obt(spark: SparkSession, folder: str) -> DataFrame:
     """Device rows paired with subscription rows of the same user, from the stored gold table."""
-    return read_gold(spark, build_lake(spark, folder, label="obt"), "obt")
+    return read_gold(spark, build_lake(spark, folder, label="obt", tables=("obt",)), "obt")
 
 
 def gold_partnerships(spark: SparkSession, folder: str) -> DataFrame:
     """Subscription rows per payment method, largest first."""
-    lake = build_lake(spark, folder, label="partnerships")
+    lake = build_lake(
+        spark, folder, label="partnerships", feeds=("subscription",), tables=("partnerships",)
+    )
     return marts.sort_desc(read_gold(spark, lake, "partnerships"), "purchases_per_user_id")
 
 
 def gold_devices_count_by_users(spark: SparkSession, folder: str) -> DataFrame:
     """Device rows per user with the competition rank of every user."""
-    return read_gold(spark, build_lake(spark, folder, label="counts"), "devices_count_by_users")
+    lake = build_lake(
+        spark, folder, label="counts", feeds=("device",), tables=("devices_count_by_users",)
+    )
+    return read_gold(spark, lake, "devices_count_by_users")
 
 
 def gold_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Row-for-row gold device table laid out by event year, month and day."""
-    return read_gold(spark, build_lake(spark, folder, label="devices"), "devices")
+    lake = build_lake(spark, folder, label="devices", feeds=("device",), tables=("devices",))
+    return read_gold(spark, lake, "devices")
 
 
 def device_event_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +97,7 @@ def top_users_by_device_count(spark: SparkSession, folder: str, k: int = TOP_K)
 
 def gold_devices_partition_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Stored year/month/day partitions of gold devices and the rows each holds."""
-    lake = build_lake(spark, folder, label="layout")
+    lake = build_lake(spark, folder, label="layout", feeds=("device",), tables=("devices",))
     stored = spark.read.parquet(lake.gold("devices"))
     return stored.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -69,8 +69,12 @@ def run_full(
     clock: Clock = utc_now,
     operator: str | None = None,
     database: str | None = None,
+    gold_tables=GOLD_ORDER,
 ) -> RunReport:
-    """One run of the original job on everything in landing (no draining, no deduplication)."""
+    """One run of the original job on everything in landing (no draining, no deduplication).
+
+    ``gold_tables`` limits the gold refresh to some tables (all four by default).
+    """
     ensure_utc(spark)
     operator = operator or spark.sparkContext.sparkUser()
     batch = next_batch_id(spark, lake)
@@ -82,8 +86,9 @@ def run_full(
         )
     for feed in feeds:
         promote_silver(spark, lake, feed, batch_id=batch, clock=clock)
-    refresh_gold(spark, lake, clock=clock, database=database)
-    report.gold_refreshed = True
+    if gold_tables:
+        refresh_gold(spark, lake, clock=clock, tables=gold_tables, database=database)
+        report.gold_refreshed = True
     return report
 
 
