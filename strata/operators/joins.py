@@ -8,10 +8,9 @@ several salts by a deterministic hash of the row, and the matching rows of the o
 replicated once per salt.  Every pair is still produced exactly once, and a retried task reproduces
 the same salts because the hash depends only on row content.
 
-The hot-key table is broadcast.  Its size is bounded by construction: at most
-``total_rows / rows_per_split`` keys can exceed the threshold, and ``max_hot_keys`` caps the
-threshold from below so the broadcast never grows with the number of keys, only with the ratio
-of data size to split size.  Keys under the threshold take the ordinary shuffle path; Spark's
+The hot-key table is broadcast.  Its size is bounded by construction: a key qualifies only when it
+holds more than ``rows_per_split`` rows and more than 1 / ``max_hot_keys`` of all rows, so at most
+``max_hot_keys`` keys do, however many keys the data has.  Keys under the threshold take the ordinary shuffle path; Spark's
 adaptive skew-join handling stays on as a second line of defence.
 """
 
@@ -37,10 +36,13 @@ def hot_keys(
     ``max_hot_keys`` rows whatever the input size.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # A key above the split size must also hold more than 1 / max_hot_keys of all rows, so at
+    # most max_hot_keys keys qualify.  The row total is a one-row aggregate of the same counts.
     total = counts.agg(F.sum("_n").alias("_total"))
     threshold = F.greatest(F.lit(rows_per_split), F.ceil(F.col("_total") / F.lit(max_hot_keys)))
     return (
-        counts.crossJoin(F.broadcast(total))
+        counts.where(F.col("_n") > rows_per_split)
+        .crossJoin(F.broadcast(total))
         .where(F.col("_n") > threshold)
         .select(key, F.ceil(F.col("_n") / threshold).cast("int").alias(_SALTS))
     )
@@ -57,14 +59,23 @@ def skew_join(
     """Inner equi-join of ``large`` and ``small`` on ``key`` with hot keys of ``large`` salted.
 
     Null keys never match.  The result has the key once plus the other columns of both sides,
-    exactly as ``large.join(small, key, "inner")`` would.
+    exactly as ``large.join(small, key, "inner")`` would.  The hot keys are computed once (one
+    aggregation over the key column) and, being at most ``max_hot_keys`` rows, brought to the
+    driver and broadcast to both sides; without hot keys the plan is a plain shuffle join.
     """
-    hot = F.broadcast(hot_keys(large, key, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys))
+    spark = large.sparkSession
     large_cols = [c for c in large.columns if c != key]
+    small_cols = [c for c in small.columns if c != key]
+    found = hot_keys(large, key, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys).collect()
+    left = large.where(F.col(key).isNotNull())
+    right = small.where(F.col(key).isNotNull())
+    if not found:
+        return left.join(right, key, "inner").select(key, *large_cols, *small_cols)
+    key_type = large.schema[key].dataType.simpleString()
+    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in found], f"{key} {key_type}, {_SALTS} int"))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     left = (
-        large.where(F.col(key).isNotNull())
-        .join(hot, key, "left")
+        left.join(hot, key, "left")
         .withColumn(
             _SALT,
             F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
@@ -74,8 +85,7 @@ def skew_join(
         .drop(_SALTS)
     )
     right = (
-        small.where(F.col(key).isNotNull())
-        .join(hot, key, "left")
+        right.join(hot, key, "left")
         .withColumn(
             _SALT,
             F.explode(
@@ -87,5 +97,4 @@ def skew_join(
         .drop(_SALTS)
     )
     joined = left.join(right, [key, _SALT], "inner").drop(_SALT)
-    small_cols = [c for c in small.columns if c != key]
     return joined.select(key, *large_cols, *small_cols)
