@@ -162,31 +162,22 @@ def file_acceptance(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     """Whether each raw file of the feed fits the feed's fixed bronze schema, and its objects.
 
     A file fails when any line is malformed, any object carries a field outside the record
-    columns, or any declared field holds a value of another JSON kind.
+    columns, or any declared field holds a value of another JSON kind.  Lines are judged whole in
+    one pass; the per-file verdict is one aggregation.
     """
-    feed_lines = lines.where(F.col("feed") == feed.name)
-    objects = raw_json.object_type_errors(raw_json.json_objects(feed_lines), feed)
-    declared = F.array(*[F.lit(n) for n in feed.record_names])
-    keys = F.map_keys(F.try_variant_get(F.col("_obj"), "$", "map<string,variant>"))
-    extra = F.size(F.array_except(F.coalesce(keys, F.array().cast("array<string>")), declared)) > 0
-    flagged = objects.withColumn(
-        "_reject", F.col("_malformed") | F.col("_type_error") | F.coalesce(extra, F.lit(False))
+    checked = raw_json.line_checks(lines, feed)
+    bad = F.col("_bad_shape") | F.col("_bad_type") | F.col("_extra")
+    per_file = checked.groupBy("file_path").agg(
+        F.max(bad).alias("_rejected"), F.sum("_objects").alias("_objects")
     )
-    per_file = flagged.groupBy("file_path").agg(
-        F.max("_reject").alias("_rejected"),
-        F.count_if(~F.col("_malformed")).alias("_objects"),
-        F.min("landed_at").alias("landed_at"),
-    )
-    files = feed_lines.select("file_path").distinct()
+    files = lines.where(F.col("feed") == feed.name).select("file_path").distinct()
+    rejected = F.coalesce(F.col("_rejected"), F.lit(False))
     return files.join(per_file, "file_path", "left").select(
         "file_path",
-        (~F.coalesce(F.col("_rejected"), F.lit(False))).alias("accepted"),
-        F.when(~F.coalesce(F.col("_rejected"), F.lit(False)), F.coalesce(F.col("_objects"), F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("rows_added"),
-        "landed_at",
-    ), flagged
+        (~rejected).alias("accepted"),
+        F.when(~rejected, F.coalesce(F.col("_objects"), F.lit(0))).otherwise(F.lit(0))
+        .cast("bigint").alias("rows_added"),
+    )
 
 
 def bronze_schema_enforcement(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,12 +191,15 @@ def bronze_schema_enforcement(spark: SparkSession, folder: str) -> DataFrame:
     path = lake.bronze(DEVICE)
     append(device_landing(spark, folder).select(*DEVICE.record_names), path,
            schema=DEVICE.record_schema)
-    verdict, flagged = file_acceptance(landing_lines(spark, folder), DEVICE)
+    lines = landing_lines(spark, folder)
+    verdict = file_acceptance(lines, DEVICE)
     accepted = verdict.where("accepted").select("file_path")
-    good = flagged.where(~F.col("_malformed")).join(accepted, "file_path", "left_semi")
+    good = raw_json.json_objects(
+        lines.where(F.col("feed") == DEVICE.name).join(accepted, "file_path", "left_semi")
+    )
     rows = raw_json.parse_objects(good, DEVICE.record_schema).drop(raw_json.CORRUPT)
     append(rows, path, schema=DEVICE.record_schema)
-    return verdict.select("file_path", "accepted", "rows_added")
+    return verdict
 
 
 __all__ = [

@@ -32,12 +32,9 @@ CORRUPT = "_corrupt_record"
 _ACCEPTED_KINDS = {"bigint": ("BIGINT",), "string": ("STRING",)}
 
 
-def json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per JSON object of each line, plus one row per malformed line.
-
-    Adds ``_obj`` (VARIANT, null for a malformed line), ``_kind`` (the object's VARIANT type
-    name) and ``_malformed`` (boolean).  Blank lines produce no row.  Other input columns are kept.
-    """
+def json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Non-blank lines with ``_malformed`` (boolean) and ``_objs`` (the line's JSON values as an
+    array of VARIANT: the elements of an array line, or the single value).  Other columns kept."""
     line = F.col(line_col)
     blank = F.regexp_like(line, F.lit(r"^\s*$"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
@@ -47,16 +44,19 @@ def json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     objects = F.when(is_array, F.try_variant_get(value, "$", "array<variant>")).otherwise(
         F.array(value)
     )
-    staged = lines.where(~blank).withColumns(
-        {
-            "_malformed": F.coalesce(F.size(items) != 1, F.lit(True)),
-            "_objs": objects,
-        }
+    malformed = F.coalesce(F.size(items) != 1, F.lit(True))
+    return lines.where(~blank).withColumns(
+        {"_malformed": malformed, "_objs": F.when(malformed, F.lit(None)).otherwise(objects)}
     )
-    exploded = staged.withColumn(
-        "_obj",
-        F.explode_outer(F.when(F.col("_malformed"), F.lit(None)).otherwise(F.col("_objs"))),
-    ).drop("_objs")
+
+
+def json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per JSON value of each line, plus one row per malformed line.
+
+    Adds ``_obj`` (VARIANT, null for a malformed line), ``_kind`` (its VARIANT type name) and
+    ``_malformed``.  Blank lines produce no row.  Other input columns are kept.
+    """
+    exploded = json_lines(lines, line_col).withColumn("_obj", F.explode_outer("_objs")).drop("_objs")
     return exploded.withColumn("_kind", F.schema_of_variant("_obj"))
 
 
@@ -170,18 +170,43 @@ def _declared_kind_ok(value: Column, declared: str) -> Column:
     return kind.isNull() | (kind == "VOID") | kind.isin(*allowed)
 
 
-def object_type_errors(objects: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Adds ``_type_error``: some declared field of the object holds another JSON kind."""
+def _is_object(obj: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
+
+
+def _type_error(obj: Column, feed: FeedSpec) -> Column:
+    """Some declared field of ``obj`` holds a value of another JSON kind (null fits)."""
     checks = [
-        ~_declared_kind_ok(F.try_variant_get(F.col("_obj"), f"$['{n}']", "variant"), t)
-        for n, t in feed.record
+        ~_declared_kind_ok(F.try_variant_get(obj, f"$['{n}']", "variant"), t) for n, t in feed.record
     ]
     bad = checks[0]
     for c in checks[1:]:
         bad = bad | c
-    not_object = ~F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
-    return objects.withColumn(
-        "_type_error", ~F.col("_malformed") & (not_object | F.coalesce(bad, F.lit(False)))
+    return F.coalesce(bad, F.lit(False))
+
+
+def _extra_field(obj: Column, feed: FeedSpec) -> Column:
+    """``obj`` carries a top-level field outside the feed's record columns."""
+    declared = F.array(*[F.lit(n) for n in feed.record_names])
+    keys = F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
+    return F.coalesce(F.size(F.array_except(keys, declared)) > 0, F.lit(False))
+
+
+def line_checks(lines: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The feed's non-blank lines judged whole, before their objects are exploded.
+
+    Adds ``_bad_shape`` (not valid JSON, or some value is not an object), ``_bad_type`` (some
+    object has a declared field of another JSON kind), ``_extra`` (some object has an undeclared
+    field) and ``_objects`` (number of values on the line).  One pass, no join.
+    """
+    parsed = json_lines(lines.where(F.col("feed") == feed.name))
+    return parsed.withColumns(
+        {
+            "_bad_shape": F.col("_malformed") | F.exists("_objs", lambda o: ~_is_object(o)),
+            "_bad_type": ~F.col("_malformed") & F.exists("_objs", lambda o: _type_error(o, feed)),
+            "_extra": ~F.col("_malformed") & F.exists("_objs", lambda o: _extra_field(o, feed)),
+            "_objects": F.coalesce(F.size("_objs"), F.lit(0)),
+        }
     )
 
 
@@ -191,13 +216,8 @@ def quarantine(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     Blank lines are never bad.  Malformed: not valid JSON, or not an object or array of objects.
     Type: some declared field of some object holds a value of another JSON kind (null fits).
     """
-    objects = object_type_errors(json_objects(lines.where(F.col("feed") == feed.name)), feed)
-    per_line = objects.groupBy("feed", "file_path", "line_no", "line").agg(
-        F.max(F.col("_malformed") | (~F.col("_malformed") & ~F.col("_kind").startswith("OBJECT")))
-        .alias("_bad_shape"),
-        F.max("_type_error").alias("_bad_type"),
-    )
-    return per_line.where(F.col("_bad_shape") | F.col("_bad_type")).select(
+    checked = line_checks(lines, feed)
+    return checked.where(F.col("_bad_shape") | F.col("_bad_type")).select(
         "feed",
         "file_path",
         "line_no",
@@ -208,9 +228,9 @@ def quarantine(lines: DataFrame, feed: FeedSpec) -> DataFrame:
 
 def good_objects(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     """Objects of the feed's lines that are neither malformed nor carry a type error."""
-    objects = object_type_errors(json_objects(lines.where(F.col("feed") == feed.name)), feed)
-    bad_lines = quarantine(lines, feed).select("file_path", "line_no")
-    return objects.join(bad_lines, ["file_path", "line_no"], "left_anti")
+    checked = line_checks(lines, feed).where(~F.col("_bad_shape") & ~F.col("_bad_type"))
+    exploded = checked.withColumn("_obj", F.explode("_objs")).drop("_objs")
+    return exploded.withColumn("_kind", F.schema_of_variant("_obj"))
 
 
 def drift(lines: DataFrame, feed: FeedSpec) -> DataFrame:
