@@ -7,7 +7,7 @@ per user first and multiply counts, so their cost follows the input, not the joi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import epoch_ms_to_date, timestamp_to_epoch_ms
@@ -80,14 +80,14 @@ def daily_active_devices_by_platform(devices: DataFrame) -> DataFrame:
 
 
 def share_within(df: DataFrame, group: str, cell: list[str], rows: str = "rows") -> DataFrame:
-    """Rows per cell and each cell's share of its ``group``'s rows."""
+    """Rows per cell and each cell's share of its ``group``'s rows.
+
+    The group total is a window over the already aggregated cells (a handful per group), so the
+    input is scanned once and a hot group costs no more than its number of cells.
+    """
     cells = df.groupBy(group, *[c for c in cell if c != group]).agg(_count().alias(rows))
-    totals = cells.groupBy(group).agg(F.sum(rows).alias("_group_rows"))
-    # Null group keys must meet their own total, so join null-safely.
-    joined = cells.join(totals, cells[group].eqNullSafe(totals[group]), "inner").drop(totals[group])
-    return joined.withColumn("share", (F.col(rows) / F.col("_group_rows")).cast("double")).drop(
-        "_group_rows"
-    )
+    total = F.sum(rows).over(Window.partitionBy(group))
+    return cells.withColumn("share", (F.col(rows) / total).cast("double"))
 
 
 def payment_method_share_by_status(subscriptions: DataFrame) -> DataFrame:
