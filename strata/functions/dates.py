@@ -38,7 +38,7 @@ def epoch_seconds_to_date(seconds: str | Column) -> Column:
 
 
 def epoch_ms_to_date(ms: str | Column) -> Column:
-    """Event date of an epoch-millisecond column, as the reference load check defines it."""
+    """Event date of an epoch-millisecond column, as the load checks and gold devices use it."""
     return epoch_seconds_to_date(epoch_ms_to_seconds(ms))
 
 

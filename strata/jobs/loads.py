@@ -67,7 +67,7 @@ def stored_counts(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
 
 
 def full_mode_rerun_growth(spark: SparkSession, folder: str, runs: int = RERUNS) -> DataFrame:
-    """Run the original full-mode job ``runs`` times on unchanged landing; table sizes per run."""
+    """Run the full-mode job ``runs`` times on unchanged landing; table sizes per run."""
     ensure_utc(spark)
     lake = Lake(scratch_dir(spark, "reruns"))
     landings = {"device": device_landing(spark, folder),

@@ -163,7 +163,7 @@ def promote_silver(
     """Append bronze rows of ``feed`` to silver as partition ``batch_id`` and commit it.
 
     ``source_batches`` (a frame of ``batch_id``) selects the bronze batches to promote; without it
-    all visible bronze is promoted, as the original full-mode job does.  The projection fails before
+    all visible bronze is promoted, as full mode does.  The projection fails before
     writing when a listed column is missing from bronze.  The partition is written with dynamic
     overwrite and committed afterwards, so a retry after a crash cannot leave two copies.
     """

@@ -1,6 +1,6 @@
 """Whole bronze-silver-gold runs in full and incremental mode.
 
-Full mode reproduces the original job: every run appends all of landing to bronze, then all of
+Full mode reloads everything on every run: each run appends all of landing to bronze, then all of
 bronze to silver, then rebuilds gold from all of silver, so reruns on unchanged landing grow bronze
 linearly and silver quadratically.  Incremental mode (the default) loads only landing files without
 a committed history entry, promotes only bronze batches not yet in silver, and records the files it
@@ -71,7 +71,7 @@ def run_full(
     database: str | None = None,
     gold_tables=GOLD_ORDER,
 ) -> RunReport:
-    """One run of the original job on everything in landing (no draining, no deduplication).
+    """One full-mode run on everything in landing (no draining, no deduplication).
 
     ``gold_tables`` limits the gold refresh to some tables (all four by default).
     """

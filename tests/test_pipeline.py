@@ -28,7 +28,7 @@ def _counts(spark, lake):
     )
 
 
-def test_full_mode_reruns_grow_like_the_original_job(spark, tmp_lake):
+def test_full_mode_reruns_grow_bronze_linearly_and_silver_quadratically(spark, tmp_lake):
     clock = stepping_clock(T0)
     expected = [(6, 6, 5, 6), (12, 18, 15, 54), (18, 36, 30, 216)]
     for want in expected:
