@@ -251,7 +251,8 @@ def dedup_stream(
     """Emit each distinct record once, however late it is delivered again.
 
     The seen records stay in the state store (no watermark bounds them, since a re-delivery may
-    come at any time).
+    come at any time).  Which copy a micro-batch keeps among its own duplicates is arbitrary, so
+    keep ``files_per_trigger`` at 1 when the kept ``landed_at`` must be the first arrival.
     """
     stream = landing_stream(spark, landing_dir, feed, files_per_trigger=files_per_trigger)
     first = stream.dropDuplicates(feed.record_names).select(*feed.record_names, LANDED_AT)
