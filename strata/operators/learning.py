@@ -31,24 +31,35 @@ def _status_index(col: F.Column) -> F.Column:
     return out
 
 
+OTHER_PLATFORM = "_other"
+
+
 def platform_counts(devices: DataFrame, platforms: list[str], prefix: str = "dev_") -> DataFrame:
-    """Per user, device rows per normalised platform (one column per platform)."""
+    """Per user, device rows per normalised platform: one column per listed platform and one for
+    every other platform together (so no row is left out)."""
+    listed = F.array(*[F.lit(p) for p in platforms]) if platforms else F.array().cast("array<string>")
+    key = platform_key("platform")
     keyed = devices.where(F.col("user_id").isNotNull()).select(
-        "user_id", platform_key("platform").alias("_p")
+        "user_id",
+        F.when(F.array_contains(listed, key), key).otherwise(F.lit(OTHER_PLATFORM)).alias("_p"),
     )
-    wide = keyed.groupBy("user_id").pivot("_p", platforms).agg(F.count(F.lit(1)))
+    values = platforms + [OTHER_PLATFORM]
+    wide = keyed.groupBy("user_id").pivot("_p", values).agg(F.count(F.lit(1)))
     return wide.select(
-        "user_id", *[F.coalesce(F.col(f"`{p}`"), F.lit(0)).alias(f"{prefix}{i}") for i, p in enumerate(platforms)]
+        "user_id",
+        *[F.coalesce(F.col(f"`{p}`"), F.lit(0)).alias(f"{prefix}{i}") for i, p in enumerate(values)],
     )
 
 
-def known_platforms(devices: DataFrame) -> list[str]:
-    """Distinct normalised platforms (a short list: one value per platform spelling family)."""
+def known_platforms(devices: DataFrame, top: int = 32) -> list[str]:
+    """The ``top`` most reported normalised platforms (a bounded list for feature columns)."""
     rows = (
         devices.select(platform_key("platform").alias("p"))
         .where(F.col("p").isNotNull())
-        .distinct()
-        .orderBy("p")
+        .groupBy("p")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("p"))
+        .limit(top)
         .collect()
     )
     return [r["p"] for r in rows]
@@ -77,7 +88,7 @@ def status_examples(subscriptions: DataFrame, devices: DataFrame) -> DataFrame:
     platforms = known_platforms(devices)
     counts = platform_counts(devices, platforms)
     joined = labelled.join(counts, "user_id", "left")
-    dev_cols = [f"dev_{i}" for i in range(len(platforms))]
+    dev_cols = [f"dev_{i}" for i in range(len(platforms) + 1)]
     return joined.select(
         "id",
         "label",

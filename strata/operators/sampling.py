@@ -27,15 +27,32 @@ def keep_probability(stratum: Column, fractions: dict, default: float) -> Column
     return expr
 
 
+CHUNK = 4096
+
+
 def kept_copies(copies: Column, probability: Column, seed: int, content: list[Column]) -> Column:
-    """How many of ``copies`` identical rows a per-copy hash draw keeps."""
+    """Kept copy numbers of ``copies`` identical rows, as (chunk, kept count) draws.
+
+    Copies are numbered 0..copies-1 and drawn one by one by hashing (seed, content, copy number).
+    The numbers are split into chunks of at most ``CHUNK`` so no row ever holds more than ``CHUNK``
+    draws, however many copies a group has.  Returns an array of kept counts, one per chunk.
+    """
     threshold = (probability * F.lit(_SCALE)).cast("bigint")
-    draws = F.sequence(F.lit(0).cast("bigint"), copies.cast("bigint") - 1)
-    kept = F.filter(
-        draws,
-        lambda i: F.pmod(F.xxhash64(F.lit(seed), *content, i), F.lit(_SCALE)) < threshold,
-    )
-    return F.size(kept)
+    n = copies.cast("bigint")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / CHUNK).cast("bigint"))
+
+    def kept_in(chunk: Column) -> Column:
+        start = chunk * CHUNK
+        stop = F.least(n, start + CHUNK) - 1
+        draws = F.sequence(start, stop)
+        return F.size(
+            F.filter(
+                draws,
+                lambda i: F.pmod(F.xxhash64(F.lit(seed), *content, i), F.lit(_SCALE)) < threshold,
+            )
+        )
+
+    return F.transform(chunks, kept_in)
 
 
 def sample_obt(
@@ -59,7 +76,12 @@ def sample_obt(
     pairs = skew_join(d, s, "user_id")
     content = [F.col(c) for c in OBT_COLUMNS]
     p = keep_probability(F.col("plan"), fractions, default)
-    counted = pairs.withColumn("_kept", kept_copies(F.col("_cd") * F.col("_cs"), p, seed, content))
-    return counted.where(F.col("_kept") > 0).select(
+    copies = F.col("_cd") * F.col("_cs")
+    # One row per chunk of copies (a chunk holds at most CHUNK draws), then one row per kept copy.
+    chunked = pairs.select(
+        *OBT_COLUMNS,
+        F.explode(kept_copies(copies, p, seed, content)).alias("_kept"),
+    )
+    return chunked.where(F.col("_kept") > 0).select(
         *OBT_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_kept"))).alias("_one")
     ).drop("_one")

@@ -88,3 +88,16 @@ def test_sample_is_repeatable_subset_with_expected_size(spark):
     n = sum(population.values())
     size = sum(a.values())
     assert 0.1 * n - 4 * (0.09 * n) ** 0.5 - 2 <= size <= 0.1 * n + 4 * (0.09 * n) ** 0.5 + 2
+
+
+def test_sample_of_a_huge_copy_group_is_chunked_and_binomial(spark):
+    # Made-up rows: one device row repeated 12000 times and one matching subscription, so a single
+    # pair of grouped rows stands for 12000 identical obt rows (three chunks of draws).
+    device = device_frame(spark).where(F.col("id") == 1)
+    devices = device.crossJoin(spark.range(12000).select()).select(device.columns)
+    subs = subscription_frame(spark).where(F.col("id") == 1)
+    rows = sampling.sample_obt(devices, subs, default=0.1, seed=11).collect()
+    n = 12000
+    assert 0.1 * n - 4 * (0.09 * n) ** 0.5 - 2 <= len(rows) <= 0.1 * n + 4 * (0.09 * n) ** 0.5 + 2
+    again = sampling.sample_obt(devices, subs, default=0.1, seed=11).count()
+    assert again == len(rows)
