@@ -143,8 +143,9 @@ def gold_overwrite_later_day(spark: SparkSession, folder: str) -> DataFrame:
 def gold_table_declarations(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the four gold tables in a catalog database before any write, then describe them.
 
-    One row per (table, column): type, whether it partitions the table, its generation expression
-    and the table location.  The database is named after the new lake, so runs never collide.
+    One row per (table, column) as the catalog holds it: type, whether it partitions the table,
+    the expression that generates it (the load date) and the table location.  The database is
+    named after the new lake, so runs never collide.
     """
     ensure_utc(spark)
     lake = Lake(scratch_dir(spark, "declared"))
@@ -152,26 +153,14 @@ def gold_table_declarations(spark: SparkSession, folder: str) -> DataFrame:
     declare_gold(spark, lake, database)
     rows = []
     for name in GOLD_ORDER:
-        spec = GOLD_SPECS[name]
-        generated = spec.generated_map
-        for column, dtype in spec.columns:
+        generated = GOLD_SPECS[name].generated_map
+        for col in spark.catalog.listColumns(f"{database}.{name}"):
             rows.append(
-                (name, column, dtype, column in spec.partition_by, generated.get(column),
+                (name, col.name, col.dataType, bool(col.isPartition), generated.get(col.name),
                  lake.gold(name))
             )
-    declared = spark.createDataFrame(
+    return spark.createDataFrame(
         rows,
         "table_name string, column_name string, data_type string, is_partition boolean, "
         "generated_as string, location string",
     )
-    # Keep only what the catalog really holds, so a failed declaration cannot go unnoticed.
-    catalog = functools.reduce(
-        DataFrame.unionByName,
-        [
-            spark.table(f"{database}.{name}").limit(0).select(
-                F.lit(name).alias("table_name")
-            ).unionByName(spark.createDataFrame([(name,)], "table_name string"))
-            for name in GOLD_ORDER
-        ],
-    ).distinct()
-    return declared.join(catalog, "table_name", "left_semi")

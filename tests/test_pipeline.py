@@ -95,3 +95,14 @@ def test_bronze_stamps_lineage_and_rejects_changed_types(spark, tmp_lake):
     with pytest.raises(SchemaMismatch):
         load_bronze(bad, tmp_lake, DEVICE, batch_id=2, clock=clock, operator="tester")
     assert read_bronze(spark, tmp_lake, DEVICE).count() == 6
+
+
+def test_catalog_tables_see_the_refreshed_gold(spark, tmp_lake):
+    import uuid
+
+    database = "gold_" + uuid.uuid4().hex[:8]
+    run_full(spark, tmp_lake, _landings(spark), clock=stepping_clock(T0), database=database)
+    assert spark.table(f"{database}.obt").count() == 6
+    assert spark.table(f"{database}.devices").count() == 6
+    parts = {c.name for c in spark.catalog.listColumns(f"{database}.devices") if c.isPartition}
+    assert parts == {"year", "month", "day"}
