@@ -179,8 +179,14 @@ def promote_silver(
         BATCH_ID, F.lit(batch_id).cast("bigint")
     )
     replace_partitions(silver, lake.silver(feed), schema=None, partition_by=(BATCH_ID,))
+    # Commit the written partition and every bronze batch it covers (a handful of ids per run), so
+    # later runs know those bronze batches are promoted even when they held no rows.
+    covered = {batch_id}
+    if source_batches is not None:
+        covered |= {int(r[BATCH_ID]) for r in source_batches.select(BATCH_ID).distinct().collect()}
+    done_at = clock()
     commit = spark.createDataFrame(
-        [(batch_id, feed.name, clock())], SILVER_COMMIT_SCHEMA
+        [(b, feed.name, done_at) for b in sorted(covered)], SILVER_COMMIT_SCHEMA
     )
     append(commit, lake.silver_commits, schema=SILVER_COMMIT_SCHEMA)
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from strata.plans.lake import (
     COMMITTED,
     Lake,
+    committed_batches,
     next_batch_id,
     promoted_batches,
-    read_bronze,
     read_history,
 )
 from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver, refresh_gold
@@ -142,9 +142,10 @@ def run_incremental(
         feed = FEEDS[name]
         if not table_exists(spark, lake.bronze(feed)):
             continue
-        # Committed bronze batches that hold rows but have no silver partition yet.
-        stored = read_bronze(spark, lake, feed).select("batch_id").distinct()
-        pending = stored.join(promoted_batches(spark, lake, feed), "batch_id", "left_anti")
+        # Committed bronze batches not yet promoted: both sides are small history tables.
+        pending = committed_batches(spark, lake, feed).join(
+            promoted_batches(spark, lake, feed), "batch_id", "left_anti"
+        )
         if pending.isEmpty():
             continue
         promote_silver(
