@@ -16,7 +16,7 @@ from strata.operators.views import (
     query_views,
 )
 from strata.session import ensure_utc, scratch_dir
-from strata.sinks.tables import append, overwrite, read_table, table_exists
+from strata.sinks.tables import append, overwrite, read_table
 from strata.sources.landing import device_landing, subscription_landing
 from strata.specs import BRONZE_LINEAGE, DEVICE, struct
 
@@ -107,9 +107,3 @@ def event_date_parts(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return dated.select("dt_current", "year", "month", "day").distinct()
-
-
-__all__ = [
-    "table_scan", "sql_over_views", "append_table", "overwrite_table", "devices_per_user",
-    "sort_by_count", "preview", "lineage_stamps", "event_date_parts", "table_exists",
-]

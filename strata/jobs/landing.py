@@ -22,7 +22,7 @@ from strata.sources.landing import (
     load_history,
     subscription_landing,
 )
-from strata.specs import DEVICE, FEEDS, LANDING_FILE, SUBSCRIPTION, FeedSpec, struct
+from strata.specs import DEVICE, LANDING_FILE, SUBSCRIPTION, FeedSpec, struct
 
 
 def _lines(spark: SparkSession, folder: str, feed: FeedSpec) -> DataFrame:
@@ -200,19 +200,3 @@ def bronze_schema_enforcement(spark: SparkSession, folder: str) -> DataFrame:
     rows = raw_json.parse_objects(good, DEVICE.record_schema).drop(raw_json.CORRUPT)
     append(rows, path, schema=DEVICE.record_schema)
     return verdict
-
-
-__all__ = [
-    "landing_json_parse_devices",
-    "landing_json_parse_subscriptions",
-    "landing_json_to_bronze",
-    "landing_corrupt_quarantine",
-    "landing_schema_inference",
-    "landing_schema_drift_check",
-    "landing_new_files",
-    "landing_crashed_batches",
-    "bronze_schema_enforcement",
-    "crashed_batches",
-    "all_landing_files",
-    "FEEDS",
-]

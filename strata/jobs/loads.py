@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.plans.lake import Lake, read_bronze, read_silver
 from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver

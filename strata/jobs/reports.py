@@ -6,8 +6,6 @@ computed over every row of the feeds.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,7 +145,3 @@ def latest_device_state(spark: SparkSession, folder: str) -> DataFrame:
 def latest_subscription_state(spark: SparkSession, folder: str) -> DataFrame:
     _, s = _feeds(spark, folder)
     return latest_subscriptions(s)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("functools", "annotations")]
-del functools

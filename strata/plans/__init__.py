@@ -1,0 +1 @@
+"""Lake layout, the three layer jobs, and full and incremental runs."""

@@ -5,8 +5,6 @@ Each job reads the load clock once for its load time, so all rows of one layer r
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

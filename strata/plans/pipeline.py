@@ -25,7 +25,7 @@ from strata.plans.lake import (
 from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver, refresh_gold
 from strata.session import Clock, ensure_utc, utc_now
 from strata.sinks.tables import table_exists
-from strata.specs import DEVICE, FEEDS, LANDED_AT, LANDING_FILE, SUBSCRIPTION, FeedSpec
+from strata.specs import FEEDS, LANDED_AT, LANDING_FILE, FeedSpec
 
 FULL = "full"
 INCREMENTAL = "incremental"
@@ -181,17 +181,3 @@ def run_pipeline(
             spark, lake, landings, clock=clock, operator=operator, database=database
         )
     raise ValueError(f"unknown mode {mode!r}")
-
-
-__all__ = [
-    "FULL",
-    "INCREMENTAL",
-    "RunReport",
-    "landing_files",
-    "run_full",
-    "run_incremental",
-    "run_pipeline",
-    "unloaded_files",
-    "DEVICE",
-    "SUBSCRIPTION",
-]

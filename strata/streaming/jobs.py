@@ -330,19 +330,3 @@ def wait(query: StreamingQuery, timeout_s: float | None = None) -> None:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
-
-
-__all__ = [
-    "bronze_stream",
-    "silver_stream",
-    "running_counts_stream",
-    "current_counts",
-    "obt_stream",
-    "dedup_stream",
-    "watermarked_daily_counts_stream",
-    "daily_counts",
-    "read_stream_table",
-    "bronze_columns",
-    "landing_stream",
-    "wait",
-]

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from strata.functions import epoch_ms_to_date, manufacturer_key, platform_key, serial_key
 
 

@@ -5,7 +5,6 @@ import json
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from strata.operators.marts import OBT_COLUMNS
 from strata.specs import DEVICE, SUBSCRIPTION
@@ -97,4 +96,3 @@ def test_stream_join_emits_each_pair_once(spark, tmp_path):
     S.wait(S.obt_stream(spark, devices, subs, DEVICE, SUBSCRIPTION, out, str(tmp_path / "k")))
     got = Counter(r["user_id"] for r in spark.read.parquet(out).select(*OBT_COLUMNS).collect())
     assert got == {10: 4 * 2, 12: 2 * 1}
-    assert F is not None

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.sinks.tables import (
     SchemaMismatch,
@@ -71,4 +70,3 @@ def test_generated_column_cannot_be_written(spark):
     df = spark.createDataFrame([(1, dt.date(2025, 1, 1))], "id bigint, day date")
     with pytest.raises(SchemaMismatch):
         enforce_schema(df, SCHEMA, {"day": "current_date()"})
-    assert F is not None
