@@ -25,6 +25,19 @@ from strata.specs import BRONZE_LINEAGE, LANDED_AT, LANDING_FILE, FeedSpec, stru
 
 BATCH_ID = "batch_id"
 TWO_DAYS_MS = 2 * 86_400_000
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) instead of the JVM heap.
+
+    Dedup and stream-join state grows with every distinct record; on the heap that eventually
+    fails a large job.  The provider is recorded in each query's checkpoint, so a restarted query
+    keeps using the provider it started with.  An explicit choice in the session is respected.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None) in (None, ""):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
 
 
 def landing_stream(
@@ -187,6 +200,7 @@ def running_counts_stream(
     Update mode emits only the keys a micro-batch changed; each batch's changes go to their own
     partition, so the current count of a key is its value in the latest batch that touched it.
     """
+    use_disk_backed_state(spark)
     stream = landing_stream(spark, landing_dir, feed, files_per_trigger=files_per_trigger)
     counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     writer = (
@@ -222,6 +236,7 @@ def obt_stream(
     Both sides stay in the state store, so a pair is emitted once whichever side arrives first.
     The file sink records committed batches in its own log, so output is exactly once.
     """
+    use_disk_backed_state(spark)
     d = landing_stream(spark, device_dir, device_feed, files_per_trigger=files_per_trigger)
     s = landing_stream(spark, subscription_dir, subscription_feed, files_per_trigger=files_per_trigger)
     d = d.where(F.col("user_id").isNotNull()).select(*OBT_DEVICE_COLUMNS)
@@ -254,6 +269,7 @@ def dedup_stream(
     come at any time).  Which copy a micro-batch keeps among its own duplicates is arbitrary, so
     keep ``files_per_trigger`` at 1 when the kept ``landed_at`` must be the first arrival.
     """
+    use_disk_backed_state(spark)
     stream = landing_stream(spark, landing_dir, feed, files_per_trigger=files_per_trigger)
     first = stream.dropDuplicates(feed.record_names).select(*feed.record_names, LANDED_AT)
     writer = (
