@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.lake import BATCH_ID, COMMITTED, SOURCE_FILE, STARTED, Lake
-from strata.plans.layers import load_bronze
+from strata.plans.layers import load_bronze, load_raw_lines
 from strata.session import ensure_utc, scratch_dir, utc_now
 from strata.sinks.tables import append, read_table
 from strata.sources import raw_json
@@ -43,21 +43,12 @@ def landing_json_parse_subscriptions(spark: SparkSession, folder: str) -> DataFr
     return parse_feed_lines(spark, folder, SUBSCRIPTION)
 
 
-def raw_landing_frame(lines: DataFrame, feed: FeedSpec | None) -> DataFrame:
-    """Parsed rows of raw lines plus the file each came from, ready for a bronze load."""
-    objects = raw_json.json_objects(lines)
-    schema = raw_json.inferred_schema(objects, feed)
-    parsed = raw_json.parse_objects(objects, schema, keep=["file_path"])
-    return parsed.withColumnRenamed("file_path", LANDING_FILE)
-
-
 def landing_json_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Load newly arrived raw device files into a fresh bronze table and read it back."""
     lake = Lake(scratch_dir(spark, "raw-bronze"))
-    landing = raw_landing_frame(_lines(spark, folder, DEVICE), DEVICE)
-    load_bronze(
-        landing, lake, DEVICE, batch_id=1, clock=utc_now,
-        operator=spark.sparkContext.sparkUser(), typed=False,
+    load_raw_lines(
+        _lines(spark, folder, DEVICE), lake, DEVICE, batch_id=1, clock=utc_now,
+        operator=spark.sparkContext.sparkUser(),
     )
     stored = spark.read.parquet(lake.bronze(DEVICE))
     return stored.drop(SOURCE_FILE, BATCH_ID)

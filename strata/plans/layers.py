@@ -24,6 +24,7 @@ from strata.plans.lake import (
     read_silver,
 )
 from strata.session import Clock, ensure_utc
+from strata.sources import raw_json
 from strata.sinks.tables import (
     TableSpec,
     append,
@@ -149,6 +150,33 @@ def load_bronze(
     return counts_df
 
 
+def load_raw_lines(
+    lines: DataFrame,
+    lake: Lake,
+    feed: FeedSpec,
+    *,
+    batch_id: int,
+    clock: Clock,
+    operator: str,
+) -> DataFrame:
+    """Append raw JSON lines (``file_path``, ``line``) of one feed to its bronze table.
+
+    The batch schema is inferred from the lines (malformed lines kept in ``_corrupt_record``).
+    Once bronze exists, fields that are null in every object of this batch take bronze's types, so
+    inference drift on empty fields does not reject the batch; new fields or changed types still
+    do.  Returns the per-file row counts, as :func:`load_bronze` does.
+    """
+    existing = stored_schema(lines.sparkSession, lake.bronze(feed))
+    objects = raw_json.json_objects(lines)
+    fit_to = _data_schema(existing) if existing is not None else None
+    schema = raw_json.inferred_schema(objects, feed, fit_to)
+    parsed = raw_json.parse_objects(objects, schema, keep=["file_path"])
+    landing = parsed.withColumnRenamed("file_path", LANDING_FILE)
+    return load_bronze(
+        landing, lake, feed, batch_id=batch_id, clock=clock, operator=operator, typed=False
+    )
+
+
 def promote_silver(
     spark: SparkSession,
     lake: Lake,

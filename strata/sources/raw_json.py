@@ -131,12 +131,35 @@ def ordered_fields(found: dict[str, str], feed: FeedSpec | None) -> list[tuple[s
     return first + rest
 
 
-def inferred_schema(objects: DataFrame, feed: FeedSpec | None = None) -> T.StructType:
-    """The schema Spark's JSON reader would infer for ``objects`` (one small row per field)."""
-    rows = infer_field_types(objects, []).collect()
-    found = {r["field"]: r["data_type"] for r in rows}
-    fields = ordered_fields(found, feed)
-    ddl = ", ".join(f"`{n}` {t}" for n, t in fields)
+def inferred_schema(
+    objects: DataFrame,
+    feed: FeedSpec | None = None,
+    fit_to: T.StructType | None = None,
+) -> T.StructType:
+    """The schema Spark's JSON reader would infer for ``objects`` (one small row per field).
+
+    With ``fit_to`` (the schema of the table the batch goes to), a field that holds only nulls in
+    this batch takes the table's type instead of string, so a batch that happens to carry no value
+    for a field still appends.  Fields with values keep their inferred types.
+    """
+    fields = object_fields(objects)
+    rows = (
+        fields.groupBy("_field")
+        .agg(F.schema_of_variant_agg("_value").alias("_merged"))
+        .select(
+            F.col("_field").alias("field"),
+            spark_type_of_kind(F.col("_merged")).alias("data_type"),
+            (F.col("_merged") == "VOID").alias("null_only"),
+        )
+        .collect()
+    )
+    known = {f.name: f.dataType.simpleString() for f in fit_to.fields} if fit_to is not None else {}
+    found = {
+        r["field"]: known[r["field"]] if r["null_only"] and r["field"] in known else r["data_type"]
+        for r in rows
+    }
+    ordered = ordered_fields(found, feed)
+    ddl = ", ".join(f"`{n}` {t}" for n, t in ordered)
     return T.DataType.fromDDL(f"struct<{ddl}>") if ddl else T.StructType([])
 
 

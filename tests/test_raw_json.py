@@ -74,3 +74,31 @@ def test_drift_lists_extra_missing_and_type(spark):
     assert ("version", "type") in issues
     assert ("serial_number", "missing") in issues
     assert ("id", "missing") not in issues
+
+
+def test_raw_batches_append_despite_null_only_fields(spark, tmp_lake):
+    import datetime as dt
+
+    import pytest
+
+    from strata.plans.layers import load_raw_lines
+    from strata.session import stepping_clock
+    from strata.sinks.tables import SchemaMismatch
+
+    clock = stepping_clock(dt.datetime(2025, 1, 1))
+
+    def batch(lines):
+        # Made-up raw lines of one landing file.
+        rows = [("device", "f", i + 1, line) for i, line in enumerate(lines)]
+        return spark.createDataFrame(rows, "feed string, file_path string, line_no int, line string")
+
+    load_raw_lines(batch(['{"id": 1, "version": 3}']), tmp_lake, DEVICE, batch_id=1, clock=clock,
+                   operator="t")
+    # version is null everywhere in the next batch: it would infer as string on its own.
+    load_raw_lines(batch(['{"id": 2, "version": null}']), tmp_lake, DEVICE, batch_id=2, clock=clock,
+                   operator="t")
+    stored = spark.read.parquet(tmp_lake.bronze(DEVICE))
+    assert dict(stored.dtypes)["version"] == "bigint" and stored.count() == 2
+    with pytest.raises(SchemaMismatch):
+        load_raw_lines(batch(['{"id": 3, "version": "x"}']), tmp_lake, DEVICE, batch_id=3,
+                       clock=clock, operator="t")
