@@ -142,15 +142,18 @@ def run_incremental(
         feed = FEEDS[name]
         if not table_exists(spark, lake.bronze(feed)):
             continue
-        # Committed bronze batches not yet promoted: both sides are small history tables.
-        pending = committed_batches(spark, lake, feed).join(
-            promoted_batches(spark, lake, feed), "batch_id", "left_anti"
-        )
-        if pending.isEmpty():
+        # Committed bronze batches not yet promoted: both sides are small history tables, and the
+        # result is a handful of ids (one per unpromoted run).
+        pending = [
+            int(r["batch_id"])
+            for r in committed_batches(spark, lake, feed)
+            .join(promoted_batches(spark, lake, feed), "batch_id", "left_anti")
+            .collect()
+        ]
+        if not pending:
             continue
-        promote_silver(
-            spark, lake, feed, batch_id=_max_id(pending), clock=clock, source_batches=pending
-        )
+        ids = spark.createDataFrame([(b,) for b in pending], "batch_id bigint")
+        promote_silver(spark, lake, feed, batch_id=max(pending), clock=clock, source_batches=ids)
         changed = True
     gold_missing = not all(table_exists(spark, lake.gold(n)) for n in GOLD_ORDER)
     if changed or gold_missing:
@@ -159,10 +162,6 @@ def run_incremental(
     return report
 
 
-def _max_id(batches: DataFrame) -> int:
-    return int(batches.agg(F.max("batch_id")).first()[0])
-
-
 def run_pipeline(
     spark: SparkSession,
     lake: Lake,

@@ -64,3 +64,49 @@ def stepping_clock(start: _dt.datetime, step: _dt.timedelta = _dt.timedelta(seco
         return state["t"]
 
     return tick
+
+
+MiB = 1 << 20
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (a metadata listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += int(p.getFileSystem(conf).getContentSummary(p).getLength())
+    return total
+
+
+def recommended_settings(total_input_bytes: int, *, bytes_per_task: int = 256 * MiB) -> dict[str, str]:
+    """Shuffle and scan sizing for a job over ``total_input_bytes`` of compressed input.
+
+    Shuffle partitions are sized so each holds about ``bytes_per_task`` (Parquet roughly triples
+    when decoded, so this keeps a task's shuffle block within executor memory); adaptive execution
+    coalesces small partitions and splits skewed ones at run time.
+    """
+    partitions = max(8, -(-3 * total_input_bytes // bytes_per_task))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(bytes_per_task),
+        "spark.sql.files.maxPartitionBytes": str(bytes_per_task),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str], *, override: bool = False) -> dict[str, str]:
+    """Set each setting the session has not set explicitly (all of them with ``override``).
+
+    Returns the settings that were applied.
+    """
+    applied = {}
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    for key, value in settings.items():
+        if override or key not in explicit:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

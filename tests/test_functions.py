@@ -49,3 +49,23 @@ def test_manufacturer_key_folds_case_space_and_accent_form(spark):
     assert keys[0] == keys[1] == keys[2] == "ésterlund"
     assert keys[3] == "øresund" and keys[4] == "oresund"
     assert keys[5] is None
+
+
+def test_recommended_settings_scale_with_input():
+    from strata.session import MiB, recommended_settings
+
+    small = recommended_settings(10 * MiB)
+    big = recommended_settings(100 * (1 << 40))  # 100 TiB of input
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 3 * 100 * (1 << 40) // (256 * MiB)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_apply_settings_respects_explicit_choices(spark):
+    from strata.session import apply_settings
+
+    applied = apply_settings(spark, {"spark.sql.shuffle.partitions": "999",
+                                     "spark.sql.adaptive.skewJoin.enabled": "true"})
+    # The test session sets shuffle partitions explicitly, so only the other setting applies.
+    assert "spark.sql.shuffle.partitions" not in applied
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
