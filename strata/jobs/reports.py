@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import dedup, profiles
-from strata.session import ensure_utc
+from strata.plans.lake import Lake
+from strata.session import ensure_utc, scratch_dir
+from strata.sinks.tables import overwrite, read_table
 from strata.sources.landing import device_landing, subscription_landing
-from strata.specs import DEVICE, SUBSCRIPTION
+from strata.specs import DEVICE, SUBSCRIPTION, struct
 
 LATEST_ORDER = ["dt_current_timestamp", "landed_at", "landing_file"]
 
@@ -133,15 +135,75 @@ def redelivered_device_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_devices_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated silver device table into a new lake and read it back."""
     d, _ = _feeds(spark, folder)
-    return dedup.distinct_records(d, DEVICE.record_names)
+    lake = Lake(scratch_dir(spark, "dedup"))
+    path = f"{lake.root}/silver/devices_dedup"
+    table = dedup.distinct_records(d, DEVICE.record_names)
+    overwrite(table, path, schema=struct(DEVICE.record + [("first_landed_at", "timestamp")]))
+    return read_table(spark, path, struct(DEVICE.record + [("first_landed_at", "timestamp")]))
+
+
+def _state_versions(spark: SparkSession, root: str) -> list[int]:
+    """Completed versions (``version=N`` folders holding a success marker) of a state table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(conf)
+    if not fs.exists(base):
+        return []
+    done = []
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        ):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def read_state(spark: SparkSession, root: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """The latest completed version of a current-state table (empty when there is none).
+
+    The table also keeps each record's landing file, the last tie-break of a merge.
+    """
+    versions = _state_versions(spark, root)
+    path = f"{root}/version={versions[-1]}" if versions else f"{root}/version=0"
+    return read_table(spark, path, struct(columns + [("landing_file", "string")]))
+
+
+def merge_state(spark: SparkSession, updates: DataFrame, root: str, columns: list[tuple[str, str]]) -> int:
+    """Upsert ``updates`` into the current-state table under ``root``; returns the new version.
+
+    Ids not in the table are inserted; an id already present is replaced only by a newer record
+    (event time, then arrival, then file).  Each merge reads the latest version and writes the next
+    one beside it, so a merge never reads and overwrites the same files, and a failed merge leaves
+    the previous version current.
+    """
+    stored = columns + [("landing_file", "string")]
+    keep = [n for n, _ in stored]
+    versions = _state_versions(spark, root)
+    current = read_state(spark, root, columns) if versions else None
+    merged = dedup.upsert_latest(current, updates.select(*keep), "id", LATEST_ORDER, keep)
+    version = (versions[-1] + 1) if versions else 1
+    overwrite(merged, f"{root}/version={version}", schema=struct(stored))
+    return version
+
+
+def _state_report(spark: SparkSession, updates: DataFrame, columns, label: str) -> DataFrame:
+    root = f"{scratch_dir(spark, label)}/state"
+    merge_state(spark, updates, root, columns)
+    return read_state(spark, root, columns).drop("landing_file")
 
 
 def latest_device_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every device report into a new current-state table by id and read it back."""
     d, _ = _feeds(spark, folder)
-    return latest_devices(d)
+    return _state_report(spark, d, DEVICE.record + [("landed_at", "timestamp")], "device-state")
 
 
 def latest_subscription_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every subscription record into a new current-state table by id and read it back."""
     _, s = _feeds(spark, folder)
-    return latest_subscriptions(s)
+    return _state_report(spark, s, SUBSCRIPTION.record + [("landed_at", "timestamp")],
+                         "subscription-state")

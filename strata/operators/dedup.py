@@ -93,7 +93,8 @@ def upsert_latest(
     (newer).  Because the winner is a maximum, merging files one by one in any order gives the
     same table as merging them all at once.
     """
-    rows = updates.select(*keep)
+    carried = keep + [c for c in order if c not in keep]
+    rows = updates.select(*carried)
     if state is not None:
-        rows = state.select(*keep).unionByName(rows)
-    return latest_by_key(rows, key, order, keep)
+        rows = state.select(*carried).unionByName(rows)
+    return latest_by_key(rows, key, order, carried).select(*keep)
