@@ -33,17 +33,25 @@ def build_lake(
     label: str = "lake",
     feeds: tuple[str, ...] = ("device", "subscription"),
     tables: tuple[str, ...] = GOLD_ORDER,
+    declare: bool = False,
 ) -> Lake:
     """Run the job once into a new lake: the given feeds through bronze and silver, then the
-    given gold tables."""
+    given gold tables.  With ``declare`` the gold tables are first declared in a catalog
+    database named after the lake."""
     ensure_utc(spark)
     lake = Lake(scratch_dir(spark, label))
     readers = {"device": device_landing, "subscription": subscription_landing}
     landings = {name: readers[name](spark, folder) for name in feeds}
-    run_full(spark, lake, landings, clock=clock, gold_tables=tables)
+    database = lake_database(lake) if declare else None
+    run_full(spark, lake, landings, clock=clock, gold_tables=tables, database=database)
     return lake
 
 
+def lake_database(lake: Lake) -> str:
+    """A catalog database name unique to a lake folder."""
+    return "gold_" + lake.root.rsplit("-", 1)[-1]
+
+
 def gold_obt(spark: SparkSession, folder: str) -> DataFrame:
     """Device rows paired with subscription rows of the same user, from the stored gold table."""
     return read_gold(spark, build_lake(spark, folder, label="obt", tables=("obt",)), "obt")
@@ -103,8 +111,8 @@ def gold_devices_partition_layout(spark: SparkSession, folder: str) -> DataFrame
 
 
 def silver_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of each gold table after a refresh from silver."""
-    lake = build_lake(spark, folder, label="refresh")
+    """Row count of each gold table after a refresh from silver (tables declared first)."""
+    lake = build_lake(spark, folder, label="refresh", declare=True)
     return gold_row_counts(spark, lake)
 
 
@@ -149,7 +157,7 @@ def gold_table_declarations(spark: SparkSession, folder: str) -> DataFrame:
     """
     ensure_utc(spark)
     lake = Lake(scratch_dir(spark, "declared"))
-    database = "gold_" + lake.root.rsplit("-", 1)[-1]
+    database = lake_database(lake)
     declare_gold(spark, lake, database)
     rows = []
     for name in GOLD_ORDER:

@@ -90,11 +90,34 @@ def landing_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return raw_json.infer_field_types(objects, ["feed"]).select("feed", "field", "data_type")
 
 
+def append_without_drift(lines: DataFrame, issues: DataFrame, lake: Lake, feed: FeedSpec) -> None:
+    """Append the objects of the feed's files that show no drift to the bronze table.
+
+    Files with any extra, missing or retyped field are rejected whole; the rest are parsed with the
+    declared record types and appended (bronze is created on first use).
+    """
+    spark = lines.sparkSession
+    drifting = issues.where(F.col("feed") == feed.name).select("file_path").distinct()
+    clean = lines.where(F.col("feed") == feed.name).join(drifting, "file_path", "left_anti")
+    objects = raw_json.json_objects(clean).where(~F.col("_malformed"))
+    typed = raw_json.parse_objects(objects, feed.record_schema, keep=["file_path"])
+    typed = typed.drop(raw_json.CORRUPT).withColumnRenamed("file_path", LANDING_FILE)
+    load_bronze(typed, lake, feed, batch_id=1, clock=utc_now,
+                operator=spark.sparkContext.sparkUser())
+
+
 def landing_schema_drift_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields of each raw landing file that are extra, missing or of another kind."""
+    """Fields of each raw landing file that are extra, missing or of another kind.
+
+    Files without drift are appended to a new lake's bronze tables; drifting files are not.
+    """
     ensure_utc(spark)
     lines = landing_lines(spark, folder)
-    return raw_json.drift(lines, DEVICE).unionByName(raw_json.drift(lines, SUBSCRIPTION))
+    issues = raw_json.drift(lines, DEVICE).unionByName(raw_json.drift(lines, SUBSCRIPTION))
+    lake = Lake(scratch_dir(spark, "drift"))
+    for feed in (DEVICE, SUBSCRIPTION):
+        append_without_drift(lines, issues, lake, feed)
+    return issues
 
 
 def all_landing_files(spark: SparkSession, folder: str) -> DataFrame:
