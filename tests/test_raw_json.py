@@ -102,3 +102,21 @@ def test_raw_batches_append_despite_null_only_fields(spark, tmp_lake):
     with pytest.raises(SchemaMismatch):
         load_raw_lines(batch(['{"id": 3, "version": "x"}']), tmp_lake, DEVICE, batch_id=3,
                        clock=clock, operator="t")
+
+
+def test_drifting_files_are_not_appended(spark, tmp_lake):
+    from strata.jobs.landing import append_without_drift
+
+    full = {n: None for n in DEVICE.record_names}
+    # Made-up files: f-ok has every declared field, f-extra adds a field, f-text has a text id.
+    lines = [
+        ("device", "f-ok", 1, json.dumps({**full, "id": 1, "user_id": 5})),
+        ("device", "f-extra", 1, json.dumps({**full, "id": 2, "firmware": {"signed": True}})),
+        ("device", "f-text", 1, json.dumps({**full, "id": "3"})),
+    ]
+    df = spark.createDataFrame(lines, "feed string, file_path string, line_no int, line string")
+    issues = raw_json.drift(df, DEVICE)
+    assert {r["file_path"] for r in issues.collect()} == {"f-extra", "f-text"}
+    append_without_drift(df, issues, tmp_lake, DEVICE)
+    stored = spark.read.parquet(tmp_lake.bronze(DEVICE)).collect()
+    assert [(r["id"], r["landing_file"]) for r in stored] == [(1, "f-ok")]
