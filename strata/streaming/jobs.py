@@ -211,12 +211,61 @@ def running_counts_stream(
     return _run(writer, available_now)
 
 
+def _snapshot_versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    return sorted(
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(base)
+        if st.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+
+
 def current_counts(spark: SparkSession, changes_path: str, key: str, key_type: str,
-                   count_col: str) -> DataFrame:
-    """Latest value of every key from a running-count change table."""
+                   count_col: str, snapshot_root: str | None = None) -> DataFrame:
+    """Latest value of every key from a running-count change table.
+
+    With ``snapshot_root``, the latest compacted snapshot is read together with only the change
+    partitions written after it (pruned on ``batch_id``), so readers do not rescan old batches.
+    """
+    changes = read_stream_table(spark, changes_path, [(key, key_type), (count_col, "bigint")])
+    versions = _snapshot_versions(spark, snapshot_root) if snapshot_root else []
+    if versions:
+        snap = read_stream_table(
+            spark, f"{snapshot_root}/version={versions[-1]}", [(key, key_type), (count_col, "bigint")]
+        )
+        upto = snap.agg(F.max(BATCH_ID)).first()[0]
+        if upto is not None:
+            changes = snap.unionByName(changes.where(F.col(BATCH_ID) > upto))
+    return changes.groupBy(key).agg(F.max_by(count_col, BATCH_ID).alias(count_col))
+
+
+def compact_counts(spark: SparkSession, changes_path: str, snapshot_root: str, key: str,
+                   key_type: str, count_col: str) -> int:
+    """Write the latest value per key as a new snapshot version; returns the version.
+
+    Each row keeps the batch that last changed it, so later reads combine the snapshot with newer
+    change partitions only.  Earlier snapshots stay in place.
+    """
+    versions = _snapshot_versions(spark, snapshot_root)
     changes = read_stream_table(spark, changes_path, [(key, key_type), (count_col, "bigint")])
-    latest = changes.groupBy(key).agg(F.max_by(count_col, BATCH_ID).alias(count_col))
-    return latest
+    if versions:
+        snap = read_stream_table(
+            spark, f"{snapshot_root}/version={versions[-1]}", [(key, key_type), (count_col, "bigint")]
+        )
+        upto = snap.agg(F.max(BATCH_ID)).first()[0]
+        if upto is not None:
+            changes = snap.unionByName(changes.where(F.col(BATCH_ID) > upto))
+    latest = changes.groupBy(key).agg(
+        F.max_by(count_col, BATCH_ID).alias(count_col), F.max(BATCH_ID).alias(BATCH_ID)
+    )
+    version = (versions[-1] + 1) if versions else 1
+    latest.write.mode("overwrite").parquet(f"{snapshot_root}/version={version}")
+    return version
 
 
 def obt_stream(

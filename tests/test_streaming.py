@@ -96,3 +96,19 @@ def test_stream_join_emits_each_pair_once(spark, tmp_path):
     S.wait(S.obt_stream(spark, devices, subs, DEVICE, SUBSCRIPTION, out, str(tmp_path / "k")))
     got = Counter(r["user_id"] for r in spark.read.parquet(out).select(*OBT_COLUMNS).collect())
     assert got == {10: 4 * 2, 12: 2 * 1}
+
+
+def test_compacted_counts_equal_the_full_change_history(spark, tmp_path):
+    landing = _write(str(tmp_path / "landing"), DEVICE_FILES)
+    changes, snaps = str(tmp_path / "c"), str(tmp_path / "snap")
+    S.wait(S.running_counts_stream(spark, landing, changes, str(tmp_path / "k"),
+                                   DEVICE, "user_id", "device_count"))
+    full = {r["user_id"]: r["device_count"] for r in
+            S.current_counts(spark, changes, "user_id", "bigint", "device_count").collect()}
+    assert S.compact_counts(spark, changes, snaps, "user_id", "bigint", "device_count") == 1
+    more = _write(str(tmp_path / "landing"), [("d4", BASE + 4000, [_device(9, 10, BASE)])])
+    S.wait(S.running_counts_stream(spark, more, changes, str(tmp_path / "k"),
+                                   DEVICE, "user_id", "device_count"))
+    got = {r["user_id"]: r["device_count"] for r in
+           S.current_counts(spark, changes, "user_id", "bigint", "device_count", snaps).collect()}
+    assert got == {**full, 10: full[10] + 1}
