@@ -25,6 +25,8 @@ from strata.operators.graph import connected_components
 
 SKETCH = 128
 SMALL_LIST = 64
+#: Central documents of a long list that those of each length are compared with.
+HUBS = 4
 #: Of a union's 128 least hashes a similar pair shares 102 on average and 75 or more but once in 10^9.
 LEAST_SHARED = 75
 #: Five standard errors of the estimate below 0.8.
@@ -102,7 +104,7 @@ def _candidate_pairs(lists: DataFrame) -> DataFrame:
     large = shared.where(F.col("members") > SMALL_LIST).withColumn("length", F.floor(F.log("n_shingles") / math.log(1.1)))
     central = large.groupBy("node").agg(F.count(F.lit(1)).alias("lists"))
     hubs = (
-        large.join(central, "node").groupBy("value", "length")
+        large.join(central, "node").groupBy("value", "length", F.pmod("node", F.lit(HUBS)))
         .agg(F.max(F.struct("lists", "node", "n_shingles")).alias("hub"))
         .select("value", "hub.node", F.col("hub.n_shingles").alias("m"), F.explode(F.sequence(F.col("length") - 2, F.col("length") + 2)).alias("length"))
         .withColumnRenamed("node", "hub")

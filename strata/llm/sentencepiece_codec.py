@@ -242,7 +242,7 @@ def _learn(vocabulary: Vocabulary, units: list[bytes]) -> None:
     vocabulary.ends = np.concatenate((vocabulary.ends, vocabulary.ends[-1] + np.cumsum(np.concatenate(sizes))))
 
 
-def encode_texts(vocabulary: Vocabulary, texts: list[bytes], max_words: int = 1 << 20) -> list[np.ndarray]:
+def encode_texts(vocabulary: Vocabulary, texts: list[bytes], max_words: int = 1 << 19) -> list[np.ndarray]:
     """Token ids of every text; an empty text has none.
 
     Words stay known from batch to batch until there are ``max_words``; then learning starts anew.
