@@ -107,9 +107,12 @@ def _candidate_pairs(lists: DataFrame) -> DataFrame:
         large.join(central, "node").groupBy("value", "length", F.pmod("node", F.lit(HUBS)))
         .agg(F.max(F.struct("lists", "node", "n_shingles")).alias("hub"))
         .select("value", "hub.node", F.col("hub.n_shingles").alias("m"), F.explode(F.sequence(F.col("length") - 2, F.col("length") + 2)).alias("length"))
-        .withColumnRenamed("node", "hub")
+        .groupBy("value", "length").agg(F.array_sort(F.collect_set(F.struct("node", "m"))).alias("hubs"))
     )
-    starred = large.withColumnRenamed("n_shingles", "n").join(hubs, ["value", "length"]).where(alike & (F.col("node") != F.col("hub")))
+    # lists of one family mostly have the same central documents, so few rows are left to compare
+    looked_up = large.join(hubs, ["value", "length"]).select("node", F.col("n_shingles").alias("n"), "hubs").distinct()
+    starred = looked_up.select("node", "n", F.explode("hubs").alias("h")).select("node", "n", F.col("h.node").alias("hub"), "h.m")
+    starred = starred.where(alike & (F.col("node") != F.col("hub")))
     far = starred.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     return close.unionByName(far).distinct()
 
