@@ -75,7 +75,7 @@ def fair_schedule(shares: DataFrame) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: dict[str, float] | None = None, *, exponent: float = 0.5, block_rows: int = 16,
-    period: int = 1000, rows_per_task: int = 50_000, seed: int = 0,
+    period: int = 1000, rows_per_task: int = 10_000, seed: int = 0,
 ) -> DataFrame:
     """All documents, in a column ``row`` with all their columns, and their ``position`` in the mix.
 
