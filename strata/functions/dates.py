@@ -25,15 +25,13 @@ def epoch_ms_to_seconds(ms: str | Column) -> Column:
 
     A value that is not a number (text in a loosely typed feed) becomes null instead of failing.
     """
-    v = _col(ms).try_cast("bigint")
-    # v - v % 1000 is the multiple of 1000 nearest zero (Java remainder keeps the sign of v).
-    return ((v - v % 1000) / 1000).cast("bigint")
+    return F.call_function("div", _col(ms).try_cast("bigint"), F.lit(1000))
 
 
 def epoch_seconds_to_date(seconds: str | Column) -> Column:
-    """UTC calendar date of epoch seconds (floor to whole days)."""
+    """UTC calendar date of epoch seconds (floor to whole days); null beyond the range of dates."""
     s = _col(seconds)
-    days = F.floor(s / F.lit(_SECONDS_PER_DAY)).cast("int")
+    days = F.floor(s / F.lit(_SECONDS_PER_DAY)).try_cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -11,8 +11,8 @@ from strata.jobs.loads import bronze_load
 from strata.operators import marts
 from strata.operators.views import (
     DEVICES_VIEW,
-    PARTNERSHIPS_SQL,
     SUBSCRIPTIONS_VIEW,
+    count_rows_sql,
     query_views,
 )
 from strata.session import ensure_utc, scratch_dir
@@ -37,7 +37,7 @@ def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
         DEVICES_VIEW: device_landing(spark, folder),
         SUBSCRIPTIONS_VIEW: subscription_landing(spark, folder),
     }
-    return query_views(spark, views, PARTNERSHIPS_SQL)
+    return query_views(spark, views, count_rows_sql(SUBSCRIPTIONS_VIEW, "payment_method", "purchases_per_user_id"))
 
 
 def append_table(spark: SparkSession, folder: str) -> DataFrame:

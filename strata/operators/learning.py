@@ -51,15 +51,14 @@ def platform_counts(devices: DataFrame, platforms: list[str], prefix: str = "dev
     )
 
 
-def known_platforms(devices: DataFrame, top: int = 32) -> list[str]:
-    """The ``top`` most reported normalised platforms (a bounded list for feature columns)."""
+def known_platforms(devices: DataFrame) -> list[str]:
+    """All normalised platforms, the most reported first: one feature column each."""
     rows = (
         devices.select(platform_key("platform").alias("p"))
         .where(F.col("p").isNotNull())
         .groupBy("p")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("p"))
-        .limit(top)
         .collect()
     )
     return [r["p"] for r in rows]

@@ -5,6 +5,8 @@ Each job reads the load clock once for its load time, so all rows of one layer r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,7 @@ def load_bronze(
     operator: str,
     typed: bool = True,
     record_history: bool = True,
+    commit: bool = True,
 ) -> DataFrame:
     """Append one batch of landing rows to the bronze table of ``feed``.
 
@@ -95,7 +98,7 @@ def load_bronze(
     changed type fails before anything is written), and written into partition ``batch_id`` with
     dynamic overwrite.  With ``record_history`` the run appends ``started`` entries before the
     write and ``committed`` entries with per-file row counts after it; readers see the batch only
-    after the commit.
+    after the commit.  Without ``commit`` the load ends before it, as a crash there would.
 
     Returns the per-file row counts of the batch (``file_path``, ``rows``), already computed.
     """
@@ -135,7 +138,7 @@ def load_bronze(
             lake,
         )
     replace_partitions(out, lake.bronze(feed), schema=None, partition_by=(BATCH_ID,))
-    if record_history:
+    if record_history and commit:
         append_history(
             history_entries(
                 counts_df,
@@ -186,33 +189,33 @@ def promote_silver(
     clock: Clock,
     source_batches: DataFrame | None = None,
 ) -> None:
-    """Append bronze rows of ``feed`` to silver as partition ``batch_id`` and commit it.
+    """Append bronze rows of ``feed`` to silver and commit them.
 
     ``source_batches`` (a frame of ``batch_id``) selects the bronze batches to promote; without it
     all visible bronze is promoted, as full mode does.  The projection fails before
-    writing when a listed column is missing from bronze.  The partition is written with dynamic
-    overwrite and committed afterwards, so a retry after a crash cannot leave two copies.
+    writing when a listed column is missing from bronze.  Every attempt writes a silver partition of
+    its own, with a negative id that no bronze batch has.  The commit names that partition and the
+    bronze batches it covers, so what a crashed attempt left behind never becomes visible.
     """
     ensure_utc(spark)
     loaded_at = clock()
     bronze = read_bronze(spark, lake, feed)
+    covered = {batch_id}
     if source_batches is not None:
-        bronze = bronze.join(F.broadcast(source_batches), BATCH_ID, "left_semi")
+        # A handful of ids per run; as literals they prune the partitions that are read.
+        covered |= {int(r[BATCH_ID]) for r in source_batches.select(BATCH_ID).distinct().collect()}
+        bronze = bronze.where(F.col(BATCH_ID).isin(sorted(covered)))
+    partition = -(uuid.uuid4().int >> 65) - 1
     projected = marts.silver_projection(bronze, feed)
     carried = bronze.select(*projected.columns, SOURCE_FILE)
     silver = stamp_silver(carried, loaded_at=loaded_at)
     silver = silver.select(*projected.columns, "silver_ingestion_time", SOURCE_FILE).withColumn(
-        BATCH_ID, F.lit(batch_id).cast("bigint")
+        BATCH_ID, F.lit(partition).cast("bigint")
     )
     replace_partitions(silver, lake.silver(feed), schema=None, partition_by=(BATCH_ID,))
-    # Commit the written partition and every bronze batch it covers (a handful of ids per run), so
-    # later runs know those bronze batches are promoted even when they held no rows.
-    covered = {batch_id}
-    if source_batches is not None:
-        covered |= {int(r[BATCH_ID]) for r in source_batches.select(BATCH_ID).distinct().collect()}
     done_at = clock()
     commit = spark.createDataFrame(
-        [(b, feed.name, done_at) for b in sorted(covered)], SILVER_COMMIT_SCHEMA
+        [(b, feed.name, done_at) for b in sorted(covered | {partition})], SILVER_COMMIT_SCHEMA
     )
     append(commit, lake.silver_commits, schema=SILVER_COMMIT_SCHEMA)
 

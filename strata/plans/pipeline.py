@@ -129,7 +129,7 @@ def run_incremental(
         if stop_after_bronze:
             load_bronze(
                 new_rows, lake, feed, batch_id=batch, clock=clock, operator=operator,
-                record_history=False,
+                commit=False,
             )
             continue
         report.loaded[name] = load_bronze(

@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir", None
         )
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="strata-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

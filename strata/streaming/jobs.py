@@ -95,8 +95,11 @@ def _batch_writer(
     """foreachBatch body: build the batch's rows and replace partition ``batch_id`` with them."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch, batch_id).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        replace_partitions(out, target, schema=None, partition_by=(BATCH_ID,))
+        try:
+            out = build(batch, batch_id).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+            replace_partitions(out, target, schema=None, partition_by=(BATCH_ID,))
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -163,21 +166,31 @@ def silver_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Continuously promote new bronze files to silver: fixed columns plus a silver load time."""
+    """Continuously promote new bronze files to silver: fixed columns plus a silver load time.
+
+    Silver has the same batches as bronze.  New files tell which bronze batches to promote, and those
+    are read whole and replace their silver partitions, so a batch that bronze wrote again after a
+    failure is in silver once.
+    """
     schema = struct(feed.record + BRONZE_LINEAGE + [(LANDING_FILE, "string"), (BATCH_ID, "bigint")])
     reader = spark.readStream.format("parquet").schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     bronze = reader.load(bronze_path)
 
-    def build(batch: DataFrame, _: int) -> DataFrame:
-        projected = silver_projection(batch, feed)
-        carried = batch.select(*projected.columns, LANDING_FILE)
-        stamped = stamp_silver(carried, loaded_at=clock())
-        return stamped.select(*projected.columns, "silver_ingestion_time", LANDING_FILE)
+    def promote(batch: DataFrame, _: int) -> None:
+        touched = [r[BATCH_ID] for r in batch.select(BATCH_ID).distinct().collect()]
+        if not touched:
+            return
+        stored = batch.sparkSession.read.schema(schema).parquet(bronze_path)
+        stored = stored.where(F.col(BATCH_ID).isin(touched))
+        projected = silver_projection(stored, feed)
+        stamped = stamp_silver(stored.select(*projected.columns, LANDING_FILE, BATCH_ID), loaded_at=clock())
+        out = stamped.select(*projected.columns, "silver_ingestion_time", LANDING_FILE, BATCH_ID)
+        replace_partitions(out, silver_path, schema=None, partition_by=(BATCH_ID,))
 
     writer = (
-        bronze.writeStream.foreachBatch(_batch_writer(silver_path, build))
+        bronze.writeStream.foreachBatch(promote)
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)

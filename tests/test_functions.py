@@ -69,3 +69,11 @@ def test_apply_settings_respects_explicit_choices(spark):
     # The test session sets shuffle partitions explicitly, so only the other setting applies.
     assert "spark.sql.shuffle.partitions" not in applied
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_event_dates_beyond_the_calendar_are_null(spark):
+    from strata.functions.dates import epoch_ms_to_date
+
+    rows = spark.createDataFrame([(3 * 10**17,), (2**63 - 1,), (-(2**63),), (-1,), (None,)], "ms bigint")
+    dates = rows.select(epoch_ms_to_date("ms").cast("string")).collect()
+    assert [r[0] for r in dates] == [None, None, None, "1970-01-01", None]

@@ -3,11 +3,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.plans import layers
 from strata.plans.lake import read_bronze, read_history, read_silver
 from strata.plans.layers import read_gold
 from strata.plans.pipeline import run_full, run_incremental
 from strata.session import stepping_clock
 from strata.sinks.tables import SchemaMismatch
+from strata.specs import FEEDS
 from tests.fixtures import device_frame, subscription_frame
 
 T0 = dt.datetime(2025, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
@@ -106,3 +108,23 @@ def test_catalog_tables_see_the_refreshed_gold(spark, tmp_lake):
     assert spark.table(f"{database}.devices").count() == 6
     parts = {c.name for c in spark.catalog.listColumns(f"{database}.devices") if c.isPartition}
     assert parts == {"year", "month", "day"}
+
+
+def test_promotion_that_stopped_before_its_commit_leaves_no_rows(spark, tmp_lake, monkeypatch):
+    """A run dies after writing silver; the next one has another file and must not double rows."""
+    clock, landings = stepping_clock(T0), _landings(spark)
+    run_incremental(spark, tmp_lake, landings, clock=clock)
+    stored = {f: read_silver(spark, tmp_lake, FEEDS[f]).count() for f in landings}
+    extra = {f: d.withColumn("landing_file", F.concat("landing_file", F.lit(".late"))) for f, d in landings.items()}
+    later = {f: d.unionByName(extra[f]) for f, d in landings.items()}
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the silver commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(layers, "append", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run_incremental(spark, tmp_lake, later, clock=clock)
+    more = {f: d.unionByName(extra[f].withColumn("landing_file", F.concat("landing_file", F.lit("2")))) for f, d in later.items()}
+    run_incremental(spark, tmp_lake, more, clock=clock)
+    assert {f: read_silver(spark, tmp_lake, FEEDS[f]).count() for f in more} == {f: 3 * n for f, n in stored.items()}
