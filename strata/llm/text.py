@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 SPACES = b" \t\n\x0b\x0c\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 Columns = dict[str, object]
 
 
