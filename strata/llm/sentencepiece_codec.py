@@ -17,11 +17,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import map_texts
+from strata.llm.text import map_texts, slices
 
 SPACE = "▁".encode()
 _UNITS = re.compile(rb" ( *[^ ]+| *\Z)")
 _NONE, _START = -1, -2
+#: Bytes of new words that are matched at a time; matching needs several hundred times as many.
+LEARNT_BYTES = 1 << 17
 
 
 @dataclass
@@ -242,7 +244,7 @@ def _learn(vocabulary: Vocabulary, units: list[bytes]) -> None:
     vocabulary.ends = np.concatenate((vocabulary.ends, vocabulary.ends[-1] + np.cumsum(np.concatenate(sizes))))
 
 
-def encode_texts(vocabulary: Vocabulary, texts: list[bytes], max_words: int = 1 << 19) -> list[np.ndarray]:
+def encode_texts(vocabulary: Vocabulary, texts: list[bytes], max_words: int = 1 << 18) -> list[np.ndarray]:
     """Token ids of every text; an empty text has none.
 
     Words stay known from batch to batch until there are ``max_words``; then learning starts anew.
@@ -252,9 +254,9 @@ def encode_texts(vocabulary: Vocabulary, texts: list[bytes], max_words: int = 1
     every = [u for own in units for u in own]
     if len(vocabulary.words) > max_words:
         vocabulary.words, vocabulary.tokens, vocabulary.ends = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
-    new = set(every) - vocabulary.words.keys()
-    if new:
-        _learn(vocabulary, list(new))
+    new = sorted(set(every) - vocabulary.words.keys(), key=len)
+    for a, b in slices([len(u) for u in new], LEARNT_BYTES):
+        _learn(vocabulary, new[a:b])
     at = np.fromiter(map(vocabulary.words.__getitem__, every), np.int64, len(every))
     starts, counts = vocabulary.ends[at], vocabulary.ends[at + 1] - vocabulary.ends[at]
     done = np.append(0, np.cumsum(counts))

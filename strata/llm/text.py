@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -20,16 +21,16 @@ SLICE_BYTES = 1 << 20
 Columns = dict[str, object]
 
 
-def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def slices(lengths: list[int], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of at most ``limit`` bytes together; a longer text goes alone."""
     start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
+    for i, length in enumerate(lengths):
+        if size and size + length > limit:
             yield start, i
             start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        size += length
+    if start < len(lengths):
+        yield start, len(lengths)
 
 
 def map_texts(
@@ -50,10 +51,9 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch, text)
-            for a, b in slices(texts):
-                made = compute(texts[a:b])
-                columns = [batch.column(c).slice(a, b - a).cast(arrow.field(c).type) for c in keep]
+            for part in parts_of(batch, text):
+                made = compute(texts_of(part, text))
+                columns = [part.column(c).cast(arrow.field(c).type) for c in keep]
                 columns += [pa.array(made[c], type=arrow.field(c).type) for c in added]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
@@ -65,14 +65,18 @@ def filter_texts(docs: DataFrame, keep: Callable[[list[bytes]], np.ndarray], *,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch, text)
-            mask = [np.asarray(keep(texts[a:b]), dtype=bool) for a, b in slices(texts)]
-            if mask:
-                yield batch.filter(pa.array(np.concatenate(mask)))
+            for part in parts_of(batch, text):
+                yield part.filter(pa.array(np.asarray(keep(texts_of(part, text)), dtype=bool)))
 
     return docs.mapInArrow(run, docs.schema)
 
 
+def parts_of(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of few bytes of text, so that little of it is in Python objects at a time."""
+    for a, b in slices(pc.binary_length(batch.column(text)).fill_null(0).to_pylist()):
+        yield batch.slice(a, b - a)
+
+
 def texts_of(batch: pa.RecordBatch, name: str) -> list[bytes]:
     column = batch.column(name)
     binary = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
@@ -119,7 +123,7 @@ def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and where each text's words begin and end in them."""
     hashes, counts = [np.zeros(0, np.uint64)], [0]
-    for a, b in slices(texts):
+    for a, b in slices([len(t) for t in texts]):
         data = b"\n".join(texts[a:b])
         if len(data) <= 2 * SLICE_BYTES:
             found, starts = _hash_words(data)
