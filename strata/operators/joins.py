@@ -1,100 +1,81 @@
 """Skew-aware many-to-many equi-join.
 
 One account can hold a large share of all rows (a device lab reporting from thousands of test
-devices).  A plain shuffle join sends all of that key's rows to one task.  Here the keys whose row
-count on the large side exceeds ``rows_per_split`` are found with a pre-aggregated count (one
-map-side-combined shuffle of (key, count) pairs), their rows on the large side are spread over
-several salts by a deterministic hash of the row, and the matching rows of the other side are
-replicated once per salt.  Every pair is still produced exactly once, and a retried task reproduces
-the same salts because the hash depends only on row content.
+devices), and many rows on both sides multiply.  A plain shuffle join makes all pairs of a key in one
+task.  Here the pairs of every key are counted beforehand from both sides' pre-aggregated row counts.
+A key with too many is dealt over a grid: each row of the left side gets one of its lines, each row
+of the right side one of its columns, and every cell is joined on its own.  A pair has exactly one
+cell, and a retried task deals the rows alike because only their content decides.
 
-The hot-key table is broadcast.  Its size is bounded by construction: a key qualifies only when it
-holds more than ``rows_per_split`` rows and more than 1 / ``max_hot_keys`` of all rows, so at most
-``max_hot_keys`` keys do, however many keys the data has.  Keys under the threshold take the ordinary shuffle path; Spark's
-adaptive skew-join handling stays on as a second line of defence.
+The table of hot keys is broadcast.  Its size is bounded by construction: a key qualifies only with more
+than 1 / ``max_hot_keys`` of all pairs, so at most ``max_hot_keys`` keys do, however many keys the data
+has.  All others take the ordinary shuffle path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
-_SALTS = "_salts"
+_LINE, _COLUMN = "_line", "_column"
+_LINES, _COLUMNS = "_lines", "_columns"
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    *,
-    rows_per_split: int,
-    max_hot_keys: int = 100_000,
-) -> DataFrame:
-    """Keys of ``df`` holding more than the split threshold, with the number of salts each needs.
+def hot_keys(left: DataFrame, right: DataFrame, key: str, *, rows_per_split: int, max_hot_keys: int = 100_000) -> DataFrame:
+    """Keys with more than ``rows_per_split`` pairs, and the lines and columns to deal them over.
 
-    The threshold is ``max(rows_per_split, total_rows / max_hot_keys)``, so the result has at most
-    ``max_hot_keys`` rows whatever the input size.
+    The threshold rises with all pairs, so the result has at most ``max_hot_keys`` rows.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # A key above the split size must also hold more than 1 / max_hot_keys of all rows, so at
-    # most max_hot_keys keys qualify.  The row total is a one-row aggregate of the same counts.
-    total = counts.agg(F.sum("_n").alias("_total"))
-    threshold = F.greatest(F.lit(rows_per_split), F.ceil(F.col("_total") / F.lit(max_hot_keys)))
+    n, m = (side.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(c)) for side, c in ((left, "_n"), (right, "_m")))
+    counts = n.join(m, key).withColumn("_pairs", F.col("_n") * F.col("_m"))
+    total = counts.agg(F.sum("_pairs").alias("_total"))
+    most = F.greatest(F.lit(float(rows_per_split)), F.col("_total") / F.lit(max_hot_keys))
+    cells = F.col("_pairs") / most
+    # as many lines to columns as there are left to right rows: the fewest copies of rows
+    lines = F.least("_n", F.greatest(F.lit(1.0), F.ceil(F.sqrt(cells * F.col("_n") / F.col("_m")))))
     return (
-        counts.where(F.col("_n") > rows_per_split)
-        .crossJoin(F.broadcast(total))
-        .where(F.col("_n") > threshold)
-        .select(key, F.ceil(F.col("_n") / threshold).cast("int").alias(_SALTS))
+        counts.where(F.col("_pairs") > rows_per_split).crossJoin(F.broadcast(total)).where(F.col("_pairs") > most)
+        .withColumn(_LINES, lines.cast("int"))
+        .select(key, _LINES, F.ceil(cells / F.col(_LINES)).cast("int").alias(_COLUMNS))
     )
 
 
+def deal_rows(side: DataFrame, hot: DataFrame, key: str, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+    """Give every row one place along its ``own`` direction of the grid and all along the ``other``.
+
+    A direction is the name of the place and of the column of ``hot`` with the number of places.
+    """
+    place, places = own
+    chosen: Column = F.pmod(F.xxhash64(*side.columns), F.coalesce(places, F.lit(1))).cast("int")
+    every = F.sequence(F.lit(0), F.coalesce(other[1], F.lit(1)) - 1)
+    dealt = side.join(hot, key, "left").withColumn(place, chosen)
+    return dealt.withColumn(other[0], F.explode(every)).drop(places, other[1])
+
+
 def skew_join(
-    large: DataFrame,
-    small: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     key: str,
     *,
+    spread_by: tuple[str, ...] = (),
     rows_per_split: int = 2_000_000,
     max_hot_keys: int = 100_000,
 ) -> DataFrame:
-    """Inner equi-join of ``large`` and ``small`` on ``key`` with hot keys of ``large`` salted.
+    """Inner equi-join on ``key`` that makes at most about ``rows_per_split`` pairs of a key in one task.
 
-    Null keys never match.  The result has the key once plus the other columns of both sides,
-    exactly as ``large.join(small, key, "inner")`` would.  The hot keys are computed once (one
-    aggregation over the key column) and, being at most ``max_hot_keys`` rows, brought to the
-    driver and broadcast to both sides; without hot keys the plan is a plain shuffle join.
+    Null keys never match.  The result has the key once plus the other columns of both sides, but for
+    ``spread_by``: columns of both sides, such as a time, that only tell a hot key's rows apart.  Rows
+    equal in all columns stay together.  Without hot keys the plan is a plain shuffle join that does
+    not read ``spread_by``.
     """
-    spark = large.sparkSession
-    large_cols = [c for c in large.columns if c != key]
-    small_cols = [c for c in small.columns if c != key]
-    found = hot_keys(large, key, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys).collect()
-    left = large.where(F.col(key).isNotNull())
-    right = small.where(F.col(key).isNotNull())
-    if not found:
-        return left.join(right, key, "inner").select(key, *large_cols, *small_cols)
-    key_type = large.schema[key].dataType.simpleString()
-    hot = F.broadcast(spark.createDataFrame([tuple(r) for r in found], f"{key} {key_type}, {_SALTS} int"))
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    left = (
-        left.join(hot, key, "left")
-        .withColumn(
-            _SALT,
-            F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
-                F.pmod(row_hash, F.col(_SALTS)).cast("int")
-            ),
-        )
-        .drop(_SALTS)
-    )
-    right = (
-        right.join(hot, key, "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col(_SALTS) - 1)
-                )
-            ),
-        )
-        .drop(_SALTS)
-    )
-    joined = left.join(right, [key, _SALT], "inner").drop(_SALT)
-    return joined.select(key, *large_cols, *small_cols)
+    left, right = (side.where(F.col(key).isNotNull()) for side in (left, right))
+    found = hot_keys(left, right, key, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys).collect()
+    on = [key]
+    columns = [key, *(c for side in (left, right) for c in side.columns if c != key and c not in spread_by)]
+    if found:
+        schema = f"`{key}` {left.schema[key].dataType.simpleString()}, {_LINES} int, {_COLUMNS} int"
+        hot = F.broadcast(left.sparkSession.createDataFrame([tuple(r) for r in found], schema))
+        line, column = (_LINE, _LINES), (_COLUMN, _COLUMNS)
+        left, right = deal_rows(left, hot, key, line, column), deal_rows(right, hot, key, column, line)
+        on += [_LINE, _COLUMN]
+    return left.drop(*spread_by).join(right.drop(*spread_by), on).select(*columns)

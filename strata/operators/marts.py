@@ -44,11 +44,12 @@ def obt(devices: DataFrame, subscriptions: DataFrame, *, rows_per_split: int = 2
     """One big table: every device row paired with every subscription row of the same user.
 
     Many-to-many inner join on ``user_id``; null and unmatched keys drop out; repeated rows repeat
-    pairs.  Heavy users are salted (see :mod:`strata.operators.joins`).
+    pairs.  The pairs of heavy users are dealt over many tasks (see :mod:`strata.operators.joins`).
     """
-    d = devices.select(*OBT_DEVICE_COLUMNS)
-    s = subscriptions.select("user_id", *OBT_SUBSCRIPTION_COLUMNS)
-    return skew_join(d, s, "user_id", rows_per_split=rows_per_split).select(*OBT_COLUMNS)
+    time = "dt_current_timestamp"
+    d = devices.select(*OBT_DEVICE_COLUMNS, time)
+    s = subscriptions.select("user_id", *OBT_SUBSCRIPTION_COLUMNS, time)
+    return skew_join(d, s, "user_id", spread_by=(time,), rows_per_split=rows_per_split).select(*OBT_COLUMNS)
 
 
 def partnerships(subscriptions: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from strata.plans.lake import (
     read_bronze,
     read_silver,
 )
-from strata.session import Clock, ensure_utc
+from strata.session import Clock, checkpoint_root, ensure_utc
 from strata.sources import raw_json
 from strata.sinks.tables import (
     TableSpec,
@@ -106,14 +106,9 @@ def load_bronze(
     ensure_utc(spark)
     loaded_at = clock()
     records = landing_records(landing, feed if typed else None)
-    # One row per landing file of the batch: bounded by the file listing, not by the rows.
-    counts = landing.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(
-        F.count(F.lit(1)).alias("rows")
-    ).collect()
-    total = sum(int(r["rows"]) for r in counts)
-    counts_df = spark.createDataFrame(
-        [(r["file_path"], int(r["rows"])) for r in counts], "file_path string, rows bigint"
-    )
+    checkpoint_root(spark)
+    counts_df = landing.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    total = counts_df.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     carried = landing.select(*records.columns, F.col(LANDING_FILE).alias(SOURCE_FILE))
     out = stamp_bronze(
         carried, loaded_at=loaded_at, rows_written=total, operator=operator, schema=records.schema

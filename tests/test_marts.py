@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import marts
-from strata.operators.joins import skew_join
+from strata.operators.joins import deal_rows, hot_keys, skew_join
 from strata.operators.ranking import rank_groups_by_count, top_groups_by_rank
 from tests.fixtures import device_frame, subscription_frame
 
@@ -77,3 +77,19 @@ def test_salted_join_equals_plain_join(spark, left, right):
     plain = Counter(tuple(r) for r in a.join(b, "k").select("k", "x", "y").collect())
     salted = Counter(tuple(r) for r in skew_join(a, b, "k", rows_per_split=2).collect())
     assert salted == plain
+
+
+def test_join_deals_repeated_devices_and_heavy_subscribers_over_tasks(spark):
+    # made-up rows: user 1 has one device that reports often, user 2 many subscription rows
+    devices = [(1, "phone", t) for t in range(400)] + [(2, "tablet", 0), (3, "phone", 0), (None, "phone", 0)]
+    plans = [(1, "basic", 0), (1, "plus", 1)] + [(2, "basic", t) for t in range(300)] + [(4, "plus", 0)]
+    a = spark.createDataFrame(devices, "user_id bigint, model string, time int")
+    b = spark.createDataFrame(plans, "user_id bigint, plan string, time int")
+    hot = hot_keys(a, b, "user_id", rows_per_split=50)
+    grid = {r["user_id"]: (r["_lines"], r["_columns"]) for r in hot.collect()}
+    assert grid.keys() == {1, 2} and grid[1][0] >= 8 and grid[2][1] >= 6
+    left = deal_rows(a, hot, "user_id", ("_line", "_lines"), ("_column", "_columns"))
+    assert left.where("user_id = 1").select("_line").distinct().count() == grid[1][0]
+    joined = skew_join(a, b, "user_id", spread_by=("time",), rows_per_split=50)
+    plain = a.drop("time").join(b.drop("time"), "user_id")
+    assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, plain.collect()))

@@ -26,6 +26,13 @@ def test_heavy_hitters_meet_their_bounds(spark):
         assert abs(est - exact[k]) <= 0.001 * n
 
 
+def test_heavy_hitters_keep_keys_that_doubles_cannot_hold(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(big,)] * 50 + [(None,)] * 10 + [(0,)] * 40, "user_id bigint").repartition(3)
+    found = sketches.heavy_hitters(df, "user_id", support=0.2, error=0.02).collect()
+    assert {r["user_id"]: r["est_rows"] for r in found} == {big: 50.0, 0: 40.0}
+
+
 def test_quantiles_within_rank_error(spark):
     values = [1] * 500 + list(range(2, 400)) + [1000] * 3
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
