@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators import marts
 from strata.operators.ranking import top_groups_by_rank
 from strata.plans.lake import Lake
-from strata.plans.layers import GOLD_ORDER, GOLD_SPECS, declare_gold, read_gold, refresh_gold
+from strata.plans.layers import GOLD_ORDER, GOLD_SPECS, read_gold, refresh_gold
 from strata.plans.pipeline import run_full
 from strata.session import Clock, ensure_utc, scratch_dir, utc_now
 from strata.sources.landing import device_landing, subscription_landing
@@ -106,7 +106,7 @@ def top_users_by_device_count(spark: SparkSession, folder: str, k: int = TOP_K)
 def gold_devices_partition_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Stored year/month/day partitions of gold devices and the rows each holds."""
     lake = build_lake(spark, folder, label="layout", feeds=("device",), tables=("devices",))
-    stored = spark.read.parquet(lake.gold("devices"))
+    stored = read_gold(spark, lake, "devices")
     return stored.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -119,7 +119,7 @@ def silver_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def gold_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Row count of every stored gold table, one row per table."""
     parts = [
-        spark.read.parquet(lake.gold(name))
+        read_gold(spark, lake, name)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("gold_table"), "row_count")
         for name in GOLD_ORDER
@@ -139,7 +139,7 @@ def gold_overwrite_later_day(spark: SparkSession, folder: str) -> DataFrame:
     refresh_gold(spark, lake, clock=lambda: day2)
     parts = []
     for name in ("obt", "partnerships", "devices_count_by_users"):
-        stored = spark.read.parquet(lake.gold(name))
+        stored = read_gold(spark, lake, name)
         parts.append(
             stored.groupBy("date").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("gold_table"), "date", "rows"
@@ -149,26 +149,27 @@ def gold_overwrite_later_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_table_declarations(spark: SparkSession, folder: str) -> DataFrame:
-    """Declare the four gold tables in a catalog database before any write, then describe them.
+    """Declare the four gold tables in a catalog database, fill them from the feeds, and describe them.
 
-    One row per (table, column) as the catalog holds it: type, whether it partitions the table,
-    the expression that generates it (the load date) and the table location.  The database is
-    named after the new lake, so runs never collide.
+    One row per (table, column) as the catalog holds it: type, whether it partitions the table, the
+    expression that generates it (the load date), and how many rows and non-null values the filled
+    table shows.  The database is named after the new lake, so runs never collide.
     """
-    ensure_utc(spark)
-    lake = Lake(scratch_dir(spark, "declared"))
+    lake = build_lake(spark, folder, label="declared", declare=True)
     database = lake_database(lake)
-    declare_gold(spark, lake, database)
-    rows = []
+    parts = []
     for name in GOLD_ORDER:
         generated = GOLD_SPECS[name].generated_map
-        for col in spark.catalog.listColumns(f"{database}.{name}"):
-            rows.append(
-                (name, col.name, col.dataType, bool(col.isPartition), generated.get(col.name),
-                 lake.gold(name))
-            )
-    return spark.createDataFrame(
-        rows,
-        "table_name string, column_name string, data_type string, is_partition boolean, "
-        "generated_as string, location string",
-    )
+        columns = spark.catalog.listColumns(f"{database}.{name}")
+        filled = spark.table(f"{database}.{name}").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.array(*[
+                F.struct(
+                    F.lit(c.name).alias("column_name"), F.lit(c.dataType).alias("data_type"), F.lit(bool(c.isPartition)).alias("is_partition"),
+                    F.lit(generated.get(c.name)).cast("string").alias("generated_as"), F.count(c.name).alias("filled"),
+                )
+                for c in columns
+            ]).alias("columns"),
+        )
+        parts.append(filled.select(F.lit(name).alias("table_name"), "rows", F.inline("columns")))
+    return _union(parts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.lake import Lake, read_bronze, read_silver
-from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver
+from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver, read_gold
 from strata.plans.pipeline import run_full
 from strata.session import ensure_utc, scratch_dir, utc_now
 from strata.sources.landing import device_landing, subscription_landing
@@ -59,7 +59,7 @@ def stored_counts(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
         ("silver_devices", read_silver(spark, lake, DEVICE).count()),
         ("silver_subscriptions", read_silver(spark, lake, SUBSCRIPTION).count()),
     ]
-    counts += [(name, spark.read.parquet(lake.gold(name)).count()) for name in GOLD_ORDER]
+    counts += [(name, read_gold(spark, lake, name).count()) for name in GOLD_ORDER]
     return counts
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.operators import dedup, profiles
 from strata.plans.lake import Lake
 from strata.session import ensure_utc, scratch_dir
-from strata.sinks.tables import overwrite, read_table
+from strata.sinks.tables import overwrite, read_table, replace_whole, stored_versions
 from strata.sources.landing import device_landing, subscription_landing
 from strata.specs import DEVICE, SUBSCRIPTION, struct
 
@@ -144,30 +144,12 @@ def silver_devices_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, path, struct(DEVICE.record + [("first_landed_at", "timestamp")]))
 
 
-def _state_versions(spark: SparkSession, root: str) -> list[int]:
-    """Completed versions (``version=N`` folders holding a success marker) of a state table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return []
-    done = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
 def read_state(spark: SparkSession, root: str, columns: list[tuple[str, str]]) -> DataFrame:
     """The latest completed version of a current-state table (empty when there is none).
 
     The table also keeps each record's landing file, the last tie-break of a merge.
     """
-    versions = _state_versions(spark, root)
+    versions = stored_versions(spark, root)
     path = f"{root}/version={versions[-1]}" if versions else f"{root}/version=0"
     return read_table(spark, path, struct(columns + [("landing_file", "string")]))
 
@@ -182,12 +164,10 @@ def merge_state(spark: SparkSession, updates: DataFrame, root: str, columns: lis
     """
     stored = columns + [("landing_file", "string")]
     keep = [n for n, _ in stored]
-    versions = _state_versions(spark, root)
+    versions = stored_versions(spark, root)
     current = read_state(spark, root, columns) if versions else None
     merged = dedup.upsert_latest(current, updates.select(*keep), "id", LATEST_ORDER, keep)
-    version = (versions[-1] + 1) if versions else 1
-    overwrite(merged, f"{root}/version={version}", schema=struct(stored))
-    return version
+    return replace_whole(merged, root, schema=struct(stored))
 
 
 def _state_report(spark: SparkSession, updates: DataFrame, columns, label: str) -> DataFrame:

@@ -5,6 +5,7 @@ Each job reads the load clock once for its load time, so all rows of one layer r
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,13 @@ from strata.sinks.tables import (
     append,
     declare_table,
     enforce_schema,
-    overwrite,
+    point_table,
     read_table,
-    refresh_partitions,
     replace_partitions,
+    replace_whole,
     stored_schema,
+    stored_versions,
+    version_path,
 )
 from strata.specs import (
     DEVICE,
@@ -226,7 +229,8 @@ def gold_frames(devices: DataFrame, subscriptions: DataFrame) -> dict[str, DataF
         "obt": marts.obt(devices, subscriptions),
         "partnerships": marts.partnerships(subscriptions),
         "devices_count_by_users": marts.device_count_ranking(devices),
-        "devices": marts.gold_devices(devices),
+        # Rows of one event day go to few files; rebalancing splits very large days.
+        "devices": marts.gold_devices(devices).hint("rebalance", *GOLD_SPECS["devices"].partition_by),
     }
 
 
@@ -248,8 +252,8 @@ def refresh_gold(
 
     The three load-date tables get ``date`` generated from the gold load time; ``devices`` is laid
     out by event year, month and day (null dates land in Spark's default partition).  Every table
-    is replaced across all partitions, so earlier load dates disappear.  With ``database`` the
-    tables are declared in the catalog first and their partitions refreshed after the write.
+    is replaced as a whole, so earlier load dates disappear.  With ``database`` the
+    tables are declared in the catalog first and show the new content after the write.
 
     Returns the path of each written table.
     """
@@ -259,26 +263,28 @@ def refresh_gold(
     devices = silver_frame(spark, lake, DEVICE)
     subscriptions = silver_frame(spark, lake, SUBSCRIPTION)
     frames = gold_frames(devices, subscriptions)
-    written = {}
-    for name in tables:
-        spec = GOLD_SPECS[name]
-        df = stamp_gold(frames[name], loaded_at=clock())
-        if name == "devices":
-            # Group rows of one event day into few files; rebalancing splits very large days.
-            df = df.hint("rebalance", *spec.partition_by)
-        overwrite(
-            df,
-            lake.gold(name),
-            schema=spec.schema,
-            partition_by=spec.partition_by,
-            generated=spec.generated_map,
-        )
-        written[name] = lake.gold(name)
-        if database is not None:
-            refresh_partitions(spark, f"{database}.{name}")
-    return written
+    return {name: replace_gold(frames[name], lake, name, loaded_at=clock(), database=database) for name in tables}
+
+
+def replace_gold(
+    df: DataFrame, lake: Lake, name: str, *, loaded_at: _dt.datetime, database: str | None = None
+) -> str:
+    """Replace one gold table by ``df``; if that fails, readers keep the table they had.
+
+    Returns the path of the new version.
+    """
+    spark, spec = df.sparkSession, GOLD_SPECS[name]
+    df = stamp_gold(df, loaded_at=loaded_at)
+    version = replace_whole(
+        df, lake.gold(name), schema=spec.schema, partition_by=spec.partition_by, generated=spec.generated_map
+    )
+    path = version_path(lake.gold(name), version)
+    if database is not None:
+        point_table(spark, f"{database}.{name}", spec, path)
+    return path
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """A gold table with its declared column order."""
-    return read_table(spark, lake.gold(name), GOLD_SPECS[name].schema)
+    """The last complete version of a gold table, with its declared column order; empty before the first."""
+    versions = stored_versions(spark, lake.gold(name))
+    return read_table(spark, version_path(lake.gold(name), max(versions, default=0)), GOLD_SPECS[name].schema)

@@ -24,7 +24,7 @@ from strata.plans.lake import (
 )
 from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver, refresh_gold
 from strata.session import Clock, ensure_utc, utc_now
-from strata.sinks.tables import table_exists
+from strata.sinks.tables import stored_versions, table_exists
 from strata.specs import FEEDS, LANDED_AT, LANDING_FILE, FeedSpec
 
 FULL = "full"
@@ -155,7 +155,7 @@ def run_incremental(
         ids = spark.createDataFrame([(b,) for b in pending], "batch_id bigint")
         promote_silver(spark, lake, feed, batch_id=max(pending), clock=clock, source_batches=ids)
         changed = True
-    gold_missing = not all(table_exists(spark, lake.gold(n)) for n in GOLD_ORDER)
+    gold_missing = not all(stored_versions(spark, lake.gold(n)) for n in GOLD_ORDER)
     if changed or gold_missing:
         refresh_gold(spark, lake, clock=clock, database=database)
         report.gold_refreshed = True

@@ -205,6 +205,36 @@ def overwrite(
     )
 
 
+def stored_versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions of the table under ``root``, oldest first.
+
+    A version is a ``version=N`` folder; the marker that Spark leaves at the end of a write makes it
+    complete.
+    """
+    if not table_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [st.getPath() for st in fs.listStatus(base) if st.getPath().getName().startswith("version=")]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/version={version}"
+
+
+def replace_whole(df: DataFrame, root: str, **options) -> int:
+    """Write ``df`` as the next version of the table under ``root``; ``options`` as in :func:`overwrite`.
+
+    Readers take the last complete version, so they see the previous one until the write has ended,
+    and go on seeing it if the write fails.  Earlier versions stay; delete them when no reader is left.
+    """
+    version = max(stored_versions(df.sparkSession, root), default=0) + 1
+    overwrite(df, version_path(root, version), **options)
+    return version
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -259,6 +289,17 @@ def declare_table(
         raise SchemaMismatch(f"{qualified_name} is declared at {desc[0]['data_type']}")
 
 
+def point_table(spark: SparkSession, qualified_name: str, spec: TableSpec, location: str) -> None:
+    """Let the declared table ``qualified_name`` show what is stored at ``location``.
+
+    The table is external: declaring it anew touches no files.
+    """
+    ident = ".".join(f"`{p}`" for p in qualified_name.split("."))
+    spark.sql(f"DROP TABLE IF EXISTS {ident}")
+    declare_table(spark, qualified_name, spec, location)
+    refresh_partitions(spark, qualified_name)
+
+
 def refresh_partitions(spark: SparkSession, qualified_name: str) -> None:
     """Make partitions written by path visible to the catalog table."""
     ident = ".".join(f"`{p}`" for p in qualified_name.split("."))

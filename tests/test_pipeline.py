@@ -128,3 +128,15 @@ def test_promotion_that_stopped_before_its_commit_leaves_no_rows(spark, tmp_lake
     more = {f: d.unionByName(extra[f].withColumn("landing_file", F.concat("landing_file", F.lit("2")))) for f, d in later.items()}
     run_incremental(spark, tmp_lake, more, clock=clock)
     assert {f: read_silver(spark, tmp_lake, FEEDS[f]).count() for f in more} == {f: 3 * n for f, n in stored.items()}
+
+
+def test_failed_gold_refresh_leaves_the_previous_table(spark, tmp_lake):
+    run_full(spark, tmp_lake, _landings(spark), clock=stepping_clock(T0))
+    before = sorted(map(str, read_gold(spark, tmp_lake, "obt").collect()))
+    frame = read_gold(spark, tmp_lake, "obt").drop("gold_ingestion_time", "date")
+    failing = frame.withColumn("plan", F.when(F.rand(1) >= 0, F.raise_error(F.lit("stopped"))).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        layers.replace_gold(failing, tmp_lake, "obt", loaded_at=T0)
+    assert sorted(map(str, read_gold(spark, tmp_lake, "obt").collect())) == before
+    layers.replace_gold(frame.limit(1), tmp_lake, "obt", loaded_at=T0)
+    assert read_gold(spark, tmp_lake, "obt").count() == 1
