@@ -70,7 +70,7 @@ def landing_corrupt_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     for feed in (DEVICE, SUBSCRIPTION):
         bad = raw_json.quarantine(lines, feed)
         append(bad, lake.quarantine(feed), schema=schema)
-        good = raw_json.good_objects(lines, feed)
+        good = raw_json.good_lines(lines, feed)
         typed = raw_json.parse_objects(good, feed.record_schema, keep=["file_path"])
         typed = typed.drop(raw_json.CORRUPT).withColumnRenamed("file_path", LANDING_FILE)
         load_bronze(
@@ -99,7 +99,7 @@ def append_without_drift(lines: DataFrame, issues: DataFrame, lake: Lake, feed:
     spark = lines.sparkSession
     drifting = issues.where(F.col("feed") == feed.name).select("file_path").distinct()
     clean = lines.where(F.col("feed") == feed.name).join(drifting, "file_path", "left_anti")
-    objects = raw_json.json_objects(clean).where(~F.col("_malformed"))
+    objects = raw_json.json_lines(clean).where(~F.col("_malformed"))
     typed = raw_json.parse_objects(objects, feed.record_schema, keep=["file_path"])
     typed = typed.drop(raw_json.CORRUPT).withColumnRenamed("file_path", LANDING_FILE)
     load_bronze(typed, lake, feed, batch_id=1, clock=utc_now,
@@ -208,7 +208,7 @@ def bronze_schema_enforcement(spark: SparkSession, folder: str) -> DataFrame:
     lines = landing_lines(spark, folder)
     verdict = file_acceptance(lines, DEVICE)
     accepted = verdict.where("accepted").select("file_path")
-    good = raw_json.json_objects(
+    good = raw_json.json_lines(
         lines.where(F.col("feed") == DEVICE.name).join(accepted, "file_path", "left_semi")
     )
     rows = raw_json.parse_objects(good, DEVICE.record_schema).drop(raw_json.CORRUPT)

@@ -168,10 +168,9 @@ def load_raw_lines(
     do.  Returns the per-file row counts, as :func:`load_bronze` does.
     """
     existing = stored_schema(lines.sparkSession, lake.bronze(feed))
-    objects = raw_json.json_objects(lines)
     fit_to = _data_schema(existing) if existing is not None else None
-    schema = raw_json.inferred_schema(objects, feed, fit_to)
-    parsed = raw_json.parse_objects(objects, schema, keep=["file_path"])
+    schema = raw_json.inferred_schema(raw_json.json_objects(lines), feed, fit_to)
+    parsed = raw_json.parse_objects(raw_json.json_lines(lines), schema, keep=["file_path"])
     landing = parsed.withColumnRenamed("file_path", LANDING_FILE)
     return load_bronze(
         landing, lake, feed, batch_id=batch_id, clock=clock, operator=operator, typed=False

@@ -35,11 +35,13 @@ _ACCEPTED_KINDS = {"bigint": ("BIGINT",), "string": ("STRING",)}
 def json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines with ``_malformed`` (boolean) and ``_objs`` (the line's JSON values as an
     array of VARIANT: the elements of an array line, or the single value).  Other columns kept."""
+    # a repeated key is valid JSON; the last value counts
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col(line_col)
     blank = F.regexp_like(line, F.lit(r"^\s*$"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    value = items[0]
+    value = F.get(items, F.lit(0))
     is_array = F.schema_of_variant(value).startswith("ARRAY")
     objects = F.when(is_array, F.try_variant_get(value, "$", "array<variant>")).otherwise(
         F.array(value)
@@ -56,7 +58,8 @@ def json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``_obj`` (VARIANT, null for a malformed line), ``_kind`` (its VARIANT type name) and
     ``_malformed``.  Blank lines produce no row.  Other input columns are kept.
     """
-    exploded = json_lines(lines, line_col).withColumn("_obj", F.explode_outer("_objs")).drop("_objs")
+    objects = F.coalesce("_objs", F.expr("array(CAST(NULL AS VARIANT))"))
+    exploded = json_lines(lines, line_col).withColumn("_obj", F.explode(objects)).drop("_objs")
     return exploded.withColumn("_kind", F.schema_of_variant("_obj"))
 
 
@@ -72,19 +75,16 @@ def value_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+# A type ends its schema or is followed by "," or ">"; a field of the same name is followed by ":".
 _TYPE_TOKENS = [
-    (r"OBJECT<", "struct<"),
-    (r"ARRAY<", "array<"),
-    (r"\bVARIANT\b", "string"),
-    (r"\bVOID\b", "string"),
-    (r"\bBIGINT\b|\bINT\b|\bSMALLINT\b|\bTINYINT\b", "bigint"),
+    (r"\bOBJECT<", "struct<"),
+    (r"\bARRAY<", "array<"),
+    (r"\b(VARIANT|VOID|STRING|DATE|TIMESTAMP|TIMESTAMP_NTZ)(?=[,>]|$)", "string"),
+    (r"\b(BIGINT|INT|SMALLINT|TINYINT)(?=[,>]|$)", "bigint"),
     (r"\bDECIMAL\((\d+),\s*0\)", "decimal(\\1,0)"),
     (r"\bDECIMAL\(\d+,\s*\d+\)", "double"),
-    (r"\bDOUBLE\b|\bFLOAT\b", "double"),
-    (r"\bSTRING\b", "string"),
-    (r"\bBOOLEAN\b", "boolean"),
-    (r"\bDATE\b", "string"),
-    (r"\bTIMESTAMP(_NTZ)?\b", "string"),
+    (r"\b(DOUBLE|FLOAT)(?=[,>]|$)", "double"),
+    (r"\bBOOLEAN(?=[,>]|$)", "boolean"),
     (r":\s+", ":"),
     (r",\s+", ","),
 ]
@@ -163,28 +163,29 @@ def inferred_schema(
     return T.DataType.fromDDL(f"struct<{ddl}>") if ddl else T.StructType([])
 
 
-def parse_objects(objects: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
-    """Typed rows from :func:`json_objects` output, plus ``_corrupt_record`` for bad lines.
+def parse_objects(lines: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per object of :func:`json_lines` output, plus ``_corrupt_record``.
 
-    Values are read by Spark's JSON parser against ``schema``: text stays as written (escapes
-    decoded), numbers in text columns keep their digits, missing fields are null.  A malformed
-    line gives one row with every field null and its text in ``_corrupt_record``.
+    Values are read from the line's own text by Spark's JSON parser: text stays as written (escapes
+    decoded), missing fields are null, and numbers in text columns keep their fraction (14.0), though not
+    further zeros after it: Spark reads 14.50 as 14.5.  A malformed line, or
+    one that holds something else than objects, gives a row with every field null and its text in
+    ``_corrupt_record``.
     """
-    keep = keep or []
-    parsed = F.from_json(F.to_json(F.col("_obj")), schema) if schema.fields else None
-    cols = [F.col(k) for k in keep]
-    if parsed is not None:
-        objects = objects.withColumn("_parsed", parsed)
-        cols += [F.col("_parsed")[f.name].alias(f.name) for f in schema.fields]
-    cols.append(F.when(F.col("_malformed"), F.col("line")).alias(CORRUPT))
-    return objects.select(*cols)
+    # without any known field, one that no object has keeps the rows apart from corrupt ones
+    known = schema if schema.fields else T.StructType([T.StructField("_none", T.StringType())])
+    values = F.when(~F.col("_malformed"), F.from_json("line", T.ArrayType(known)))
+    none = F.array(F.lit(None).cast(known))
+    rows = lines.select(*(keep or []), "line", F.explode(F.coalesce(values, none)).alias("_parsed"))
+    return rows.select(
+        *(keep or []), *[F.col("_parsed")[f.name].alias(f.name) for f in schema.fields],
+        F.when(F.col("_parsed").isNull(), F.col("line")).alias(CORRUPT),
+    )
 
 
 def parse_lines(lines: DataFrame, feed: FeedSpec | None = None) -> DataFrame:
     """Parse raw JSON lines with an inferred schema, keeping malformed lines as corrupt records."""
-    objects = json_objects(lines)
-    schema = inferred_schema(objects, feed)
-    return parse_objects(objects, schema)
+    return parse_objects(json_lines(lines), inferred_schema(json_objects(lines), feed))
 
 
 def _declared_kind_ok(value: Column, declared: str) -> Column:
@@ -249,11 +250,9 @@ def quarantine(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
-def good_objects(lines: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Objects of the feed's lines that are neither malformed nor carry a type error."""
-    checked = line_checks(lines, feed).where(~F.col("_bad_shape") & ~F.col("_bad_type"))
-    exploded = checked.withColumn("_obj", F.explode("_objs")).drop("_objs")
-    return exploded.withColumn("_kind", F.schema_of_variant("_obj"))
+def good_lines(lines: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The feed's lines that are neither malformed nor carry a type error."""
+    return line_checks(lines, feed).where(~F.col("_bad_shape") & ~F.col("_bad_type"))
 
 
 def drift(lines: DataFrame, feed: FeedSpec) -> DataFrame:

@@ -120,3 +120,14 @@ def test_drifting_files_are_not_appended(spark, tmp_lake):
     append_without_drift(df, issues, tmp_lake, DEVICE)
     stored = spark.read.parquet(tmp_lake.bronze(DEVICE)).collect()
     assert [(r["id"], r["landing_file"]) for r in stored] == [(1, "f-ok")]
+
+
+def test_values_are_kept_as_written(spark):
+    # Made-up lines: numbers where others have text, an empty array, a bare number, a repeated key, a field named like a type.
+    lines = ['{"v": 14.25}', '{"v": 14.0}', '{"v": "x"}', "[]", "42", '{"v": "1", "v": "2"}', '[{"v": 1.5}, {"f": {"DATE": "monday", "n": 1}}]']
+    frame = spark.createDataFrame([("device", "f", i, line) for i, line in enumerate(lines)], "feed string, file_path string, line_no int, line string")
+    rows = raw_json.parse_lines(frame).collect()
+    assert sorted(r["v"] for r in rows if r["v"]) == ["1.5", "14.0", "14.25", "2", "x"]
+    assert [r["_corrupt_record"] for r in rows if r["_corrupt_record"]] == ["42"]
+    assert [r["f"].asDict() for r in rows if r["f"]] == [{"DATE": "monday", "n": 1}]
+    assert len(rows) == 7
