@@ -125,17 +125,33 @@ def test_every_source_stays_within_one_block_of_its_share(spark):
     mixed = source_mix.mix_sources(docs, weights, block_rows=1, period=100, rows_per_task=300)
     rows = sorted((r["position"], r["row"]["source"]) for r in mixed.collect())
     assert len({p for p, _ in rows}) == 4000
-    slots = {r["_source"]: r["slots"] for r in source_mix.source_shares(docs, weights, 0.5, 100).collect()}
-    seen = dict.fromkeys(slots, 0)
+    total = 0.2 + 0.5 + 1000**0.5
+    shares = {"a": 0.2 / total, "b": 0.5 / total, None: 1000**0.5 / total}
+    seen = dict.fromkeys(shares, 0)
     for n, (position, source) in enumerate(rows, 1):
         seen[source] += 1
         if max(seen.values()) == 1000:  # from here on a source may have run out
             break
-        assert all(abs(seen[s] - n * slots[s] / sum(slots.values())) < 1 for s in slots)
+        assert all(abs(seen[s] - n * shares[s]) < 1 for s in shares)
     assert source_mix.in_mix_order(docs).columns == docs.columns
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("weights, blocks", [
+    ([333_333**0.5] + [20_000**0.5] * 19, [20_834] + [1250] * 19),
+    ([0.333] + [0.667 / 3000] * 3000, [1000] + [3] * 3000),
+])
+def test_long_mixes_and_many_sources_keep_the_target_weights(weights, blocks):
+    shares = [w / sum(weights) for w in weights]
+    seen = [0] * len(shares)
+    for n, source in enumerate(source_mix.fair_schedule(shares, blocks), 1):
+        seen[source] += 1
+        assert abs(seen[0] - n * shares[0]) < 1 and abs(seen[source] - n * shares[source]) < 1
+        if seen[source] == blocks[source]:  # from here on the others share its slots
+            break
+    assert n > 2900
+
+
 def test_token_ids_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
