@@ -33,13 +33,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents in an order that interleaves their sources by target weight."""
-    return in_mix_order(docs)
+    """The same documents in an order that interleaves their sources by target weight, with their ``position`` in it."""
+    return in_mix_order(docs, position="position")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """SentencePiece token ids of every document."""
-    return encode_documents(docs, default_model())
+    """SentencePiece token ids of every document, and its ``position`` in the mix."""
+    return encode_documents(docs, default_model(), keep=("doc_id", "position"))
 
 
 STAGES = [
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of the documents in ``folder`` that pass all stages."""
+    """Token ids of the documents in ``folder`` that pass all stages; sorted by ``position`` they are in mix order."""
     root = scratch_dir(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):

@@ -275,8 +275,8 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray) -> bytes:
     return b"".join([plain[i] for i in ids.tolist()])[1:]
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Token ids of every document, and whether decoding them gives the text again.
+def encode_documents(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and token ids of every document, and whether decoding them gives the text again.
 
     Null and empty texts have no tokens.  The vocabulary writes U+2581 as a space, so a text that
     holds that character is compared after the same change.
@@ -288,7 +288,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         same = [decode_ids(shared.value, i) == t.replace(SPACE, b" ") for i, t in zip(ids, texts)]
         return {"n_tokens": [len(i) for i in ids], "token_ids": ids, "round_trip": same}
 
-    return map_texts(docs, compute, "n_tokens int, token_ids array<int>, round_trip boolean")
+    return map_texts(docs, compute, "n_tokens int, token_ids array<int>, round_trip boolean", keep=keep)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

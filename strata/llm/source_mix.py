@@ -129,10 +129,15 @@ def mix_sources(
     )
 
 
-def in_mix_order(docs: DataFrame, weights: dict[str, float] | None = None, **options) -> DataFrame:
-    """The documents themselves, sorted by their position in the mix across all partitions."""
-    mixed = mix_sources(docs, weights, **options)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+def in_mix_order(docs: DataFrame, weights: dict[str, float] | None = None, *, position: str | None = None, **options) -> DataFrame:
+    """The documents themselves, sorted by their position in the mix across all partitions.
+
+    Files that are written from the result and read again come in another order.  ``position`` names a
+    column, added or replaced, that holds each document's place and brings the order back.
+    """
+    mixed = mix_sources(docs.drop(position) if position else docs, weights, **options)
+    place = [F.col("position").alias(position)] if position else []
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*", *place)
 
 
 def source_mix(spark, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import chat_format, fingerprints, license_scan, line_dedup, near_dedup, quality_classifier
 from strata.llm import quality_rules, sentencepiece_codec, source_mix, toxicity
 
@@ -152,6 +153,18 @@ def test_long_mixes_and_many_sources_keep_the_target_weights(weights, blocks):
     assert n > 2900
 
 
+def test_positions_bring_the_mix_back_after_files_are_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "default_model", lambda: "")
+    monkeypatch.setattr(corpus_pipeline, "encode_documents", lambda docs, model, keep: docs.select(*keep))
+    docs = documents(spark, ["t" * (1 + i % 7 * 300) for i in range(3000)], sources=("a", "a", "b", None))
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    order = [r["doc_id"] for r in mixed.collect()]
+    mixed.repartition(6, "doc_id").write.parquet(f"{tmp_path}/mixed")
+    tokens = corpus_pipeline.token_ids(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert [r["doc_id"] for r in tokens.collect()] != order
+    assert [r["doc_id"] for r in tokens.orderBy("position").collect()] == order
+
+
 def test_token_ids_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
