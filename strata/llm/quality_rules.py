@@ -1,9 +1,9 @@
 """Rule-based quality filter whose cutoffs follow each language and source.
 
 Fixed rules reject what is never useful.  The others compare a document with its own group: a
-mergeable KLL quantile sketch of every measure is built per language and source, sketches of small
-groups are merged with those of their language, and a document is rejected where it lies far beyond
-the upper quartile of its group.
+mergeable KLL quantile sketch of every measure is built per language and source, and a document is
+rejected where it lies far beyond the upper quartile of its group.  The fewer documents a group has,
+the more its quartiles lean towards those of its language.
 """
 
 from __future__ import annotations
@@ -66,12 +66,12 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def group_cutoffs(counts: DataFrame, min_group: int = 200, spread: float = 3.0) -> DataFrame:
+def group_cutoffs(counts: DataFrame, language_weight: int = 20, spread: float = 3.0) -> DataFrame:
     """Upper cutoff of every measure per language and source.
 
     A cutoff is the upper quartile plus ``spread`` times the larger of the interquartile range and
-    the measure's least distance divided by ``spread``.  Groups of fewer than ``min_group``
-    documents use the merged sketch of their whole language.
+    the measure's least distance divided by ``spread``.  Quartiles are averages of those of the group
+    and of its whole language, which counts as much as ``language_weight`` documents of the group.
     """
     sketches = counts.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
@@ -83,8 +83,11 @@ def group_cutoffs(counts: DataFrame, min_group: int = 200, spread: float = 3.0)
     both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def cutoff(name: str, floor: float) -> Column:
-        sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quantile(q: float) -> Column:
+            own, whole = (F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for c in (name, f"_{name}"))
+            return (F.col("n") * own + language_weight * whole) / (F.col("n") + language_weight)
+
+        low, high = quantile(0.25), quantile(0.75)
         return (high + F.greatest(spread * (high - low), F.lit(floor))).alias(f"max_{name}")
 
     return both.select(

@@ -105,6 +105,17 @@ def test_quality_counts_equal_brute_force(spark):
     assert all(got[i]["kept"] for i in range(len(ODD) + 3, len(texts)))
 
 
+def test_small_unusual_source_is_judged_by_its_own_measures(spark):
+    rng = random.Random(6)
+    plain = [(prose(rng, 60, 10**5), "hot") for _ in range(2000)]
+    marked = [(" ".join(w + "#" * (k % 2) for k, w in enumerate(prose(rng, 60, 10**5).split())), s) for s, n in (("few", 60), ("more", 199), ("most", 200)) for _ in range(n)]
+    stray = [("# $ " * 400 + prose(rng, 500, 10**5), "few")]
+    rows = [(i, t, "en", s) for i, (t, s) in enumerate(plain + marked + stray)]
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r["doc_id"] for r in judged.where("kept").collect()}
+    assert kept == set(range(len(rows) - 1))
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = random.Random(4)
     texts = [prose(rng, 80) + (" vile" if i % 4 == 0 else "") if i % 3 else "BUY!! " * rng.randrange(5, 60) for i in range(600)]
