@@ -208,3 +208,33 @@ def test_license_notices_are_found_when_edited(spark):
     texts = [*ODD, "text before " + edited + " text after", "the license of the software", f"{license_scan.NOTICES['MIT']} and {license_scan.NOTICES['MIT']}"]
     found = {r["doc_id"]: [h["notice"] for h in r["licenses"]] for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
     assert found == dict.fromkeys(range(len(ODD)), []) | {len(ODD): ["MIT permission"], len(ODD) + 1: [], len(ODD) + 2: ["MIT", "MIT"]}
+
+
+@pytest.mark.parametrize("name", license_scan.NOTICES)
+def test_every_notice_is_found_by_its_own_name_when_edited_and_wrapped_anew(name):
+    words = license_scan.NOTICES[name].split()
+    if len(words) > 4:
+        words[0] = "Hereby"
+    words.insert(len(words) // 2, "said")
+    lines = [" ".join(words[i : i + 7]) for i in range(0, len(words), 7)]
+    text = "int main() {}\n/* " + "\n * ".join(lines) + " */\nreturn 0;"
+    found = license_scan.NoticeScanner(license_scan.NOTICES).scan(text.encode())
+    assert [hit["notice"] for hit in found] == [name]
+
+
+def test_usual_file_headers_are_found():
+    header = """
+    # This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version 3 of the License, or
+    # (at your option) any later version.
+    #
+    # This program is distributed in the hope that it will be useful,
+    # but WITHOUT ANY WARRANTY; without even the implied warranty of
+    # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    # GNU General Public License for more details.
+    """
+    scanner = license_scan.NoticeScanner(license_scan.NOTICES)
+    for text, name in ((header, "GPL-3.0 header"), (header.replace("version 3", "version 2"), "GPL-2.0 header"),
+                       (header.replace("GNU General", "GNU Affero General"), "AGPL-3.0 header")):
+        assert [hit["notice"] for hit in scanner.scan(text.encode())] == [name]
