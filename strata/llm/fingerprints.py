@@ -1,7 +1,8 @@
 """Document fingerprints by winnowing, in SQL functions only.
 
-A text is read as tokens of up to eight characters without white space, so that languages written
-without spaces have tokens too.  Every run of ``GRAM`` tokens is hashed, and of every ``WINDOW``
+A word of up to eight characters is a token.  In a longer run without white space every eight
+characters in a row are one, from each character on, so that a passage has the same tokens wherever it
+stands in a text of a language written without spaces.  Every run of ``GRAM`` tokens is hashed, and of every ``WINDOW``
 consecutive hashes the least is kept with its position, the rightmost of equal ones.  Two texts that
 share ``GRAM + WINDOW - 1`` tokens in a row therefore share a fingerprint, wherever the run begins.
 """
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from strata.llm.expressions import let
 
 GRAM, WINDOW = 4, 16
-TOKEN = r"[^\x20\x09-\x0D]{1,8}"
+_CHAR = r"[^\x20\x09-\x0D]"
+#: Looks at up to eight characters, then passes them all if the run ends there, else only the first.
+TOKEN = rf"(?=({_CHAR}{{1,8}})){_CHAR}(?:{_CHAR}{{0,7}}+(?!{_CHAR}))?"
 _HASH_BITS, _LAST = -(1 << 32), (1 << 31) - 1
 
 
@@ -40,7 +43,7 @@ def winnow(text: Column) -> Column:
         of_window = let(least_of_four(values, 1), lambda fours: least_of_four(fours, 4))
         return F.array_distinct(F.slice(of_window, F.lit(1), F.greatest(F.size(values) - (WINDOW - 1), F.lit(1))))
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0)), lambda t: let(grams(t), minima))
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(1)), lambda t: let(grams(t), minima))
 
 
 def hashes(packed: Column) -> Column:

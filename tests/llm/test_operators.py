@@ -210,6 +210,22 @@ def test_license_notices_are_found_when_edited(spark):
     assert found == dict.fromkeys(range(len(ODD)), []) | {len(ODD): ["MIT permission"], len(ODD) + 1: [], len(ODD) + 2: ["MIT", "MIT"]}
 
 
+def test_passages_without_spaces_share_a_fingerprint_at_any_offset(spark):
+    rng = random.Random(7)
+
+    def signs(n):
+        return "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+
+    passage = signs(fingerprints.GRAM + fingerprints.WINDOW - 1 + 7)
+    texts = [signs(20 + n) + passage + signs(30) for n in range(9)] + ["𓀀" * 3 + signs(10) + passage]
+    packed = documents(spark, texts).select(fingerprints.hashes(fingerprints.winnow(F.col("text"))).alias("h"))
+    assert set.intersection(*(set(r["h"]) for r in packed.collect()))
+    tokens = F.regexp_extract_all(F.lit("one  eightlet ninechars\nelevenchars 𓀀b"), F.lit(fingerprints.TOKEN), F.lit(1))
+    assert spark.range(1).select(tokens).first()[0] == [
+        "one", "eightlet", "ninechar", "inechars", "elevench", "levencha", "evenchar", "venchars", "𓀀b"
+    ]
+
+
 @pytest.mark.parametrize("name", license_scan.NOTICES)
 def test_every_notice_is_found_by_its_own_name_when_edited_and_wrapped_anew(name):
     words = license_scan.NOTICES[name].split()
