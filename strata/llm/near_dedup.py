@@ -55,7 +55,8 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
         return {"n_shingles": [len(s) for s in sets], "node": [_digest(s) if len(s) else None for s in sets],
                 "sketch": [np.sort(s.view(np.uint64))[:SKETCH].view(np.int64) for s in sets]}
 
-    return map_texts(docs, compute, "n_shingles long, node long, sketch array<long>")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    return map_texts(keyed, compute, "n_shingles long, node long, sketch array<long>", keep=("doc_id", "text_key"))
 
 
 def _common_values(nodes: DataFrame, sample: int = 20_000, most: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
@@ -161,36 +162,53 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     only that document is kept.  Texts without words, null ones too, are linked with nothing.  Rows
     with the same id and text are copies and share a component; each comes back.
     """
+    return _grouped(docs, shingle_words, percent).drop("text_key")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The groups with a ``text_key``, which tells texts apart that share an id."""
     from strata.session import checkpoint_root
 
     if percent < 80:
         raise ValueError("sketches are sized for a similarity of 80 percent or more")
     checkpoint_root(docs.sparkSession)
     found = _sketches(docs, shingle_words).checkpoint()
-    classes = found.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    nodes = found.join(classes, ["node", "doc_id"]).dropDuplicates(["node"]).checkpoint()
+    document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    classes = found.where(F.col("node").isNotNull()).groupBy("node").agg(F.min(document).alias("least")).select("node", "least.*")
+    nodes = found.join(classes, ["node", "doc_id", "text_key"]).dropDuplicates(["node"]).checkpoint()
     pairs = _estimated_alike(_candidate_pairs(_inverted_lists(nodes)), nodes).checkpoint()
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.select("node", "doc_id").join(involved, "node")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+    wanted = nodes.select("node", "doc_id", "text_key").join(involved, "node")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = keyed.join(wanted, ["doc_id", "text_key"]).select("node", "text")
     links = _confirmed(pairs, texts, shingle_words, percent).toDF("u", "v")
     labels = connected_components(links)
     labelled = classes.join(labels, "node", "left").select(
-        F.col("node").alias("_node"), "doc_id", F.coalesce("component", "node").alias("component")
+        F.col("node").alias("_node"), "doc_id", "text_key", F.coalesce("component", "node").alias("component")
     )
-    least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_node = labelled.select("_node", "component").join(least, "component").select("_node", "component_id")
-    component = F.coalesce("component_id", "doc_id")
+    least = labelled.groupBy("component").agg(F.min(document).alias("least"))
+    of_node = labelled.select("_node", "component").join(least, "component").select("_node", "least")
+    kept = F.col("doc_id").isNull() | F.col("least").isNull() | (F.struct("doc_id", "text_key") == F.col("least"))
     return found.join(of_node, F.col("node") == F.col("_node"), "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
+        "doc_id", "text_key", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), kept.alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of every group of near-duplicates, with all its columns; rows without an id stay."""
-    groups = group_near_duplicates(docs, shingle_words, percent)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One document of every group of near-duplicates, with all its columns; rows without an id stay.
+
+    Of rows with the same id and text one stays.  Other texts that share an id are documents of their own.
+    """
+    rows = _grouped(docs, shingle_words, percent).where(F.col("doc_id").isNotNull())
+    found = rows.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("copies")
+    ).where(~F.col("kept") | (F.col("copies") > 1)).checkpoint()
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    single = docs.join(found, same, "left_anti")
+    repeated = found.where("kept").select("_id", "_key")
+    if repeated.isEmpty():  # mostly so, and then all texts are joined once only
+        return single
+    return single.unionByName(docs.join(repeated, same).dropDuplicates(["_id", "_key"]).select(*docs.columns))
 
 
 def near_duplicates(spark, folder: str) -> DataFrame:

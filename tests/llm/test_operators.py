@@ -89,6 +89,15 @@ def test_near_duplicates_equal_brute_force(spark, size):
     assert near_dedup.group_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(8)
+    one, other, third = (prose(rng, 100, 10**6) for _ in range(3))
+    rows = [(1, one), (2, one + " more"), (2, other), (3, third), (3, third), (4, ""), (4, ""), (None, one), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in near_dedup.drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, one), (2, other), (3, third), (4, ""), (None, one), (5, None)], key=str)
+
+
 def test_quality_counts_equal_brute_force(spark):
     rng = random.Random(3)
     texts = [*ODD, *(prose(rng, n, 12) + "\n#a$ b\n#a$ b" for n in (5, 60, 300)), *(prose(rng, 300) for _ in range(20))]
