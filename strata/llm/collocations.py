@@ -169,7 +169,7 @@ def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[b
         yield langs, texts
 
 
-def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: int = 1 << 22, lot_bytes: int = 1 << 24) -> DataFrame:
+def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: int = 1 << 22, lot_bytes: int = 1 << 23) -> DataFrame:
     """``lang, phrase, n_words, f``: phrases of up to ``max_words`` words that occur ``least`` times or more.
 
     The phrase of no words counts all words of a language.  ``range_bytes`` of text make one range, whose
