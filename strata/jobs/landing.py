@@ -176,7 +176,7 @@ def file_acceptance(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     """Whether each raw file of the feed fits the feed's fixed bronze schema, and its objects.
 
     A file fails when any line is malformed, any object carries a field outside the record
-    columns, or any declared field holds a value of another JSON kind.  Lines are judged whole in
+    columns, or any declared field holds a value that its column can't take.  Lines are judged whole in
     one pass; the per-file verdict is one aggregation.
     """
     checked = raw_json.line_checks(lines, feed)

@@ -55,7 +55,8 @@ def latest_devices(devices: DataFrame) -> DataFrame:
 
 def subscriptions_by_plan_and_status(spark: SparkSession, folder: str) -> DataFrame:
     _, s = _feeds(spark, folder)
-    latest = latest_subscriptions(s)
+    kept = ["plan", "status"]  # of rows that tie, the greatest plan counts, then the greatest status
+    latest = dedup.latest_by_key(s, "id", [*LATEST_ORDER, *kept], kept)
     return latest.groupBy("plan", "status").agg(F.count(F.lit(1)).alias("subscriptions"))
 
 

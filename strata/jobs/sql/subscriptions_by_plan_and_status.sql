@@ -1,11 +1,8 @@
--- Subscriptions per (plan, status) on the latest record of every id; rows tied on time, arrival
--- and file are ordered by their remaining columns, greatest first, as the Spark job does.
+-- Subscriptions per (plan, status) on the latest record of every id; of rows tied on time, arrival
+-- and file the one with the greatest plan counts, then the greatest status.
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt_current_timestamp DESC NULLS LAST,
                                 landed_at DESC, landing_file DESC,
-                                payment_method DESC NULLS LAST, payment_term DESC NULLS LAST,
-                                plan DESC NULLS LAST, status DESC NULLS LAST,
-                                subscription_term DESC NULLS LAST, uid DESC NULLS LAST,
-                                user_id DESC NULLS LAST) AS rn
+                                plan DESC NULLS LAST, status DESC NULLS LAST) AS rn
   FROM subscription_feed WHERE id IS NOT NULL)
 SELECT plan, status, count(*) AS subscriptions FROM r WHERE rn = 1 GROUP BY plan, status

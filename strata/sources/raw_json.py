@@ -28,9 +28,6 @@ from strata.specs import FeedSpec
 
 CORRUPT = "_corrupt_record"
 
-# Top-level JSON kinds accepted for each declared column type (null fits every type).
-_ACCEPTED_KINDS = {"bigint": ("BIGINT",), "string": ("STRING",)}
-
 
 def json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines with ``_malformed`` (boolean) and ``_objs`` (the line's JSON values as an
@@ -163,24 +160,63 @@ def inferred_schema(
     return T.DataType.fromDDL(f"struct<{ddl}>") if ddl else T.StructType([])
 
 
+# A whole string, or a field's name and the number with a fraction or exponent after it.  Group 2 is a quote mark.
+_STRING_OR_FRACTION = (
+    r'("[^"]*+(")\s*+:\s*+)(-?\d++(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++))|("[^"]*+")'
+)
+# Control characters, which valid JSON does not hold, stand in for escapes while strings are looked for.
+_ESCAPES = (("\\\\", "\x01\x01"), ('\\"', "\x01\x02"))
+
+
+def _fractions_as_text(line: Column) -> Column:
+    """``line`` with numbers such as 14.50 in quotes, as Spark's parser would drop their last zeros."""
+    for escape, stand_in in _ESCAPES:
+        line = F.replace(line, F.lit(escape), F.lit(stand_in))
+    line = F.regexp_replace(line, _STRING_OR_FRACTION, "$1$2$3$2$4")
+    for escape, stand_in in reversed(_ESCAPES):
+        line = F.replace(line, F.lit(stand_in), F.lit(escape))
+    return line
+
+
+def _without_doubles(dt: T.DataType) -> T.DataType:
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _without_doubles(f.dataType)) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_without_doubles(dt.elementType))
+    return T.StringType() if isinstance(dt, T.DoubleType) else dt
+
+
+def object_texts(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per value of :func:`json_lines` output: its ``_text``, and ``_obj``, null for a malformed line.
+
+    A value that is no object has no ``_text``; ``_corrupt_record`` holds it, or the whole malformed line.
+    """
+    text = _fractions_as_text(F.col("line"))
+    is_array = F.ltrim("line").startswith("[")
+    texts = F.when(is_array, F.from_json(text, T.ArrayType(T.StringType()))).otherwise(F.array(text))
+    values = F.when(~F.col("_malformed"), F.arrays_zip(texts.alias("text"), F.col("_objs").alias("obj")))
+    none = F.array(F.struct(F.lit(None).cast("string").alias("text"), F.expr("CAST(NULL AS VARIANT)").alias("obj")))
+    rows = lines.select(*keep, "line", "_malformed", F.explode(F.coalesce(values, none)).alias("_value"))
+    rows = rows.withColumns({"_obj": F.col("_value")["obj"], "_text": F.col("_value")["text"]})
+    is_object = ~F.col("_malformed") & _is_object(F.col("_obj"))
+    other = F.when(F.col("_malformed"), F.col("line")).otherwise(F.coalesce("_text", F.lit("null")))
+    return rows.select(*keep, "_obj", F.when(is_object, F.col("_text")).alias("_text"), F.when(~is_object, other).alias(CORRUPT))
+
+
 def parse_objects(lines: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
     """One typed row per object of :func:`json_lines` output, plus ``_corrupt_record``.
 
     Values are read from the line's own text by Spark's JSON parser: text stays as written (escapes
-    decoded), missing fields are null, and numbers in text columns keep their fraction (14.0), though not
-    further zeros after it: Spark reads 14.50 as 14.5.  A malformed line, or
-    one that holds something else than objects, gives a row with every field null and its text in
-    ``_corrupt_record``.
+    decoded), numbers in text columns too (14.50), and missing fields are null.  A malformed line gives a
+    row with every field null and its text in ``_corrupt_record``; so does a value that is no object, such as
+    the 42 in ``[{"id": 1}, 42]``, whose other values are kept.
     """
-    # without any known field, one that no object has keeps the rows apart from corrupt ones
-    known = schema if schema.fields else T.StructType([T.StructField("_none", T.StringType())])
-    values = F.when(~F.col("_malformed"), F.from_json("line", T.ArrayType(known)))
-    none = F.array(F.lit(None).cast(known))
-    rows = lines.select(*(keep or []), "line", F.explode(F.coalesce(values, none)).alias("_parsed"))
-    return rows.select(
-        *(keep or []), *[F.col("_parsed")[f.name].alias(f.name) for f in schema.fields],
-        F.when(F.col("_parsed").isNull(), F.col("line")).alias(CORRUPT),
-    )
+    keep = keep or []
+    if not schema.fields:
+        return object_texts(lines, keep).select(*keep, CORRUPT)
+    rows = object_texts(lines, keep).withColumn("_parsed", F.from_json("_text", _without_doubles(schema)))
+    fields = [F.col("_parsed")[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+    return rows.select(*keep, *fields, CORRUPT)
 
 
 def parse_lines(lines: DataFrame, feed: FeedSpec | None = None) -> DataFrame:
@@ -189,9 +225,10 @@ def parse_lines(lines: DataFrame, feed: FeedSpec | None = None) -> DataFrame:
 
 
 def _declared_kind_ok(value: Column, declared: str) -> Column:
+    """Null fits every type, an integer a bigint, and all but objects and arrays fit text."""
     kind = value_kind(value)
-    allowed = _ACCEPTED_KINDS[declared]
-    return kind.isNull() | (kind == "VOID") | kind.isin(*allowed)
+    fits = kind == "BIGINT" if declared == "bigint" else ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
+    return kind.isNull() | (kind == "VOID") | fits
 
 
 def _is_object(obj: Column) -> Column:
@@ -199,7 +236,7 @@ def _is_object(obj: Column) -> Column:
 
 
 def _type_error(obj: Column, feed: FeedSpec) -> Column:
-    """Some declared field of ``obj`` holds a value of another JSON kind (null fits)."""
+    """Some declared field of ``obj`` holds a value that its column can't take."""
     checks = [
         ~_declared_kind_ok(F.try_variant_get(obj, f"$['{n}']", "variant"), t) for n, t in feed.record
     ]
@@ -238,7 +275,7 @@ def quarantine(lines: DataFrame, feed: FeedSpec) -> DataFrame:
     """Bad lines of one feed with their place and reason ('malformed' or 'type').
 
     Blank lines are never bad.  Malformed: not valid JSON, or not an object or array of objects.
-    Type: some declared field of some object holds a value of another JSON kind (null fits).
+    Type: some declared field of some object holds a value that its column can't take.
     """
     checked = line_checks(lines, feed)
     return checked.where(F.col("_bad_shape") | F.col("_bad_type")).select(

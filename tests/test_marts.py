@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import marts
 from strata.operators.joins import deal_rows, hot_keys, skew_join
 from strata.operators.ranking import rank_groups_by_count, top_groups_by_rank
-from tests.fixtures import device_frame, subscription_frame
+from tests.fixtures import device_frame, subscription_frame, subscription_rows
 
 
 def test_obt_pairs_same_user_and_drops_null_and_unmatched(spark):
@@ -93,3 +93,15 @@ def test_join_deals_repeated_devices_and_heavy_subscribers_over_tasks(spark):
     joined = skew_join(a, b, "user_id", spread_by=("time",), rows_per_split=50)
     plain = a.drop("time").join(b.drop("time"), "user_id")
     assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_of_tied_subscription_records_the_greatest_plan_counts(spark, tmp_path):
+    from strata.jobs.reports import subscriptions_by_plan_and_status
+
+    rows = subscription_rows()
+    tied = [list(rows[0]), list(rows[0])]  # made up: one id whose two latest rows differ
+    (tied[0][2], tied[0][4], tied[0][5]), (tied[1][2], tied[1][4], tied[1][5]) = ("z", "Basic", "Idle"), ("a", "Plus", "Active")
+    frame = spark.createDataFrame([tuple(r) for r in tied], subscription_frame(spark).schema)
+    frame.write.parquet(str(tmp_path / "subscription_feed.parquet"))
+    device_frame(spark).write.parquet(str(tmp_path / "device_feed.parquet"))
+    assert [tuple(r) for r in subscriptions_by_plan_and_status(spark, str(tmp_path)).collect()] == [("Plus", "Active", 1)]

@@ -122,12 +122,37 @@ def test_drifting_files_are_not_appended(spark, tmp_lake):
     assert [(r["id"], r["landing_file"]) for r in stored] == [(1, "f-ok")]
 
 
+def _made_up(spark, lines):
+    rows = [("device", f"f{i}", i, line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "feed string, file_path string, line_no int, line string")
+
+
 def test_values_are_kept_as_written(spark):
     # Made-up lines: numbers where others have text, an empty array, a bare number, a repeated key, a field named like a type.
-    lines = ['{"v": 14.25}', '{"v": 14.0}', '{"v": "x"}', "[]", "42", '{"v": "1", "v": "2"}', '[{"v": 1.5}, {"f": {"DATE": "monday", "n": 1}}]']
-    frame = spark.createDataFrame([("device", "f", i, line) for i, line in enumerate(lines)], "feed string, file_path string, line_no int, line string")
-    rows = raw_json.parse_lines(frame).collect()
-    assert sorted(r["v"] for r in rows if r["v"]) == ["1.5", "14.0", "14.25", "2", "x"]
-    assert [r["_corrupt_record"] for r in rows if r["_corrupt_record"]] == ["42"]
+    lines = ['{"v": 14.25}', '{"v": 14.50}', '{"v":1E2}', '{"v": "x"}', "[]", "42", '{"v": "1", "v": "2"}',
+             '[{"v": 1.50}, {"f": {"DATE": "monday", "n": 1}}]', '[{"v": "a \\"b\\": 1.50, \\\\"}, 43, null]', '{"d": 2.50, "v": 7}',
+             '{"v": "' + "\\u00d8" * 20_000 + '", "d": 1}']
+    rows = raw_json.parse_lines(_made_up(spark, lines)).collect()
+    texts = ["1.50", "14.25", "14.50", "1E2", "2", "7", 'a "b": 1.50, \\', "x", "Ø" * 20_000]
+    assert sorted(r["v"] for r in rows if r["v"]) == sorted(texts)
+    assert sorted(r["_corrupt_record"] for r in rows if r["_corrupt_record"]) == ["42", "43", "null"]
     assert [r["f"].asDict() for r in rows if r["f"]] == [{"DATE": "monday", "n": 1}]
-    assert len(rows) == 7
+    assert sorted(r["d"] for r in rows if r["d"]) == [1.0, 2.5]
+    assert len(rows) == 13
+
+
+def test_numbers_and_truth_values_fit_text_columns(spark):
+    from strata.jobs.landing import file_acceptance
+
+    # Made-up lines: what may and what may not stand in a text column, and in a bigint column.
+    lines = ['{"model": 5.50}', '{"model": true, "id": null}', '{"model": {"a": 1}}', '{"model": [1]}', '{"id": "5"}', '{"id": 5.5}',
+             '{"id": false}', '{"other": 1}', '[{"id": 1}, {"id": 2}]', '{"id": 1},', " "]
+    frame = _made_up(spark, lines)
+    assert {r["line_no"]: r["reason"] for r in raw_json.quarantine(frame, DEVICE).collect()} == {
+        2: "type", 3: "type", 4: "type", 5: "type", 6: "type", 9: "malformed",
+    }
+    verdict = {r["file_path"]: (r["accepted"], r["rows_added"]) for r in file_acceptance(frame, DEVICE).collect()}
+    taken = {"f0": 1, "f1": 1, "f8": 2, "f10": 0}
+    assert verdict == {f"f{i}": (f"f{i}" in taken, taken.get(f"f{i}", 0)) for i in range(len(lines))}
+    good = raw_json.parse_objects(raw_json.good_lines(frame, DEVICE), DEVICE.record_schema).collect()
+    assert {r["model"] for r in good} == {"5.50", "true", None}
