@@ -2,7 +2,8 @@
 
 Bronze and silver tables are partitioned by ``batch_id``, one partition per load run, and every
 stored row keeps the landing file it came from.  A batch becomes visible only when the history
-holds a ``committed`` entry for it (bronze) or the silver commit table names it (silver).  A run
+holds a ``committed`` entry for it (bronze) or the silver commit table names it (silver), and none that
+takes it back (``retracted``).  A run
 that stops between writing its rows and committing them therefore leaves an invisible partition:
 readers never see it, and the retry loads the same files under a new batch id.  The history is
 tiny next to the data (one row per file and run), so the committed batch ids are broadcast to
@@ -12,13 +13,15 @@ prune partitions.
 from __future__ import annotations
 
 import datetime as _dt
+import random
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.lineage import ingestion_time
-from strata.sinks.tables import append, read_table, table_exists
+from strata.sinks.tables import append_entries, read_table, table_exists
 from strata.specs import FeedSpec, struct
 
 BATCH_ID = "batch_id"
@@ -38,11 +41,14 @@ SILVER_COMMIT_COLUMNS = [
     ("batch_id", "bigint"),
     ("feed", "string"),
     ("recorded_at", "timestamp"),
+    ("retracted", "boolean"),
 ]
 SILVER_COMMIT_SCHEMA = struct(SILVER_COMMIT_COLUMNS)
 
 STARTED = "started"
 COMMITTED = "committed"
+#: Takes a whole batch back: its rows are no longer visible.
+RETRACTED = "retracted"
 
 GOLD_TABLES = ("obt", "partnerships", "devices_count_by_users", "devices")
 
@@ -65,6 +71,14 @@ class Lake:
     def quarantine(self, feed: FeedSpec) -> str:
         return f"{self.root}/quarantine/{feed.table}"
 
+    @property
+    def erased(self) -> str:
+        return f"{self.root}/_history/erased_users"
+
+    @property
+    def obt_commits(self) -> str:
+        return f"{self.root}/_history/obt_commits"
+
     @property
     def history(self) -> str:
         return f"{self.root}/_history/load_history"
@@ -84,7 +98,7 @@ def read_silver_commits(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def append_history(entries: DataFrame, lake: Lake) -> None:
     """Append history entries (columns as HISTORY_COLUMNS; ``rows`` may be absent)."""
-    append(entries, lake.history, schema=HISTORY_SCHEMA)
+    append_entries(entries, lake.history, schema=HISTORY_SCHEMA)
 
 
 def history_entries(
@@ -108,28 +122,22 @@ def history_entries(
     )
 
 
-def next_batch_id(spark: SparkSession, lake: Lake) -> int:
-    """One more than the largest batch id the history has seen (1 for a new lake)."""
-    if not table_exists(spark, lake.history):
-        return 1
-    top = read_history(spark, lake).agg(F.max("batch_id")).first()[0]
-    return 1 if top is None else int(top) + 1
+def new_batch_id() -> int:
+    """An id for one run: greater than those of earlier runs, and not shared by runs at the same time."""
+    return (time.time_ns() // 1_000_000 << 21) + random.SystemRandom().randrange(1 << 21)
 
 
 def committed_batches(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
-    """Batch ids of ``feed`` with at least one committed history entry."""
-    h = read_history(spark, lake)
-    return (
-        h.where((F.col("feed") == feed.name) & (F.col("status") == COMMITTED))
-        .select("batch_id")
-        .distinct()
-    )
+    """Batch ids of ``feed`` with a committed history entry that have not been taken back."""
+    own = read_history(spark, lake).where(F.col("feed") == feed.name).groupBy("batch_id")
+    status = own.agg(*(F.bool_or(F.col("status") == s).alias(s) for s in (COMMITTED, RETRACTED)))
+    return status.where(F.col(COMMITTED) & ~F.col(RETRACTED)).select("batch_id")
 
 
 def promoted_batches(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
-    """Batch ids of ``feed`` whose silver partition has been committed."""
-    c = read_silver_commits(spark, lake)
-    return c.where(F.col("feed") == feed.name).select("batch_id").distinct()
+    """Batch ids of ``feed`` whose silver partition has been committed and not taken back."""
+    own = read_silver_commits(spark, lake).where(F.col("feed") == feed.name).groupBy("batch_id")
+    return own.agg(F.bool_or(F.coalesce("retracted", F.lit(False))).alias("gone")).where(~F.col("gone")).select("batch_id")
 
 
 def visible(table: DataFrame, batches: DataFrame) -> DataFrame:

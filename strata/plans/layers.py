@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from strata.functions.lineage import stamp_bronze, stamp_gold, stamp_silver
 from strata.operators import marts
+from strata.plans.erased import without_erased
 from strata.plans.lake import (
     BATCH_ID,
     COMMITTED,
@@ -23,6 +24,7 @@ from strata.plans.lake import (
     Lake,
     append_history,
     history_entries,
+    promoted_batches,
     read_bronze,
     read_silver,
 )
@@ -30,7 +32,7 @@ from strata.session import Clock, checkpoint_root, ensure_utc
 from strata.sources import raw_json
 from strata.sinks.tables import (
     TableSpec,
-    append,
+    append_entries,
     declare_table,
     enforce_schema,
     point_table,
@@ -92,6 +94,7 @@ def load_bronze(
     typed: bool = True,
     record_history: bool = True,
     commit: bool = True,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Append one batch of landing rows to the bronze table of ``feed``.
 
@@ -103,14 +106,24 @@ def load_bronze(
     write and ``committed`` entries with per-file row counts after it; readers see the batch only
     after the commit.  Without ``commit`` the load ends before it, as a crash there would.
 
+    Rows of users who were erased from the lake are not loaded again.  ``files`` (``file_path``) names the
+    files of the batch, so that those without any row are recorded too.
+
     Returns the per-file row counts of the batch (``file_path``, ``rows``), already computed.
     """
     spark = landing.sparkSession
     ensure_utc(spark)
     loaded_at = clock()
+    wanted = without_erased(landing, lake)
+    if files is None and wanted is not landing:
+        files = landing.select(F.col(LANDING_FILE).alias("file_path")).distinct()
+    landing = wanted
     records = landing_records(landing, feed if typed else None)
     checkpoint_root(spark)
-    counts_df = landing.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    counts_df = landing.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
+    if files is not None:
+        counts_df = files.select("file_path").join(counts_df, "file_path", "left").fillna(0, "rows")
+    counts_df = counts_df.checkpoint()
     total = counts_df.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     carried = landing.select(*records.columns, F.col(LANDING_FILE).alias(SOURCE_FILE))
     out = stamp_bronze(
@@ -185,8 +198,9 @@ def promote_silver(
     batch_id: int,
     clock: Clock,
     source_batches: DataFrame | None = None,
+    replace: bool = False,
 ) -> None:
-    """Append bronze rows of ``feed`` to silver and commit them.
+    """Append bronze rows of ``feed`` to silver and commit them; with ``replace`` they take the place of all others.
 
     ``source_batches`` (a frame of ``batch_id``) selects the bronze batches to promote; without it
     all visible bronze is promoted, as full mode does.  The projection fails before
@@ -211,10 +225,11 @@ def promote_silver(
     )
     replace_partitions(silver, lake.silver(feed), schema=None, partition_by=(BATCH_ID,))
     done_at = clock()
-    commit = spark.createDataFrame(
-        [(b, feed.name, done_at) for b in sorted(covered | {partition})], SILVER_COMMIT_SCHEMA
-    )
-    append(commit, lake.silver_commits, schema=SILVER_COMMIT_SCHEMA)
+    commits = [(b, feed.name, done_at, False) for b in sorted(covered | {partition})]
+    if replace:  # silver partitions have negative ids
+        old = promoted_batches(spark, lake, feed).where(F.col(BATCH_ID) < 0).collect()
+        commits += [(r[BATCH_ID], feed.name, done_at, True) for r in old]
+    append_entries(spark.createDataFrame(commits, SILVER_COMMIT_SCHEMA), lake.silver_commits, schema=SILVER_COMMIT_SCHEMA)
 
 
 def silver_frame(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:

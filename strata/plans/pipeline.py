@@ -18,13 +18,15 @@ from strata.plans.lake import (
     COMMITTED,
     Lake,
     committed_batches,
-    next_batch_id,
+    new_batch_id,
     promoted_batches,
     read_history,
 )
 from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver, refresh_gold
 from strata.session import Clock, ensure_utc, utc_now
 from strata.sinks.tables import stored_versions, table_exists
+from strata.sources import raw_json
+from strata.sources.landing import list_landing_files, read_raw_lines
 from strata.specs import FEEDS, LANDED_AT, LANDING_FILE, FeedSpec
 
 FULL = "full"
@@ -77,7 +79,7 @@ def run_full(
     """
     ensure_utc(spark)
     operator = operator or spark.sparkContext.sparkUser()
-    batch = next_batch_id(spark, lake)
+    batch = new_batch_id()
     report = RunReport(batch)
     feeds = [FEEDS[name] for name in landings]
     for feed in feeds:
@@ -114,7 +116,7 @@ def run_incremental(
     """
     ensure_utc(spark)
     operator = operator or spark.sparkContext.sparkUser()
-    batch = next_batch_id(spark, lake)
+    batch = new_batch_id()
     report = RunReport(None)
     changed = False
     for name, landing in landings.items():
@@ -138,7 +140,54 @@ def run_incremental(
         changed = True
     if stop_after_bronze:
         return report
-    for name in landings:
+    report.gold_refreshed = promote_pending(spark, lake, list(landings), changed, clock=clock, database=database)
+    return report
+
+
+def run_raw(
+    spark: SparkSession,
+    lake: Lake,
+    folders: dict[str, str],
+    *,
+    clock: Clock = utc_now,
+    operator: str | None = None,
+    database: str | None = None,
+) -> RunReport:
+    """Load the raw JSON-lines files that arrived since the last run, from landing to gold.
+
+    ``folders`` holds the landing folder of each feed.  A listing is compared with the history, and only files
+    without a committed entry are opened; the driver holds their paths, as it must to plan the scan.  Bronze
+    has the declared columns and, so that nothing of a file is lost, its undeclared fields and the text of
+    malformed lines (see :func:`strata.sources.raw_json.parse_declared`).  Without new files nothing is written.
+    """
+    ensure_utc(spark)
+    operator = operator or spark.sparkContext.sparkUser()
+    batch, report = new_batch_id(), RunReport(None)
+    for name, folder in folders.items():
+        feed = FEEDS[name]
+        new = unloaded_files(spark, lake, feed, list_landing_files(spark, folder)).collect()
+        if not new:
+            continue
+        lines = raw_json.json_lines(read_raw_lines(spark, [r["path"] for r in new]))
+        rows = raw_json.parse_declared(lines, feed, keep=["file_path"]).withColumnRenamed("file_path", LANDING_FILE)
+        report.batch_id = batch
+        report.loaded[name] = load_bronze(
+            rows, lake, feed, batch_id=batch, clock=clock, operator=operator, typed=False,
+            files=spark.createDataFrame([(r["file_path"],) for r in new], "file_path string"),
+        )
+    changed = report.batch_id is not None
+    report.gold_refreshed = promote_pending(spark, lake, list(folders), changed, clock=clock, database=database)
+    return report
+
+
+def promote_pending(
+    spark: SparkSession, lake: Lake, feeds: list[str], changed: bool, *, clock: Clock, database: str | None = None
+) -> bool:
+    """Promote every committed bronze batch that silver lacks; refresh gold if silver or bronze ``changed``.
+
+    Returns whether gold was refreshed.
+    """
+    for name in feeds:
         feed = FEEDS[name]
         if not table_exists(spark, lake.bronze(feed)):
             continue
@@ -158,8 +207,7 @@ def run_incremental(
     gold_missing = not all(stored_versions(spark, lake.gold(n)) for n in GOLD_ORDER)
     if changed or gold_missing:
         refresh_gold(spark, lake, clock=clock, database=database)
-        report.gold_refreshed = True
-    return report
+    return changed or gold_missing
 
 
 def run_pipeline(

@@ -13,6 +13,7 @@ own partition and nothing else.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,6 +188,15 @@ def append(
     _writer(df, partition_by).mode("append").save(path)
 
 
+def append_entries(df: DataFrame, path: str, *, schema: T.StructType) -> None:
+    """Add all rows of ``df`` to the table at ``path`` in one step, or none.
+
+    Every call writes a folder of its own, so writers at the same time never disturb each other.
+    """
+    df = enforce_schema(df, schema, what=path).coalesce(1).withColumn("entry", F.lit(f"e-{uuid.uuid4().hex}"))
+    replace_partitions(df, path, schema=None, partition_by=("entry",))
+
+
 def overwrite(
     df: DataFrame,
     path: str,

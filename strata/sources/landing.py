@@ -7,6 +7,8 @@ stored as Parquet already have this shape; raw JSON-lines files get it from Spar
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,3 +69,15 @@ def read_json_landing(
         F.col("_metadata.file_path").alias(LANDING_FILE),
         F.col("_metadata.file_modification_time").alias(LANDED_AT),
     )
+
+
+def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``, whose content is not read: ``file_path``, and ``path`` to open it by."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", F.col("_metadata.file_path").alias("file_path"))
+
+
+def read_raw_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of the given files, as ``file_path`` and ``line``."""
+    exact = [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
+    return spark.read.text(exact).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))

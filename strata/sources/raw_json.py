@@ -219,6 +219,35 @@ def parse_objects(lines: DataFrame, schema: T.StructType, keep: list[str] | None
     return rows.select(*keep, *fields, CORRUPT)
 
 
+def _whole_number(text: Column) -> Column:
+    """The number that ``text`` holds, without its fraction; null if it holds none or one too large."""
+    return text.try_cast("decimal(38,18)").try_cast("bigint")
+
+
+def parse_declared(lines: DataFrame, feed: FeedSpec, keep: list[str] | None = None) -> DataFrame:
+    """The feed's record columns of every value of :func:`json_lines` output, and whatever they can't hold.
+
+    No types are inferred, so one pass is enough and any mix of files gives the same columns.  Text stays as
+    written; in a bigint column text with a number counts as that number without its fraction, other text
+    as null.  ``other_fields`` maps the undeclared fields, and the bigint ones that lost something, to their
+    JSON text; it is null where there are none.  ``_corrupt_record`` is as in :func:`parse_objects`.
+    """
+    keep = keep or []
+    texts = T.StructType([T.StructField(n, T.StringType()) for n in feed.record_names])
+    rows = object_texts(lines, keep).withColumn("_parsed", F.from_json("_text", texts))
+    written = {n: F.col("_parsed")[n] for n in feed.record_names}
+    values = {n: _whole_number(written[n]) if t == "bigint" else written[n] for n, t in feed.record}
+    lossy = [
+        F.when(~written[n].eqNullSafe(values[n].cast("string")), F.lit(n)) for n, t in feed.record if t == "bigint"
+    ]
+    kept = F.array_except(F.array(*[F.lit(n) for n in feed.record_names]), F.array(*lossy))
+    fields = F.map_filter(F.try_variant_get("_obj", "$", "map<string,variant>"), lambda k, v: ~F.array_contains(kept, k))
+    other = F.transform_values(fields, lambda k, v: F.to_json(v))
+    return rows.select(
+        *keep, *(c.alias(n) for n, c in values.items()), F.when(F.size(other) > 0, other).alias("other_fields"), CORRUPT
+    )
+
+
 def parse_lines(lines: DataFrame, feed: FeedSpec | None = None) -> DataFrame:
     """Parse raw JSON lines with an inferred schema, keeping malformed lines as corrupt records."""
     return parse_objects(json_lines(lines), inferred_schema(json_objects(lines), feed))

@@ -122,7 +122,7 @@ def test_promotion_that_stopped_before_its_commit_leaves_no_rows(spark, tmp_lake
         raise RuntimeError("stopped before the silver commit")
 
     with monkeypatch.context() as m:
-        m.setattr(layers, "append", stop)
+        m.setattr(layers, "append_entries", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             run_incremental(spark, tmp_lake, later, clock=clock)
     more = {f: d.unionByName(extra[f].withColumn("landing_file", F.concat("landing_file", F.lit("2")))) for f, d in later.items()}
