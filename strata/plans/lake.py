@@ -45,6 +45,11 @@ SILVER_COMMIT_COLUMNS = [
 ]
 SILVER_COMMIT_SCHEMA = struct(SILVER_COMMIT_COLUMNS)
 
+#: Which silver partitions a version of the big table covers; ``part`` names what was added to it later.
+OBT_COMMIT_SCHEMA = struct(
+    [("version", "int"), ("part", "string"), ("feed", "string"), ("batch_id", "bigint"), ("recorded_at", "timestamp")]
+)
+
 STARTED = "started"
 COMMITTED = "committed"
 #: Takes a whole batch back: its rows are no longer visible.
@@ -153,9 +158,19 @@ def read_bronze(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
     return visible(spark.read.parquet(path), committed_batches(spark, lake, feed))
 
 
-def read_silver(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
-    """Visible silver rows of ``feed``: silver columns in order, then batch and source file."""
+def silver_partitions(spark: SparkSession, lake: Lake, feed: FeedSpec) -> list[int]:
+    """Ids of the silver partitions of ``feed`` that readers see, one for each promotion."""
+    return sorted(r[BATCH_ID] for r in promoted_batches(spark, lake, feed).where(F.col(BATCH_ID) < 0).collect())
+
+
+def read_silver(spark: SparkSession, lake: Lake, feed: FeedSpec, partitions: list[int] | None = None) -> DataFrame:
+    """Visible silver rows of ``feed``: silver columns in order, then batch and source file.
+
+    ``partitions`` fixes what is read, whatever is promoted in the meantime.
+    """
     path = lake.silver(feed)
     schema = struct(feed.silver_columns + [(SOURCE_FILE, "string"), (BATCH_ID, "bigint")])
     table = read_table(spark, path, schema)
+    if partitions is not None:
+        return table.where(F.col(BATCH_ID).isin(partitions))
     return visible(table, promoted_batches(spark, lake, feed))

@@ -18,6 +18,7 @@ from strata.plans.erased import without_erased
 from strata.plans.lake import (
     BATCH_ID,
     COMMITTED,
+    OBT_COMMIT_SCHEMA,
     SILVER_COMMIT_SCHEMA,
     SOURCE_FILE,
     STARTED,
@@ -27,6 +28,7 @@ from strata.plans.lake import (
     promoted_batches,
     read_bronze,
     read_silver,
+    silver_partitions,
 )
 from strata.session import Clock, checkpoint_root, ensure_utc
 from strata.sources import raw_json
@@ -35,6 +37,7 @@ from strata.sinks.tables import (
     append_entries,
     declare_table,
     enforce_schema,
+    overwrite,
     point_table,
     read_table,
     replace_partitions,
@@ -53,6 +56,7 @@ from strata.specs import (
     LANDED_AT,
     LANDING_FILE,
     SUBSCRIPTION,
+    FEEDS,
     FeedSpec,
 )
 
@@ -232,9 +236,9 @@ def promote_silver(
     append_entries(spark.createDataFrame(commits, SILVER_COMMIT_SCHEMA), lake.silver_commits, schema=SILVER_COMMIT_SCHEMA)
 
 
-def silver_frame(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
+def silver_frame(spark: SparkSession, lake: Lake, feed: FeedSpec, partitions: list[int] | None = None) -> DataFrame:
     """Visible silver rows of ``feed`` with only the declared silver columns."""
-    return read_silver(spark, lake, feed).select(*[n for n, _ in feed.silver_columns])
+    return read_silver(spark, lake, feed, partitions).select(*[n for n, _ in feed.silver_columns])
 
 
 def gold_frames(devices: DataFrame, subscriptions: DataFrame) -> dict[str, DataFrame]:
@@ -274,10 +278,59 @@ def refresh_gold(
     ensure_utc(spark)
     if database is not None:
         declare_gold(spark, lake, database, tables)
-    devices = silver_frame(spark, lake, DEVICE)
-    subscriptions = silver_frame(spark, lake, SUBSCRIPTION)
-    frames = gold_frames(devices, subscriptions)
-    return {name: replace_gold(frames[name], lake, name, loaded_at=clock(), database=database) for name in tables}
+    covered = {feed.name: silver_partitions(spark, lake, feed) for feed in (DEVICE, SUBSCRIPTION)}
+    frames = gold_frames(*(silver_frame(spark, lake, FEEDS[name], ids) for name, ids in covered.items()))
+    paths = {name: replace_gold(frames[name], lake, name, loaded_at=clock(), database=database) for name in tables}
+    if "obt" in paths:
+        commit_obt(spark, lake, covered, None, clock())
+    return paths
+
+
+def commit_obt(
+    spark: SparkSession, lake: Lake, covered: dict[str, list[int]], part: str | None, recorded_at: _dt.datetime
+) -> None:
+    """Record which silver partitions the last version of the big table, or what is added to it, covers."""
+    version = max(stored_versions(spark, lake.gold("obt")))
+    entries = [(version, part, feed, i, recorded_at) for feed, ids in covered.items() for i in ids]
+    append_entries(spark.createDataFrame(entries, OBT_COMMIT_SCHEMA), lake.obt_commits, schema=OBT_COMMIT_SCHEMA)
+
+
+def extend_obt(spark: SparkSession, lake: Lake, *, clock: Clock) -> str | None:
+    """Add to the big table the pairs that newly promoted rows bring; earlier rows stay as they are.
+
+    New devices are paired with all subscriptions, and old devices with new subscriptions, so old rows never
+    meet again.  The pairs become visible when they are complete.  Returns the path where they are stored,
+    or None if silver has nothing new.  A table that can't be extended, as there is none yet or as silver
+    partitions it covers were taken back, is built anew.
+    """
+    ensure_utc(spark)
+    versions = stored_versions(spark, lake.gold("obt"))
+    known = read_table(spark, lake.obt_commits, OBT_COMMIT_SCHEMA).where(F.col("version") == max(versions, default=0))
+    covered = {(r["feed"], r[BATCH_ID]) for r in known.select("feed", BATCH_ID).distinct().collect()}
+    stored = {(feed.name, i) for feed in (DEVICE, SUBSCRIPTION) for i in silver_partitions(spark, lake, feed)}
+    if not versions or not covered or covered - stored:
+        return refresh_gold(spark, lake, clock=clock, tables=("obt",))["obt"]
+    if stored == covered:
+        return None
+
+    def silver(feed: FeedSpec, chosen: set[tuple[str, int]]) -> DataFrame:
+        return silver_frame(spark, lake, feed, [i for name, i in chosen if name == feed.name])
+
+    new = stored - covered
+    pairs = marts.obt(silver(DEVICE, new), silver(SUBSCRIPTION, stored))
+    if any(name == SUBSCRIPTION.name for name, _ in new):
+        pairs = pairs.unionByName(marts.obt(silver(DEVICE, covered), silver(SUBSCRIPTION, new)))
+    part, spec = uuid.uuid4().hex, GOLD_SPECS["obt"]
+    path = added_path(lake, part)
+    overwrite(
+        stamp_gold(pairs, loaded_at=clock()), path, schema=spec.schema, partition_by=spec.partition_by, generated=spec.generated_map
+    )
+    commit_obt(spark, lake, {feed: [i for name, i in new if name == feed] for feed in FEEDS}, part, clock())
+    return path
+
+
+def added_path(lake: Lake, part: str) -> str:
+    return f"{lake.gold('obt')}/added={part}"
 
 
 def replace_gold(
@@ -299,6 +352,14 @@ def replace_gold(
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """The last complete version of a gold table, with its declared column order; empty before the first."""
-    versions = stored_versions(spark, lake.gold(name))
-    return read_table(spark, version_path(lake.gold(name), max(versions, default=0)), GOLD_SPECS[name].schema)
+    """The last complete version of a gold table, with its declared column order; empty before the first.
+
+    The big table comes with the pairs that were added to this version since.
+    """
+    version, schema = max(stored_versions(spark, lake.gold(name)), default=0), GOLD_SPECS[name].schema
+    table = read_table(spark, version_path(lake.gold(name), version), schema)
+    if name == "obt":
+        added = read_table(spark, lake.obt_commits, OBT_COMMIT_SCHEMA).where((F.col("version") == version) & F.col("part").isNotNull())
+        for r in added.select("part").distinct().collect():
+            table = table.unionByName(read_table(spark, added_path(lake, r["part"]), schema))
+    return table

@@ -22,7 +22,7 @@ from strata.plans.lake import (
     promoted_batches,
     read_history,
 )
-from strata.plans.layers import GOLD_ORDER, load_bronze, promote_silver, refresh_gold
+from strata.plans.layers import GOLD_ORDER, extend_obt, load_bronze, promote_silver, refresh_gold
 from strata.session import Clock, ensure_utc, utc_now
 from strata.sinks.tables import stored_versions, table_exists
 from strata.sources import raw_json
@@ -103,6 +103,7 @@ def run_incremental(
     operator: str | None = None,
     database: str | None = None,
     stop_after_bronze: bool = False,
+    extend: bool = False,
 ) -> RunReport:
     """Load only new landing files through bronze and silver, record them, refresh gold.
 
@@ -111,9 +112,14 @@ def run_incremental(
     stopped between the layers) are promoted too.  When nothing is new and silver is complete the
     run writes nothing at all, so it is safe to schedule repeatedly.
 
+    With ``extend`` the big table only gets the pairs that the new files bring, instead of being built
+    anew; a catalog ``database`` shows whole versions only, so it can't be combined with it.
+
     ``stop_after_bronze`` ends the run right after the bronze rows are written and before their
     history is committed, as a crash at that point would.
     """
+    if extend and database is not None:
+        raise ValueError("a catalog table can't show a big table that is extended")
     ensure_utc(spark)
     operator = operator or spark.sparkContext.sparkUser()
     batch = new_batch_id()
@@ -140,7 +146,7 @@ def run_incremental(
         changed = True
     if stop_after_bronze:
         return report
-    report.gold_refreshed = promote_pending(spark, lake, list(landings), changed, clock=clock, database=database)
+    report.gold_refreshed = promote_pending(spark, lake, list(landings), changed, clock=clock, database=database, extend=extend)
     return report
 
 
@@ -181,11 +187,12 @@ def run_raw(
 
 
 def promote_pending(
-    spark: SparkSession, lake: Lake, feeds: list[str], changed: bool, *, clock: Clock, database: str | None = None
+    spark: SparkSession, lake: Lake, feeds: list[str], changed: bool, *, clock: Clock, database: str | None = None,
+    extend: bool = False,
 ) -> bool:
     """Promote every committed bronze batch that silver lacks; refresh gold if silver or bronze ``changed``.
 
-    Returns whether gold was refreshed.
+    With ``extend`` the big table is only added to.  Returns whether gold was refreshed.
     """
     for name in feeds:
         feed = FEEDS[name]
@@ -206,7 +213,10 @@ def promote_pending(
         changed = True
     gold_missing = not all(stored_versions(spark, lake.gold(n)) for n in GOLD_ORDER)
     if changed or gold_missing:
-        refresh_gold(spark, lake, clock=clock, database=database)
+        whole = [n for n in GOLD_ORDER if n != "obt" or not extend]
+        refresh_gold(spark, lake, clock=clock, tables=whole, database=database)
+        if extend:
+            extend_obt(spark, lake, clock=clock)
     return changed or gold_missing
 
 
