@@ -6,6 +6,7 @@ Each job reads the load clock once for its load time, so all rows of one layer r
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -356,10 +357,15 @@ def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
 
     The big table comes with the pairs that were added to this version since.
     """
-    version, schema = max(stored_versions(spark, lake.gold(name)), default=0), GOLD_SPECS[name].schema
-    table = read_table(spark, version_path(lake.gold(name), version), schema)
+    paths, schema = gold_paths(spark, lake, name), GOLD_SPECS[name].schema
+    return functools.reduce(DataFrame.unionByName, [read_table(spark, p, schema) for p in paths])
+
+
+def gold_paths(spark: SparkSession, lake: Lake, name: str) -> list[str]:
+    """Where the rows of a gold table lie that readers see."""
+    version = max(stored_versions(spark, lake.gold(name)), default=0)
+    paths = [version_path(lake.gold(name), version)]
     if name == "obt":
         added = read_table(spark, lake.obt_commits, OBT_COMMIT_SCHEMA).where((F.col("version") == version) & F.col("part").isNotNull())
-        for r in added.select("part").distinct().collect():
-            table = table.unionByName(read_table(spark, added_path(lake, r["part"]), schema))
-    return table
+        paths += [added_path(lake, r["part"]) for r in added.select("part").distinct().collect()]
+    return paths

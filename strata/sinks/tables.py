@@ -215,19 +215,30 @@ def overwrite(
     )
 
 
+def table_folders(spark: SparkSession, root: str) -> dict[str, bool]:
+    """Names of the folders under ``root``, and whether the write to each has ended."""
+    if not table_exists(spark, root):
+        return {}
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [st.getPath() for st in fs.listStatus(base) if st.isDirectory()]
+    return {p.getName(): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in folders}
+
+
 def stored_versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions of the table under ``root``, oldest first.
 
     A version is a ``version=N`` folder; the marker that Spark leaves at the end of a write makes it
     complete.
     """
-    if not table_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folders = [st.getPath() for st in fs.listStatus(base) if st.getPath().getName().startswith("version=")]
-    return sorted(int(p.getName().split("=", 1)[1]) for p in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    names = [n for n, complete in table_folders(spark, root).items() if complete and n.startswith("version=")]
+    return sorted(int(n.split("=", 1)[1]) for n in names)
+
+
+def clear(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Replace the table at ``path`` by one without rows."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
 def version_path(root: str, version: int) -> str:
