@@ -8,8 +8,9 @@ from __future__ import annotations
 import datetime as _dt
 import functools
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,7 @@ from strata.sinks.tables import (
     enforce_schema,
     overwrite,
     point_table,
+    publish_version,
     read_table,
     replace_partitions,
     replace_whole,
@@ -266,13 +268,16 @@ def refresh_gold(
     clock: Clock,
     tables=GOLD_ORDER,
     database: str | None = None,
+    check_totals: bool = False,
 ) -> dict[str, str]:
     """Recompute the gold tables from all visible silver and replace them entirely.
 
     The three load-date tables get ``date`` generated from the gold load time; ``devices`` is laid
     out by event year, month and day (null dates land in Spark's default partition).  Every table
-    is replaced as a whole, so earlier load dates disappear.  With ``database`` the
-    tables are declared in the catalog first and show the new content after the write.
+    is replaced as a whole, so earlier load dates disappear.  Readers get the new tables once all are
+    written.  With ``database`` the tables are declared in the catalog first and show the new content
+    after the write.  With ``check_totals`` a refresh whose totals differ from silver's raises
+    :class:`TotalsDiffer` and leaves the previous tables.
 
     Returns the path of each written table.
     """
@@ -280,11 +285,78 @@ def refresh_gold(
     if database is not None:
         declare_gold(spark, lake, database, tables)
     covered = {feed.name: silver_partitions(spark, lake, feed) for feed in (DEVICE, SUBSCRIPTION)}
-    frames = gold_frames(*(silver_frame(spark, lake, FEEDS[name], ids) for name, ids in covered.items()))
-    paths = {name: replace_gold(frames[name], lake, name, loaded_at=clock(), database=database) for name in tables}
-    if "obt" in paths:
+    devices, subscriptions = (silver_frame(spark, lake, FEEDS[name], ids) for name, ids in covered.items())
+    frames = gold_frames(devices, subscriptions)
+    expected = control_totals(devices, subscriptions) if check_totals else None
+    written = replace_gold_tables({n: frames[n] for n in tables}, lake, clock=clock, expected=expected, database=database)
+    if not written.published:
+        raise TotalsDiffer(f"written {written.totals}, silver has {expected}")
+    if "obt" in written.paths:
         commit_obt(spark, lake, covered, None, clock())
-    return paths
+    return written.paths
+
+
+class TotalsDiffer(ValueError):
+    """The rows of a gold refresh don't add up to what silver holds."""
+
+
+@dataclass
+class GoldWrite:
+    """The paths of newly written gold tables, their totals (if compared), and whether readers see them."""
+
+    paths: dict[str, str]
+    totals: dict[str, int]
+    published: bool
+
+
+#: What is added up over the rows of each gold table while they are written.
+GOLD_TOTALS = {
+    "obt": "count(1)",
+    "partnerships": "coalesce(sum(purchases_per_user_id), 0)",
+    "devices_count_by_users": "coalesce(sum(device_count), 0)",
+    "devices": "count(1)",
+}
+
+
+def control_totals(devices: DataFrame, subscriptions: DataFrame) -> dict[str, int]:
+    """The totals that gold must have, from silver alone; pairs are not formed but counted."""
+    d, s = (side.groupBy("user_id").agg(F.count(F.lit(1)).alias(n)) for side, n in ((devices, "n"), (subscriptions, "m")))
+    pairs = d.join(s, "user_id").agg(F.sum(F.col("n").cast("decimal(19,0)") * F.col("m"))).first()[0]
+    n_devices = devices.count()
+    return {
+        "obt": int(pairs or 0), "partnerships": subscriptions.count(), "devices_count_by_users": n_devices, "devices": n_devices
+    }
+
+
+def replace_gold_tables(
+    frames: dict[str, DataFrame], lake: Lake, *, clock: Clock, expected: dict[str, int] | None = None, database: str | None = None
+) -> GoldWrite:
+    """Write new versions of gold tables and publish them together.
+
+    With ``expected`` the totals over the rows really written are compared first.  If any differs, readers
+    keep the previous version of every table.
+    """
+    versions, seen = {}, {}
+    for name, df in frames.items():
+        spec = GOLD_SPECS[name]
+        df = stamp_gold(df, loaded_at=clock())
+        if expected is not None:
+            seen[name] = Observation(name)
+            df = df.observe(seen[name], F.expr(GOLD_TOTALS[name]).alias("total"))
+        versions[name] = replace_whole(
+            df, lake.gold(name), publish=False, schema=spec.schema, partition_by=spec.partition_by, generated=spec.generated_map
+        )
+    totals = {name: int(o.get["total"]) for name, o in seen.items()}
+    paths = {name: version_path(lake.gold(name), version) for name, version in versions.items()}
+    if any(total != expected[name] for name, total in totals.items()):
+        return GoldWrite(paths, totals, False)
+    for name, version in versions.items():
+        spark = frames[name].sparkSession
+        publish_version(spark, lake.gold(name), version)
+        if database is not None:
+            declare_gold(spark, lake, database, (name,))
+            point_table(spark, f"{database}.{name}", paths[name])
+    return GoldWrite(paths, totals, True)
 
 
 def commit_obt(
@@ -341,15 +413,7 @@ def replace_gold(
 
     Returns the path of the new version.
     """
-    spark, spec = df.sparkSession, GOLD_SPECS[name]
-    df = stamp_gold(df, loaded_at=loaded_at)
-    version = replace_whole(
-        df, lake.gold(name), schema=spec.schema, partition_by=spec.partition_by, generated=spec.generated_map
-    )
-    path = version_path(lake.gold(name), version)
-    if database is not None:
-        point_table(spark, f"{database}.{name}", spec, path)
-    return path
+    return replace_gold_tables({name: df}, lake, clock=lambda: loaded_at, database=database).paths[name]
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from strata.sinks.tables import (
     enforce_schema,
     overwrite,
     read_table,
-    refresh_partitions,
+    point_table,
     replace_partitions,
     stored_schema,
     table_exists,
@@ -22,7 +22,7 @@ __all__ = [
     "enforce_schema",
     "overwrite",
     "read_table",
-    "refresh_partitions",
+    "point_table",
     "replace_partitions",
     "stored_schema",
     "table_exists",

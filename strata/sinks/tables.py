@@ -204,12 +204,17 @@ def overwrite(
     schema: T.StructType,
     partition_by: tuple[str, ...] = (),
     generated: dict[str, str] | None = None,
+    marked: bool = True,
 ) -> None:
-    """Replace the whole table at ``path``, across all partitions (static overwrite)."""
+    """Replace the whole table at ``path``, across all partitions (static overwrite).
+
+    Without ``marked`` the write leaves no marker that it has ended.
+    """
     df = enforce_schema(df, schema, generated, what=path)
     (
         _writer(df, partition_by)
         .mode("overwrite")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(marked).lower())
         .option("partitionOverwriteMode", "static")
         .save(path)
     )
@@ -245,17 +250,25 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/version={version}"
 
 
-def replace_whole(df: DataFrame, root: str, **options) -> int:
+def replace_whole(df: DataFrame, root: str, *, publish: bool = True, **options) -> int:
     """Write ``df`` as the next version of the table under ``root``; ``options`` as in :func:`overwrite`.
 
     Readers take the last complete version, so they see the previous one until the write has ended,
     and go on seeing it if the write fails.  Earlier versions stay; delete them when no reader is left.
+    Without ``publish`` the new version is complete only once :func:`publish_version` says so; the next
+    write takes the place of one that never is.
     """
     version = max(stored_versions(df.sparkSession, root), default=0) + 1
-    overwrite(df, version_path(root, version), **options)
+    overwrite(df, version_path(root, version), marked=publish, **options)
     return version
 
 
+def publish_version(spark: SparkSession, root: str, version: int) -> None:
+    """Let readers see a version that was written without being published."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version_path(root, version)}/_SUCCESS")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -299,7 +312,13 @@ def declare_table(
     if parts:
         ddl += f" PARTITIONED BY ({parts})"
     ddl += f" LOCATION '{location}'"
-    spark.sql(ddl)
+    # partitions are found in the files, so the table can be pointed at others in one step
+    managed, before = "spark.sql.hive.manageFilesourcePartitions", spark.conf.get("spark.sql.hive.manageFilesourcePartitions")
+    spark.conf.set(managed, "false")
+    try:
+        spark.sql(ddl)
+    finally:
+        spark.conf.set(managed, before)
     existing = spark.table(qualified_name).schema
     want = [(f.name, _strip_nullability(f.dataType)) for f in spec.schema.fields]
     have = [(f.name, _strip_nullability(f.dataType)) for f in existing.fields]
@@ -310,18 +329,11 @@ def declare_table(
         raise SchemaMismatch(f"{qualified_name} is declared at {desc[0]['data_type']}")
 
 
-def point_table(spark: SparkSession, qualified_name: str, spec: TableSpec, location: str) -> None:
+def point_table(spark: SparkSession, qualified_name: str, location: str) -> None:
     """Let the declared table ``qualified_name`` show what is stored at ``location``.
 
-    The table is external: declaring it anew touches no files.
+    Readers by name see the old content or the new, never a missing or partial table.
     """
     ident = ".".join(f"`{p}`" for p in qualified_name.split("."))
-    spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    declare_table(spark, qualified_name, spec, location)
-    refresh_partitions(spark, qualified_name)
-
-
-def refresh_partitions(spark: SparkSession, qualified_name: str) -> None:
-    """Make partitions written by path visible to the catalog table."""
-    ident = ".".join(f"`{p}`" for p in qualified_name.split("."))
-    spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(qualified_name)

@@ -140,3 +140,29 @@ def test_failed_gold_refresh_leaves_the_previous_table(spark, tmp_lake):
     assert sorted(map(str, read_gold(spark, tmp_lake, "obt").collect())) == before
     layers.replace_gold(frame.limit(1), tmp_lake, "obt", loaded_at=T0)
     assert read_gold(spark, tmp_lake, "obt").count() == 1
+
+
+def test_refresh_that_loses_rows_does_not_reach_readers(spark, tmp_lake):
+    import uuid
+
+    from strata.specs import DEVICE, SUBSCRIPTION
+
+    clock, database = stepping_clock(T0), "gold_" + uuid.uuid4().hex[:8]
+    run_full(spark, tmp_lake, _landings(spark), clock=clock, database=database)
+
+    def stored():
+        by_path = [sorted(map(str, read_gold(spark, tmp_lake, n).collect())) for n in layers.GOLD_ORDER]
+        by_name = [sorted(map(str, spark.table(f"{database}.{n}").select(*layers.GOLD_SPECS[n].schema.names).collect())) for n in layers.GOLD_ORDER]
+        assert by_path == by_name
+        return by_path
+
+    before = stored()
+    devices, subscriptions = (layers.silver_frame(spark, tmp_lake, f) for f in (DEVICE, SUBSCRIPTION))
+    expected = layers.control_totals(devices, subscriptions)
+    assert expected == {"obt": 6, "partnerships": 5, "devices_count_by_users": 6, "devices": 6}
+    for some in (devices.where("id > 1"), devices.limit(0)):
+        done = layers.replace_gold_tables(layers.gold_frames(some, subscriptions), tmp_lake, clock=clock, expected=expected, database=database)
+        assert not done.published and stored() == before
+    layers.refresh_gold(spark, tmp_lake, clock=clock, database=database, check_totals=True)
+    after = stored()
+    assert after != before and [len(t) for t in after] == [len(t) for t in before]
