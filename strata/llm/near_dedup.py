@@ -61,7 +61,8 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def _common_values(nodes: DataFrame, sample: int = 20_000, most: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
     """Sketch values that recur in a bounded sample, and how often; they only order a node's values."""
-    chosen = nodes.select("sketch").orderBy("node").limit(sample)
+    share = min(1.0, sample / max(1, nodes.count()))  # digests are spread evenly over all 64-bit numbers
+    chosen = nodes.where(F.col("node") <= int((share - 0.5) * (2**64 - 2**12))).select("sketch")
     counts = chosen.select(F.explode("sketch").alias("v")).groupBy("v").count().where("count > 2")
     found = counts.orderBy(F.desc("count"), "v").limit(most).toPandas().sort_values("v")
     return found["v"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
@@ -174,8 +175,11 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     found = _sketches(docs, shingle_words).checkpoint()
     document = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
-    classes = found.where(F.col("node").isNotNull()).groupBy("node").agg(F.min(document).alias("least")).select("node", "least.*")
-    nodes = found.join(classes, ["node", "doc_id", "text_key"]).dropDuplicates(["node"]).checkpoint()
+    # documents of a node have the same sketch, so any of them will do
+    nodes = found.where(F.col("node").isNotNull()).groupBy("node").agg(
+        F.min(document).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    ).select("node", "least.*", "n_shingles", "sketch").checkpoint()
+    classes = nodes.select("node", "doc_id", "text_key")
     pairs = _estimated_alike(_candidate_pairs(_inverted_lists(nodes)), nodes).checkpoint()
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = nodes.select("node", "doc_id", "text_key").join(involved, "node")
