@@ -200,7 +200,7 @@ def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: i
             yield from unite(held, least)
 
     cuts = docs.mapInArrow(cut, "range long, cut binary")
-    ranged = cuts.repartition("range").sortWithinPartitions("range")
+    ranged = cuts.repartition(len(shared.value) + 1, "range").sortWithinPartitions("range")
     return ranged.mapInArrow(united, "lang string, phrase string, n_words int, f long")
 
 
