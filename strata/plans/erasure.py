@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 from strata.functions.lineage import ingestion_time
 from strata.plans.erased import ERASED_SCHEMA, USER, hash_user, read_erased, with_user
 from strata.plans.lake import BATCH_ID, Lake
-from strata.plans.layers import GOLD_ORDER, GOLD_SPECS, gold_paths, refresh_gold
-from strata.session import Clock, ensure_utc, utc_now
+from strata.plans.layers import (
+    GOLD_COUNTS,
+    GOLD_ORDER,
+    GOLD_SPECS,
+    gold_paths,
+    refresh_gold,
+    row_counts,
+    silver_frame,
+    update_gold_counts,
+)
+from strata.session import Clock, checkpoint_root, ensure_utc, utc_now
 from strata.sinks.tables import append_entries, clear, replace_partitions, table_exists, table_folders
 from strata.specs import FEEDS
 
@@ -49,28 +58,50 @@ def _empty_old_gold(spark: SparkSession, lake: Lake) -> None:
                 clear(spark, path, GOLD_SPECS[name].schema)
 
 
+def _open_requests(spark: SparkSession, lake: Lake) -> list[str]:
+    requests = read_erased(spark, lake).groupBy("erasure").agg(F.bool_or(F.col("user_hash").isNull()).alias("done"))
+    return [r["erasure"] for r in requests.where("not done").collect()]
+
+
+def _counted_rows(spark: SparkSession, lake: Lake, users: DataFrame, clock: Clock) -> dict[str, DataFrame]:
+    """What the rows of ``users`` contribute to the gold counts, which are brought up to date first."""
+    update_gold_counts(spark, lake, clock=clock)
+    checkpoint_root(spark)
+    gone, counts = users.select(F.col("user_hash").alias(USER)), {}
+    for name, (feed, *_) in GOLD_COUNTS.items():
+        rows = with_user(silver_frame(spark, lake, feed)).join(gone, USER, "left_semi")
+        counts[name] = row_counts(rows, name).checkpoint()
+    return counts
+
+
 def erase_users(
-    spark: SparkSession, lake: Lake, users: DataFrame, *, clock: Clock = utc_now, database: str | None = None
+    spark: SparkSession, lake: Lake, users: DataFrame, *, clock: Clock = utc_now, database: str | None = None,
+    recount: bool = True,
 ) -> bool:
     """Erase the users named in the column ``user_id`` from all tables of ``lake``; null names nobody.
 
     All other rows keep their values, those without a user too.  Returns whether anything was erased: users who
-    are gone already change nothing.  Readers that still scan a replaced file may have to start again.
+    are gone already change nothing.  Without ``recount`` their rows are taken out of the stored gold counts, which
+    are not counted anew; after an erasure that stopped on the way they are.  Readers that still scan a replaced file may have to start again.
     """
     ensure_utc(spark)
     wanted = users.where("user_id is not null").select(hash_user(F.col("user_id")).alias("user_hash")).distinct()
+    unfinished = _open_requests(spark, lake)
     new = wanted.join(read_erased(spark, lake), "user_hash", "left_anti")
     if not new.isEmpty():
         request = new.withColumns({"erasure": F.lit(uuid.uuid4().hex), "recorded_at": ingestion_time(clock())})
         append_entries(request, lake.erased, schema=ERASED_SCHEMA)
-    requests = read_erased(spark, lake).groupBy("erasure").agg(F.bool_or(F.col("user_hash").isNull()).alias("done"))
-    open_requests = [r["erasure"] for r in requests.where("not done").collect()]
+    open_requests = _open_requests(spark, lake)
     gone = read_erased(spark, lake).where("user_hash is not null").select("user_hash").distinct()
     tables = [path for feed in FEEDS.values() for path in (lake.bronze(feed), lake.silver(feed))]
+    update = open_requests and not unfinished and not recount
+    removed = _counted_rows(spark, lake, gone, clock) if update else {}
     erased = [erase_rows(spark, path, gone) for path in tables]
     if not any(erased) and not open_requests:
         return False
-    refresh_gold(spark, lake, clock=clock, database=database)
+    if update:
+        update_gold_counts(spark, lake, clock=clock, removed=removed)
+    refresh_gold(spark, lake, clock=clock, database=database, tables=[n for n in GOLD_ORDER if n not in removed])
     _empty_old_gold(spark, lake)
     if open_requests:
         done = spark.createDataFrame([(r, None, clock()) for r in open_requests], ERASED_SCHEMA)

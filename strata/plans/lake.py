@@ -45,10 +45,11 @@ SILVER_COMMIT_COLUMNS = [
 ]
 SILVER_COMMIT_SCHEMA = struct(SILVER_COMMIT_COLUMNS)
 
-#: Which silver partitions a version of the big table covers; ``part`` names what was added to it later.
-OBT_COMMIT_SCHEMA = struct(
-    [("version", "int"), ("part", "string"), ("feed", "string"), ("batch_id", "bigint"), ("recorded_at", "timestamp")]
-)
+#: Which silver partitions a version of a gold table covers; ``part`` names what was added to it later.
+GOLD_COMMIT_SCHEMA = struct([
+    ("gold_table", "string"), ("version", "int"), ("part", "string"), ("feed", "string"), ("batch_id", "bigint"),
+    ("recorded_at", "timestamp"),
+])
 
 STARTED = "started"
 COMMITTED = "committed"
@@ -81,8 +82,8 @@ class Lake:
         return f"{self.root}/_history/erased_users"
 
     @property
-    def obt_commits(self) -> str:
-        return f"{self.root}/_history/obt_commits"
+    def gold_commits(self) -> str:
+        return f"{self.root}/_history/gold_commits"
 
     @property
     def history(self) -> str:

@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 
 from strata.functions.lineage import stamp_bronze, stamp_gold, stamp_silver
 from strata.operators import marts
+from strata.operators.ranking import rank_groups_by_count
 from strata.plans.erased import without_erased
 from strata.plans.lake import (
     BATCH_ID,
     COMMITTED,
-    OBT_COMMIT_SCHEMA,
+    GOLD_COMMIT_SCHEMA,
     SILVER_COMMIT_SCHEMA,
     SOURCE_FILE,
     STARTED,
@@ -291,8 +292,7 @@ def refresh_gold(
     written = replace_gold_tables({n: frames[n] for n in tables}, lake, clock=clock, expected=expected, database=database)
     if not written.published:
         raise TotalsDiffer(f"written {written.totals}, silver has {expected}")
-    if "obt" in written.paths:
-        commit_obt(spark, lake, covered, None, clock())
+    commit_gold(spark, lake, list(written.paths), covered, clock())
     return written.paths
 
 
@@ -359,13 +359,28 @@ def replace_gold_tables(
     return GoldWrite(paths, totals, True)
 
 
-def commit_obt(
-    spark: SparkSession, lake: Lake, covered: dict[str, list[int]], part: str | None, recorded_at: _dt.datetime
+def commit_gold(
+    spark: SparkSession, lake: Lake, tables: list[str], covered: dict[str, list[int]], recorded_at: _dt.datetime, part: str | None = None
 ) -> None:
-    """Record which silver partitions the last version of the big table, or what is added to it, covers."""
-    version = max(stored_versions(spark, lake.gold("obt")))
-    entries = [(version, part, feed, i, recorded_at) for feed, ids in covered.items() for i in ids]
-    append_entries(spark.createDataFrame(entries, OBT_COMMIT_SCHEMA), lake.obt_commits, schema=OBT_COMMIT_SCHEMA)
+    """Record which silver partitions the last version of gold tables, or the ``part`` added to one, covers."""
+    last = {name: max(stored_versions(spark, lake.gold(name))) for name in tables}
+    entries = [(name, v, part, feed, i, recorded_at) for name, v in last.items() for feed, ids in covered.items() for i in ids]
+    append_entries(spark.createDataFrame(entries, GOLD_COMMIT_SCHEMA), lake.gold_commits, schema=GOLD_COMMIT_SCHEMA)
+
+
+def uncovered(spark: SparkSession, lake: Lake, name: str) -> tuple[dict[str, list[int]], dict[str, list[int]]] | None:
+    """Silver partitions, by feed, that the last version of a gold table covers, and those that it lacks.
+
+    None if that version can't be brought up to date: there is none, it is unknown what it covers, or
+    partitions that it covers were taken back.
+    """
+    version = max(stored_versions(spark, lake.gold(name)), default=0)
+    known = read_table(spark, lake.gold_commits, GOLD_COMMIT_SCHEMA).where((F.col("gold_table") == name) & (F.col("version") == version))
+    covered = {(r["feed"], r[BATCH_ID]) for r in known.select("feed", BATCH_ID).distinct().collect()}
+    stored = {(feed, i) for feed in FEEDS for i in silver_partitions(spark, lake, FEEDS[feed])}
+    if not version or not covered or covered - stored:
+        return None
+    return tuple({feed: [i for f, i in chosen if f == feed] for feed in FEEDS} for chosen in (covered, stored - covered))
 
 
 def extend_obt(spark: SparkSession, lake: Lake, *, clock: Clock) -> str | None:
@@ -377,31 +392,75 @@ def extend_obt(spark: SparkSession, lake: Lake, *, clock: Clock) -> str | None:
     partitions it covers were taken back, is built anew.
     """
     ensure_utc(spark)
-    versions = stored_versions(spark, lake.gold("obt"))
-    known = read_table(spark, lake.obt_commits, OBT_COMMIT_SCHEMA).where(F.col("version") == max(versions, default=0))
-    covered = {(r["feed"], r[BATCH_ID]) for r in known.select("feed", BATCH_ID).distinct().collect()}
-    stored = {(feed.name, i) for feed in (DEVICE, SUBSCRIPTION) for i in silver_partitions(spark, lake, feed)}
-    if not versions or not covered or covered - stored:
+    known = uncovered(spark, lake, "obt")
+    if known is None:
         return refresh_gold(spark, lake, clock=clock, tables=("obt",))["obt"]
-    if stored == covered:
+    old, new = known
+    if not any(new.values()):
         return None
 
-    def silver(feed: FeedSpec, chosen: set[tuple[str, int]]) -> DataFrame:
-        return silver_frame(spark, lake, feed, [i for name, i in chosen if name == feed.name])
+    def silver(feed: FeedSpec, *chosen: dict[str, list[int]]) -> DataFrame:
+        return silver_frame(spark, lake, feed, [i for ids in chosen for i in ids[feed.name]])
 
-    new = stored - covered
-    pairs = marts.obt(silver(DEVICE, new), silver(SUBSCRIPTION, stored))
-    if any(name == SUBSCRIPTION.name for name, _ in new):
-        pairs = pairs.unionByName(marts.obt(silver(DEVICE, covered), silver(SUBSCRIPTION, new)))
+    pairs = marts.obt(silver(DEVICE, new), silver(SUBSCRIPTION, old, new))
+    if new[SUBSCRIPTION.name]:
+        pairs = pairs.unionByName(marts.obt(silver(DEVICE, old), silver(SUBSCRIPTION, new)))
     part, spec = uuid.uuid4().hex, GOLD_SPECS["obt"]
     path = added_path(lake, part)
     overwrite(
         stamp_gold(pairs, loaded_at=clock()), path, schema=spec.schema, partition_by=spec.partition_by, generated=spec.generated_map
     )
-    commit_obt(spark, lake, {feed: [i for name, i in new if name == feed] for feed in FEEDS}, part, clock())
+    commit_gold(spark, lake, ["obt"], new, clock(), part)
     return path
 
 
+#: Gold tables that count rows: their feed, what they count by, and the column with the count.
+GOLD_COUNTS = {
+    "partnerships": (SUBSCRIPTION, "payment_method", "purchases_per_user_id"),
+    "devices_count_by_users": (DEVICE, "user_id", "device_count"),
+}
+
+
+def row_counts(rows: DataFrame, name: str) -> DataFrame:
+    """How much ``rows`` contribute to the counts of a gold table."""
+    _, key, count = GOLD_COUNTS[name]
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias(count))
+
+
+def update_gold_counts(
+    spark: SparkSession, lake: Lake, *, clock: Clock, removed: dict[str, DataFrame] | None = None
+) -> list[str]:
+    """Add newly promoted rows to the stored gold counts, and take ``removed`` ones out; history is not recounted.
+
+    ``removed`` holds, by table, :func:`row_counts` of rows that were counted and are no longer in silver.  Groups
+    without rows disappear, and users are ranked anew from the changed counts.  A table that can't be
+    brought up to date is counted anew.  Returns the names of the tables that changed.
+    """
+    ensure_utc(spark)
+    changed = []
+    for name, (feed, key, count) in GOLD_COUNTS.items():
+        known = uncovered(spark, lake, name)
+        if known is None:
+            refresh_gold(spark, lake, clock=clock, tables=(name,))
+            changed.append(name)
+            continue
+        old, new = known
+        changes = [row_counts(silver_frame(spark, lake, feed, new[feed.name]), name)] if new[feed.name] else []
+        if removed and name in removed:
+            changes.append(removed[name].select(key, (-F.col(count)).alias(count)))
+        if not changes:
+            continue
+        stored = read_gold(spark, lake, name).select(key, count)
+        totals = functools.reduce(DataFrame.unionByName, changes, stored).groupBy(key).agg(F.sum(count).alias(count))
+        totals = totals.where(F.col(count) > 0)
+        if "rank" in GOLD_SPECS[name].schema.fieldNames():
+            totals = rank_groups_by_count(totals, count, "rank")
+        replace_gold_tables({name: totals}, lake, clock=clock)
+        commit_gold(spark, lake, [name], {f: old[f] + new[f] for f in FEEDS}, clock())
+        changed.append(name)
+    return changed
+
+
 def added_path(lake: Lake, part: str) -> str:
     return f"{lake.gold('obt')}/added={part}"
 
@@ -430,6 +489,8 @@ def gold_paths(spark: SparkSession, lake: Lake, name: str) -> list[str]:
     version = max(stored_versions(spark, lake.gold(name)), default=0)
     paths = [version_path(lake.gold(name), version)]
     if name == "obt":
-        added = read_table(spark, lake.obt_commits, OBT_COMMIT_SCHEMA).where((F.col("version") == version) & F.col("part").isNotNull())
+        added = read_table(spark, lake.gold_commits, GOLD_COMMIT_SCHEMA).where(
+            (F.col("gold_table") == name) & (F.col("version") == version) & F.col("part").isNotNull()
+        )
         paths += [added_path(lake, r["part"]) for r in added.select("part").distinct().collect()]
     return paths

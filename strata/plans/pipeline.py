@@ -22,7 +22,14 @@ from strata.plans.lake import (
     promoted_batches,
     read_history,
 )
-from strata.plans.layers import GOLD_ORDER, extend_obt, load_bronze, promote_silver, refresh_gold
+from strata.plans.layers import (
+    GOLD_ORDER,
+    extend_obt,
+    load_bronze,
+    promote_silver,
+    refresh_gold,
+    update_gold_counts,
+)
 from strata.session import Clock, ensure_utc, utc_now
 from strata.sinks.tables import stored_versions, table_exists
 from strata.sources import raw_json
@@ -112,8 +119,8 @@ def run_incremental(
     stopped between the layers) are promoted too.  When nothing is new and silver is complete the
     run writes nothing at all, so it is safe to schedule repeatedly.
 
-    With ``extend`` the big table only gets the pairs that the new files bring, instead of being built
-    anew; a catalog ``database`` shows whole versions only, so it can't be combined with it.
+    With ``extend`` the big table only gets the pairs that the new files bring, and their rows are added to
+    the gold counts, instead of building these tables anew; a catalog ``database`` shows whole versions only, so it can't be combined with it.
 
     ``stop_after_bronze`` ends the run right after the bronze rows are written and before their
     history is committed, as a crash at that point would.
@@ -192,7 +199,7 @@ def promote_pending(
 ) -> bool:
     """Promote every committed bronze batch that silver lacks; refresh gold if silver or bronze ``changed``.
 
-    With ``extend`` the big table is only added to.  Returns whether gold was refreshed.
+    With ``extend`` the big table and the counts are only added to.  Returns whether gold was refreshed.
     """
     for name in feeds:
         feed = FEEDS[name]
@@ -213,10 +220,10 @@ def promote_pending(
         changed = True
     gold_missing = not all(stored_versions(spark, lake.gold(n)) for n in GOLD_ORDER)
     if changed or gold_missing:
-        whole = [n for n in GOLD_ORDER if n != "obt" or not extend]
-        refresh_gold(spark, lake, clock=clock, tables=whole, database=database)
+        refresh_gold(spark, lake, clock=clock, tables=("devices",) if extend else GOLD_ORDER, database=database)
         if extend:
             extend_obt(spark, lake, clock=clock)
+            update_gold_counts(spark, lake, clock=clock)
     return changed or gold_missing
 
 

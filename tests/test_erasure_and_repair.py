@@ -73,7 +73,7 @@ def test_erased_users_are_in_no_file_and_stay_away(spark, tmp_lake, tmp_path, mo
     expected = Lake(str(tmp_path / "expected"))
     run_incremental(spark, expected, left, clock=clock)
     assert records(spark, tmp_lake) == records(spark, expected)
-    assert not erasure.erase_users(spark, tmp_lake, asked, clock=clock)
+    assert not erasure.erase_users(spark, tmp_lake, asked, clock=clock, recount=False)
 
     later = both(both(landings(spark), only_one), landings(spark, ".later", user_id=1))
     report = run_incremental(spark, tmp_lake, later, clock=clock)
@@ -82,6 +82,17 @@ def test_erased_users_are_in_no_file_and_stay_away(spark, tmp_lake, tmp_path, mo
     assert records(spark, tmp_lake) == records(spark, expected) and 1 not in stored_users(tmp_lake)
 
 
+def test_erased_rows_are_taken_out_of_the_counts(spark, tmp_lake, tmp_path):
+    from strata.plans.lake import Lake
+
+    clock, expected = stepping_clock(T0), Lake(str(tmp_path / "expected"))
+    run_incremental(spark, tmp_lake, landings(spark), clock=clock)
+    erasure.erase_users(spark, tmp_lake, spark.createDataFrame([(2,), (9,)], "user_id bigint"), clock=clock, recount=False)
+    left = {name: frame.where("user_id is null or user_id not in (2, 9)") for name, frame in landings(spark).items()}
+    run_incremental(spark, expected, left, clock=clock)
+    assert records(spark, tmp_lake) == records(spark, expected) and stored_users(tmp_lake) == {1, 3}
+
+
 def test_repair_keeps_every_file_once_and_its_own_repeats(spark, tmp_lake, tmp_path):
     from strata.plans.lake import Lake
 

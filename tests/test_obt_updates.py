@@ -1,4 +1,4 @@
-"""The big table extended by new rows against one built anew."""
+"""Gold tables brought up to date from new rows against ones built anew."""
 
 import datetime as dt
 from collections import Counter
@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from strata.operators import marts
-from strata.plans.layers import extend_obt, read_gold
+from strata.plans.layers import extend_obt, read_gold, update_gold_counts
 from strata.plans.pipeline import run_incremental
 from strata.session import stepping_clock
 from tests.fixtures import device_frame, subscription_frame
@@ -33,6 +33,8 @@ def test_extending_equals_building_anew(spark, tmp_lake):
         assert not rows - stored, "earlier rows keep all their values, the load time too"
         rows = stored
         anew = marts.obt(devices, subscriptions)
-        assert Counter(map(tuple, read_gold(spark, tmp_lake, "obt").select(*anew.columns).collect())) == Counter(map(tuple, anew.collect()))
-    assert extend_obt(spark, tmp_lake, clock=clock) is None
+        for name, anew in {"obt": anew, "partnerships": marts.partnerships(subscriptions), "devices_count_by_users": marts.device_count_ranking(devices)}.items():
+            stored = read_gold(spark, tmp_lake, name).select(*anew.columns)
+            assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, anew.collect()))
+    assert extend_obt(spark, tmp_lake, clock=clock) is None and update_gold_counts(spark, tmp_lake, clock=clock) == []
     assert len({r[-2] for r in rows}) == 4 and all(r[-1] == r[-2].date() for r in rows)
