@@ -169,7 +169,7 @@ def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[b
         yield langs, texts
 
 
-def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: int = 1 << 22, lot_bytes: int = 1 << 23) -> DataFrame:
+def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: int = 1 << 22, lot_bytes: int = 1 << 22) -> DataFrame:
     """``lang, phrase, n_words, f``: phrases of up to ``max_words`` words that occur ``least`` times or more.
 
     The phrase of no words counts all words of a language.  ``range_bytes`` of text make one range, whose
@@ -186,6 +186,8 @@ def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: i
             for i, (low, high) in enumerate(zip(places[:-1], places[1:])):
                 if part := automaton.between(low, high):
                     yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([part], pa.binary())], names=["range", "cut"])
+            del automaton, words, places
+            pa.default_memory_pool().release_unused()
 
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, held = None, []
@@ -194,6 +196,7 @@ def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: i
                 if held and i != now:
                     yield from unite(held, least)
                     held = []
+                    pa.default_memory_pool().release_unused()
                 now = i
                 held.append(part.as_py())
         if held:
