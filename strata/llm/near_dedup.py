@@ -6,8 +6,8 @@ shingle sets decide.  Documents with equal sets are one node from the start, so
 
 Two sets with a Jaccard similarity of 0.8 share most of their sketches, hence at least one value among
 the rarest of each; only those are listed.  A list of more than ``SMALL_LIST`` documents comes from a
-large family of near copies.  There, documents are compared with the most central ones of about their
-own length instead of with each other; a pair that shares any less common text meets in a short list.
+large family of near copies.  All its members are compared too, but in blocks: tasks get the texts of
+two blocks each and pass over pairs that are linked already, so no row per pair is ever made.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import map_texts, texts_of, windows, word_hashes
+from strata.llm.text import map_texts, parts_of, texts_of, windows, word_hashes
 from strata.operators.graph import connected_components
 
 SKETCH = 128
 SMALL_LIST = 64
-#: Central documents of a long list that those of each length are compared with.
-HUBS = 4
+#: Shingles of the documents in a block of a long list.
+BLOCK = 1 << 20
 #: Of a union's 128 least hashes a similar pair shares 102 on average and 75 or more but once in 10^9.
 LEAST_SHARED = 75
 #: Five standard errors of the estimate below 0.8.
@@ -92,31 +92,92 @@ def _inverted_lists(nodes: DataFrame) -> DataFrame:
     return listed.select("node", "n_shingles", F.explode("values").alias("value"))
 
 
-def _candidate_pairs(lists: DataFrame) -> DataFrame:
-    """Distinct pairs of nodes of similar size that share a listed value, ``a < b``."""
-    sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = lists.join(sizes, "value").checkpoint()
+def _pairs_of_short_lists(shared: DataFrame) -> DataFrame:
+    """Distinct pairs of nodes of similar size that share a value of a short list, ``a < b``."""
+    short = shared.where(F.col("members") <= SMALL_LIST)
+    left = short.select("value", F.col("node").alias("a"), F.col("n_shingles").alias("n"))
+    right = short.select("value", F.col("node").alias("b"), F.col("n_shingles").alias("m"))
     alike = 5 * F.least("n", "m") >= 4 * F.greatest("n", "m")
+    return left.join(right, "value").where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct()
 
-    small = shared.where(F.col("members") <= SMALL_LIST)
-    left = small.select("value", F.col("node").alias("a"), F.col("n_shingles").alias("n"))
-    right = small.select("value", F.col("node").alias("b"), F.col("n_shingles").alias("m"))
-    close = left.join(right, "value").where((F.col("a") < F.col("b")) & alike).select("a", "b")
-
-    large = shared.where(F.col("members") > SMALL_LIST).withColumn("length", F.floor(F.log("n_shingles") / math.log(1.1)))
-    central = large.groupBy("node").agg(F.count(F.lit(1)).alias("lists"))
-    hubs = (
-        large.join(central, "node").groupBy("value", "length", F.pmod("node", F.lit(HUBS)))
-        .agg(F.max(F.struct("lists", "node", "n_shingles")).alias("hub"))
-        .select("value", "hub.node", F.col("hub.n_shingles").alias("m"), F.explode(F.sequence(F.col("length") - 2, F.col("length") + 2)).alias("length"))
-        .groupBy("value", "length").agg(F.array_sort(F.collect_set(F.struct("node", "m"))).alias("hubs"))
+
+def _families(shared: DataFrame) -> DataFrame:
+    """``family, node, n_shingles``: the members of all long lists.
+
+    Near copies share many values, so their lists have nearly the same members.  A list joins the one
+    that is the longest for at least half of its members; whoever shares a list shares a family.
+    """
+    long = shared.where(F.col("members") > SMALL_LIST)
+    longest = long.groupBy("node").agg(F.max(F.struct("members", "value"))["value"].alias("into"))
+    votes = long.join(longest, "node").groupBy("value", "members", "into").agg(F.count(F.lit(1)).alias("votes"))
+    chosen = votes.groupBy("value", "members").agg(F.max(F.struct("votes", "into")).alias("most")).select(
+        "value", F.when(2 * F.col("most.votes") >= F.col("members"), F.col("most.into")).otherwise(F.col("value")).alias("family")
     )
-    # lists of one family mostly have the same central documents, so few rows are left to compare
-    looked_up = large.join(hubs, ["value", "length"]).select("node", F.col("n_shingles").alias("n"), "hubs").distinct()
-    starred = looked_up.select("node", "n", F.explode("hubs").alias("h")).select("node", "n", F.col("h.node").alias("hub"), "h.m")
-    starred = starred.where(alike & (F.col("node") != F.col("hub")))
-    far = starred.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    return close.unionByName(far).distinct()
+    return long.join(chosen, "value").select("family", "node", "n_shingles").distinct()
+
+
+def _links_in_block_pair(
+    nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Links that connect all members with a similarity of ``percent`` percent, as few as will do.
+
+    If there are two sides, only pairs across them are compared.
+    """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    nodes, side, sets = nodes[order], side[order], [sets[i] for i in order]
+    size = np.array([len(s) for s in sets])
+    values, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(ids, np.cumsum(size)[:-1])
+    # ids follow signed values; sketches hold the least unsigned ones, which begin at zero
+    turn = np.searchsorted(values, 0)
+    sketches = [np.roll(s, -np.searchsorted(s, turn))[:SKETCH] for s in sets]
+    sketch_size = np.minimum(size, SKETCH)
+    at = np.concatenate(([0], np.cumsum(sketch_size)))
+    sketched = np.concatenate(sketches)
+    both_sides = side.min() != side.max()
+    label, links = np.arange(len(sets)), []
+    marked = np.zeros(len(values), bool)
+    for i in range(len(sets) - 1):
+        end = np.searchsorted(size, 100 * size[i] // percent, side="right")
+        wanted = label[i + 1 : end] != label[i]
+        if both_sides:
+            wanted &= side[i + 1 : end] != side[i]
+        if not wanted.any():
+            continue
+        marked[sketches[i]] = True
+        common = np.add.reduceat(marked[sketched[at[i + 1] : at[end]]], at[i + 1 : end] - at[i + 1], dtype=np.int64)
+        marked[sketches[i]] = False
+        union = np.minimum(SKETCH, sketch_size[i] + sketch_size[i + 1 : end] - common)
+        marked[sets[i]] = True
+        for j in i + 1 + np.flatnonzero(wanted & (common >= LEAST_ESTIMATE * union)):
+            if label[i] != label[j]:
+                shared = np.count_nonzero(marked[sets[j]])
+                if 100 * shared >= percent * (size[i] + size[j] - shared):
+                    links.append((int(nodes[i]), int(nodes[j])))
+                    label[label == label[j]] = label[i]
+        marked[sets[i]] = False
+    return links
+
+
+def _links_in_families(families: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect the near-duplicates of every family, each pair of its blocks in a task of its own."""
+    blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = families.join(blocks, "family").select(
+        "family", "node", block.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    ).select("family", "node", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+
+    def run(cell: pa.Table) -> pa.Table:
+        side, nodes = cell.column("side").to_numpy(), cell.column("node").to_numpy()
+        found = []
+        if cell.column("low")[0] == cell.column("high")[0] or side.min() != side.max():
+            parts = cell.select(["text"]).to_batches()
+            sets = [s for part in parts for piece in parts_of(part, "text") for s in shingle_sets(texts_of(piece, "text"), size)]
+            found = _links_in_block_pair(nodes, sets, side, percent)
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.join(texts, "node").groupBy("family", "low", "high").applyInArrow(run, "a long, b long")
 
 
 def _estimated_alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -180,13 +241,19 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         F.min(document).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     ).select("node", "least.*", "n_shingles", "sketch").checkpoint()
     classes = nodes.select("node", "doc_id", "text_key")
-    pairs = _estimated_alike(_candidate_pairs(_inverted_lists(nodes)), nodes).checkpoint()
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    lists = _inverted_lists(nodes)
+    members = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = lists.join(members, "value").checkpoint()
+    pairs = _estimated_alike(_pairs_of_short_lists(shared), nodes).checkpoint()
+    families = _families(shared).checkpoint()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(families.select("node")).distinct()
     wanted = nodes.select("node", "doc_id", "text_key").join(involved, "node")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     texts = keyed.join(wanted, ["doc_id", "text_key"]).select("node", "text")
-    links = _confirmed(pairs, texts, shingle_words, percent).toDF("u", "v")
-    labels = connected_components(links)
+    links = _confirmed(pairs, texts, shingle_words, percent).unionByName(
+        _links_in_families(families, texts, shingle_words, percent)
+    )
+    labels = connected_components(links.toDF("u", "v"))
     labelled = classes.join(labels, "node", "left").select(
         F.col("node").alias("_node"), "doc_id", "text_key", F.coalesce("component", "node").alias("component")
     )
@@ -204,15 +271,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Of rows with the same id and text one stays.  Other texts that share an id are documents of their own.
     """
     rows = _grouped(docs, shingle_words, percent).where(F.col("doc_id").isNotNull())
-    found = rows.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+    found = rows.groupBy("doc_id", "text_key").agg(
         F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("copies")
     ).where(~F.col("kept") | (F.col("copies") > 1)).checkpoint()
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    single = docs.join(found, same, "left_anti")
-    repeated = found.where("kept").select("_id", "_key")
-    if repeated.isEmpty():  # mostly so, and then all texts are joined once only
-        return single
-    return single.unionByName(docs.join(repeated, same).dropDuplicates(["_id", "_key"]).select(*docs.columns))
+    packed = docs.select(F.struct("*").alias("row"))  # so that no column of the documents can clash
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    left = packed.join(found, same, "left_anti")
+    repeated = found.where("kept").select("doc_id", "text_key")
+    if not repeated.isEmpty():  # mostly there are none, and then all texts are joined once only
+        left = left.unionByName(packed.join(repeated, same).dropDuplicates(["doc_id", "text_key"]).select("row"))
+    return left.select("row.*")
 
 
 def near_duplicates(spark, folder: str) -> DataFrame:

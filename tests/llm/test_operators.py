@@ -89,12 +89,38 @@ def test_near_duplicates_equal_brute_force(spark, size):
     assert near_dedup.group_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_large_families_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 20_000)  # several blocks in a family
+    rng = random.Random(12)
+    page = prose(rng, 200, 10**6).split()
+    texts = [prose(rng, 60, 10**6) for _ in range(50)]
+    for i in range(600):
+        own = list(page)
+        for at in rng.sample(range(200), rng.randrange(1, 9)):
+            own[at] = f"new{i}x{at}"
+        texts.append(" ".join(own))
+    sets = [set(zip(w, w[1:], w[2:], w[3:], w[4:])) for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b]:
+                common = len(sets[a] & sets[b])
+                if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+                    low, high = sorted((group[a], group[b]))
+                    group = [low if g == high else g for g in group]
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.group_near_duplicates(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+    assert 60 < len(set(group)) < 600
+
+
 def test_texts_that_share_an_id_are_documents_of_their_own(spark):
     rng = random.Random(8)
     one, other, third = (prose(rng, 100, 10**6) for _ in range(3))
     rows = [(1, one), (2, one + " more"), (2, other), (3, third), (3, third), (4, ""), (4, ""), (None, one), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = [tuple(r) for r in near_dedup.drop_near_duplicates(docs).collect()]
+    clashing = near_dedup.drop_near_duplicates(docs.selectExpr("*", "1 as _id", "2 as _key", "3 as row", "4 as text_key", "5 as kept"))
+    assert clashing.columns[2:] == ["_id", "_key", "row", "text_key", "kept"] and clashing.count() == len(left)
     assert sorted(left, key=str) == sorted([(1, one), (2, other), (3, third), (4, ""), (None, one), (5, None)], key=str)
 
 
