@@ -2,16 +2,20 @@
 
 Every line is hashed.  Of each stretch of lines with ``min_words`` words the least hash is kept, so any
 repeated passage of that many words holds a kept line.  Kept lines that occur before show which
-documents have repeats; in these, matches extend to both sides for as long as two neighbouring lines
-have been neighbours before, and the later copies of passages of ``min_words`` words go.
+documents have repeats.  In these, a stretch goes if all of it occurs before, and stretches that touch
+make one passage, which thus extends to both sides as far as the text is a repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from strata.llm.expressions import let
+
 WORD = r"[^\x20\x09-\x0D]+"
+#: Tasks that the copies of one stretch are dealt over at most.
+PARTS = 1024
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -30,25 +34,43 @@ def _of_document():
     return Window.partitionBy("doc_id", "text_hash")
 
 
-def _place() -> Column:
-    return F.struct("doc_id", "text_hash", "line")
-
-
 def _fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
-    """The least hash of every stretch of lines with ``min_words`` words; the rightmost of equal ones."""
+    """The least hash of every stretch of lines with ``min_words`` words."""
     stretch = _of_document().orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
-    return lines.select(
-        "doc_id", "text_hash", F.min(F.struct("hash", -F.col("line"))).over(stretch)["hash"].alias("hash")
-    ).distinct()
+    least = F.when(F.sum("n_words").over(stretch) >= min_words, F.min("hash").over(stretch))
+    return lines.select("doc_id", "text_hash", least.alias("hash")).where(F.col("hash").isNotNull()).distinct()
+
+
+def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest run of lines with ``min_words`` words from every line on, and up to every line.
+
+    ``start`` and ``end`` count the document's words before and up to the end of the run, ``key`` is a
+    hash of all its lines.  Equal passages have equal runs, and these cover every line of a passage.
+    """
+    onward = _of_document().orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
+    back = _of_document().orderBy("upto").rangeBetween(1 - min_words, Window.currentRow)
+
+    def run(over: WindowSpec) -> Column:
+        return F.when(F.sum("n_words").over(over) >= min_words, F.struct(
+            F.xxhash64(F.collect_list("hash").over(over)).alias("key"),
+            F.min("before").over(over).alias("start"), F.max("upto").over(over).alias("end"),
+            F.min("line").over(over).alias("first_line"), F.max("line").over(over).alias("last_line"),
+        ))
+
+    runs = lines.withColumn("upto", F.col("before") + F.col("n_words")).select(
+        "doc_id", "text_hash", run(onward).alias("onward"), run(back).alias("back")
+    )
+    either = F.explode(F.array_distinct(F.array("onward", "back"))).alias("run")
+    return runs.select("doc_id", "text_hash", either).where(F.col("run").isNotNull()).select("doc_id", "text_hash", "run.*")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """Passages to delete: ``doc_id, text_hash, first_line, last_line, n_words``.
 
-    A passage is a run of lines with at least ``min_words`` words together, in which every line and
-    its neighbour have been neighbours earlier; lines without words don't count.  Earlier means a
-    smaller document id or, in one document, a smaller line number, so the first copy of any line
-    stays.  ``text_hash`` tells rows with the same id apart; rows equal in both are one document.
+    Every line of a passage belongs to a run of lines with at least ``min_words`` words together that
+    occurs earlier as a whole; lines without words don't count.  Earlier means in a document with a
+    smaller id or, in one document, further up and without overlap.  ``text_hash`` tells rows with the
+    same id apart; rows equal in both are one document.
     """
     from strata.session import checkpoint_root
 
@@ -64,37 +86,41 @@ def repeated_passages(docs: DataFrame, min_words: int = 10) -> DataFrame:
     of_candidate = F.col("doc_id").eqNullSafe(F.col("d")) & F.col("text_hash").eqNullSafe(F.col("t"))
     candidates = lines.join(documents, of_candidate, "left_semi")
 
-    after = F.lead("hash").over(_of_document().orderBy("line"))
-    pair = F.when(F.col("after").isNotNull(), F.xxhash64("hash", "after"))
-    keys = candidates.withColumn("after", after).select(
-        "doc_id", "text_hash", "line", "n_words",
-        F.explode(F.array(
-            F.struct(F.lit(False).alias("pair"), F.col("hash").alias("key")),
-            F.struct(F.lit(True).alias("pair"), pair.alias("key")),
-        )).alias("k"),
-    ).select("doc_id", "text_hash", "line", "n_words", "k.*").where(F.col("key").isNotNull())
-    first = keys.groupBy("pair", "key").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = keys.join(first.drop("n"), ["pair", "key"]).where(_place() > F.col("first"))
-    repeated = again.groupBy("doc_id", "text_hash", "line", "n_words").agg(F.max("pair").alias("joined"))
-
-    in_order = _of_document().orderBy("line")
-    broken = F.when(F.coalesce(F.lag("joined").over(in_order), F.lit(False)), 0).otherwise(1)
-    runs = repeated.select("*", broken.alias("starts")).select("*", F.sum("starts").over(in_order).alias("run"))
-    return (
-        runs.groupBy("doc_id", "text_hash", "run")
-        .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"), F.sum("n_words").alias("n_words"))
-        .where(F.col("n_words") >= min_words).drop("run")
-    )
+    # a stretch may be in a large share of all documents, so its rows are dealt over many tasks
+    part = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(PARTS)).cast("int")
+    runs = _stretches(candidates, min_words).withColumn("part", part)
+    place = F.struct("doc_id", "text_hash", "start", "end")
+    first = runs.groupBy("key").agg(
+        F.min(place).alias("first"), F.max(place).alias("latest"), F.collect_set("part").alias("parts")
+    ).where(F.col("first") < F.col("latest")).select("key", "first", F.explode("parts").alias("part"))
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("text_hash").eqNullSafe(F.col("first.text_hash"))
+    again = runs.join(first, ["key", "part"]).where((place > F.col("first")) & ~(same & (F.col("start") < F.col("first.end"))))
+
+    in_order = _of_document().orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("start") <= reached, 0).otherwise(1)
+    passages = again.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(in_order))
+    return passages.groupBy("doc_id", "text_hash", "passage").agg(
+        F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"),
+        (F.max("end") - F.min("start")).alias("n_words"),
+    ).drop("passage")
 
 
 def delete_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents in a column ``row``, the text that is left of each, and the number of lines deleted."""
     spans = passages.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("t")).agg(
-        F.collect_list(F.struct("first_line", "last_line")).alias("spans")
+        F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("spans")
     )
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("h"))
-    lines = F.split("row.text", "\n")
-    left = F.filter(lines, lambda _, i: ~F.exists("spans", lambda s: i.between(s["first_line"], s["last_line"])))
+
+    def outside(lines: Column) -> Column:
+        """The lines before each passage, from the end of the one before it, and those after the last."""
+        ends = F.concat(F.array(F.lit(-1)), F.transform("spans", lambda s: s["last_line"]))
+        starts = F.concat(F.transform("spans", lambda s: s["first_line"]), F.array(F.size(lines)))
+        gaps = F.arrays_zip(ends.alias("after"), starts.alias("until"))
+        return F.flatten(F.transform(gaps, lambda g: F.slice(lines, g["after"] + 2, g["until"] - g["after"] - 1)))
+
+    left = let(F.split("row.text", "\n"), outside)
     return rows.join(spans, F.col("row.doc_id").eqNullSafe(F.col("d")) & (F.col("h") == F.col("t")), "left").select(
         "row", F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n")).alias("left"),
         F.coalesce(F.aggregate("spans", F.lit(0), lambda n, s: n + s["last_line"] - s["first_line"] + 1), F.lit(0)).alias("n_deleted"),

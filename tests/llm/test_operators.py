@@ -63,6 +63,40 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert line_dedup.dedup_lines(docs.union(docs)).count() == 2 * (len(texts) - 1)
 
 
+def test_only_passages_seen_whole_go(spark):
+    a, b, c = "a1 a2 a3 a4", "b1 b2 b3 b4", "c1 c2 c3 c4"
+    rng = random.Random(9)
+    pool = [prose(rng, n, 10**6) for n in (1, 2, 3, 4, 5, 6, 7, 11)] + ["", " \t"]
+    texts = [f"{a}\n{b}", f"{b}\n{c}", f"{a}\n{b}\n{c}"]
+    texts += ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 25))) for _ in range(60)]
+    seen, expected = {}, {}
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        worded = [i for i, x in enumerate(lines) if x.split()]
+        gone = set()
+        for start in range(len(worded)):
+            for end in range(start + 1, len(worded) + 1):
+                run = tuple(lines[i] for i in worded[start:end])
+                if sum(len(x.split()) for x in run) >= 10:
+                    where = seen.setdefault(run, (doc, end))
+                    if where[0] < doc or where[1] <= start:
+                        gone.update(worded[start:end])
+        expected[doc] = [lines[i] for i in worded if i not in gone]
+    docs = documents(spark, texts)
+    cut = line_dedup.delete_passages(docs, line_dedup.repeated_passages(docs)).collect()
+    assert {r["row"]["doc_id"]: [x for x in r["left"].split("\n") if x.split()] for r in cut} == expected
+    assert expected[2] == [a, b, c]
+
+
+def test_many_passages_are_cut_in_one_go(spark):
+    lines = [f"line {i}" for i in range(200_000)]
+    docs = documents(spark, ["\n".join(lines)])
+    odd = spark.range(100_000).selectExpr("0L as doc_id", "int(2 * id + 1) as first_line", "int(2 * id + 1) as last_line")
+    passages = odd.crossJoin(docs.select(F.xxhash64("text").alias("text_hash")))
+    row = line_dedup.delete_passages(docs, passages).first()
+    assert row["left"].split("\n") == lines[::2] and row["n_deleted"] == 100_000
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicates_equal_brute_force(spark, size):
     rng = random.Random(size)
