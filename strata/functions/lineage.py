@@ -63,3 +63,14 @@ def stamp_silver(df: DataFrame, *, loaded_at: _dt.datetime) -> DataFrame:
 def stamp_gold(df: DataFrame, *, loaded_at: _dt.datetime) -> DataFrame:
     """Append ``gold_ingestion_time``."""
     return df.withColumn("gold_ingestion_time", ingestion_time(loaded_at))
+
+
+def content_hash(rows: DataFrame, columns: list[str]) -> Column:
+    """Aggregate of ``rows`` that tells whether two files hold the same records.
+
+    Order doesn't matter; repeated rows and nulls do.  A column that ``rows`` lack counts as null.
+    """
+    values = [F.col(c).cast("string") if c in rows.columns else F.lit(None).cast("string") for c in columns]
+    row = F.xxhash64(*[x for v in values for x in (v.isNull(), v)])
+    halves = (F.shiftright(row, 32), row.bitwiseAND(F.lit(0xFFFFFFFF)))
+    return F.concat_ws(":", F.count(F.lit(1)).cast("string"), *[F.sum(half).cast("string") for half in halves])

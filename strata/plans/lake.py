@@ -17,7 +17,7 @@ import random
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.lineage import ingestion_time
@@ -34,6 +34,7 @@ HISTORY_COLUMNS = [
     ("status", "string"),
     ("recorded_at", "timestamp"),
     ("rows", "bigint"),
+    ("content", "string"),
 ]
 HISTORY_SCHEMA = struct(HISTORY_COLUMNS)
 
@@ -42,6 +43,8 @@ SILVER_COMMIT_COLUMNS = [
     ("feed", "string"),
     ("recorded_at", "timestamp"),
     ("retracted", "boolean"),
+    ("file_path", "string"),
+    ("replaced_by", "bigint"),
 ]
 SILVER_COMMIT_SCHEMA = struct(SILVER_COMMIT_COLUMNS)
 
@@ -55,6 +58,8 @@ STARTED = "started"
 COMMITTED = "committed"
 #: Takes a whole batch back: its rows are no longer visible.
 RETRACTED = "retracted"
+#: Takes one file of a batch back, as a later batch holds what arrived again under its name.
+REPLACED = "replaced"
 
 GOLD_TABLES = ("obt", "partnerships", "devices_count_by_users", "devices")
 
@@ -110,13 +115,13 @@ def append_history(entries: DataFrame, lake: Lake) -> None:
 def history_entries(
     files: DataFrame,
     *,
-    batch_id: int,
+    batch_id: int | Column,
     feed: str,
     status: str,
     recorded_at: _dt.datetime,
     rows_col: str | None = None,
 ) -> DataFrame:
-    """History rows for a frame of files (column ``file_path``, optional row counts)."""
+    """History rows for a frame of files (column ``file_path``, optional row counts and ``content``)."""
     rows = F.col(rows_col).cast("bigint") if rows_col else F.lit(None).cast("bigint")
     return files.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -125,6 +130,7 @@ def history_entries(
         F.lit(status).alias("status"),
         ingestion_time(recorded_at).alias("recorded_at"),
         rows.alias("rows"),
+        *(["content"] if "content" in files.columns else []),
     )
 
 
@@ -142,13 +148,32 @@ def committed_batches(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFr
 
 def promoted_batches(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
     """Batch ids of ``feed`` whose silver partition has been committed and not taken back."""
-    own = read_silver_commits(spark, lake).where(F.col("feed") == feed.name).groupBy("batch_id")
+    own = read_silver_commits(spark, lake).where((F.col("feed") == feed.name) & F.col("file_path").isNull()).groupBy("batch_id")
     return own.agg(F.bool_or(F.coalesce("retracted", F.lit(False))).alias("gone")).where(~F.col("gone")).select("batch_id")
 
 
-def visible(table: DataFrame, batches: DataFrame) -> DataFrame:
-    """Rows of committed batches only (partition-pruned semi-join on a small id list)."""
-    return table.join(F.broadcast(batches), BATCH_ID, "left_semi")
+def replaced_files(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
+    """Files of bronze batches (``batch_id``, ``file_path``) that were replaced by a later load."""
+    history = read_history(spark, lake).where((F.col("feed") == feed.name) & (F.col("status") == REPLACED))
+    return history.select(BATCH_ID, "file_path").distinct()
+
+
+def file_loads(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
+    """Committed history entries of ``feed`` for the files whose rows readers see in bronze."""
+    loads = read_history(spark, lake).where((F.col("feed") == feed.name) & (F.col("status") == COMMITTED))
+    loads = loads.join(committed_batches(spark, lake, feed), BATCH_ID, "left_semi")
+    return loads.join(replaced_files(spark, lake, feed), [BATCH_ID, "file_path"], "left_anti")
+
+
+def visible(table: DataFrame, batches: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Rows of committed batches (partition-pruned semi-join on a small id list) without those of replaced files."""
+    rows = table.join(F.broadcast(batches), BATCH_ID, "left_semi")
+    return without_files(rows, replaced)
+
+
+def without_files(table: DataFrame, replaced: DataFrame) -> DataFrame:
+    gone = replaced.withColumnRenamed("file_path", SOURCE_FILE)
+    return table.join(gone, [BATCH_ID, SOURCE_FILE], "left_anti").select(*table.columns)
 
 
 def read_bronze(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
@@ -156,7 +181,7 @@ def read_bronze(spark: SparkSession, lake: Lake, feed: FeedSpec) -> DataFrame:
     path = lake.bronze(feed)
     if not table_exists(spark, path):
         raise FileNotFoundError(f"no bronze table for {feed.name} at {path}")
-    return visible(spark.read.parquet(path), committed_batches(spark, lake, feed))
+    return visible(spark.read.parquet(path), committed_batches(spark, lake, feed), replaced_files(spark, lake, feed))
 
 
 def silver_partitions(spark: SparkSession, lake: Lake, feed: FeedSpec) -> list[int]:
@@ -172,6 +197,8 @@ def read_silver(spark: SparkSession, lake: Lake, feed: FeedSpec, partitions: lis
     path = lake.silver(feed)
     schema = struct(feed.silver_columns + [(SOURCE_FILE, "string"), (BATCH_ID, "bigint")])
     table = read_table(spark, path, schema)
+    replaced = read_silver_commits(spark, lake).where((F.col("feed") == feed.name) & F.col("file_path").isNotNull())
     if partitions is not None:
-        return table.where(F.col(BATCH_ID).isin(partitions))
-    return visible(table, promoted_batches(spark, lake, feed))
+        replaced = replaced.where(F.col("replaced_by").isin(partitions))
+        return without_files(table.where(F.col(BATCH_ID).isin(partitions)), replaced.select(BATCH_ID, "file_path"))
+    return visible(table, promoted_batches(spark, lake, feed), replaced.select(BATCH_ID, "file_path"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.lineage import stamp_bronze, stamp_gold, stamp_silver
+from strata.functions.lineage import content_hash, ingestion_time, stamp_bronze, stamp_gold, stamp_silver
 from strata.operators import marts
 from strata.operators.ranking import rank_groups_by_count
 from strata.plans.erased import without_erased
@@ -22,15 +22,19 @@ from strata.plans.lake import (
     BATCH_ID,
     COMMITTED,
     GOLD_COMMIT_SCHEMA,
+    REPLACED,
     SILVER_COMMIT_SCHEMA,
     SOURCE_FILE,
     STARTED,
     Lake,
     append_history,
+    file_loads,
     history_entries,
     promoted_batches,
     read_bronze,
     read_silver,
+    read_silver_commits,
+    replaced_files,
     silver_partitions,
 )
 from strata.session import Clock, checkpoint_root, ensure_utc
@@ -103,6 +107,7 @@ def load_bronze(
     record_history: bool = True,
     commit: bool = True,
     files: DataFrame | None = None,
+    replaces: DataFrame | None = None,
 ) -> DataFrame:
     """Append one batch of landing rows to the bronze table of ``feed``.
 
@@ -115,22 +120,29 @@ def load_bronze(
     after the commit.  Without ``commit`` the load ends before it, as a crash there would.
 
     Rows of users who were erased from the lake are not loaded again.  ``files`` (``file_path``) names the
-    files of the batch, so that those without any row are recorded too.
+    files of the batch, so that those without any row are recorded too.  The commit takes back the files of earlier
+    batches that ``replaces`` (``batch_id``, ``file_path``) lists.
 
-    Returns the per-file row counts of the batch (``file_path``, ``rows``), already computed.
+    Returns the per-file row counts of the batch (``file_path``, ``rows``) and a hash of what arrived in the
+    file (``content``), already computed.
     """
     spark = landing.sparkSession
     ensure_utc(spark)
     loaded_at = clock()
     wanted = without_erased(landing, lake)
-    if files is None and wanted is not landing:
-        files = landing.select(F.col(LANDING_FILE).alias("file_path")).distinct()
+    content = content_hash(landing, feed.record_names).alias("content")
+    sums = [F.count(F.lit(1)).alias("rows")]
+    if wanted is landing:
+        sums.append(content)
+    else:  # the rows of erased users belong to what arrived
+        arrived = landing.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(content)
+        files = arrived if files is None else files.join(arrived, "file_path", "left")
     landing = wanted
     records = landing_records(landing, feed if typed else None)
     checkpoint_root(spark)
-    counts_df = landing.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
+    counts_df = landing.groupBy(F.col(LANDING_FILE).alias("file_path")).agg(*sums)
     if files is not None:
-        counts_df = files.select("file_path").join(counts_df, "file_path", "left").fillna(0, "rows")
+        counts_df = files.join(counts_df, "file_path", "left").fillna(0, "rows")
     counts_df = counts_df.checkpoint()
     total = counts_df.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     carried = landing.select(*records.columns, F.col(LANDING_FILE).alias(SOURCE_FILE))
@@ -158,17 +170,14 @@ def load_bronze(
         )
     replace_partitions(out, lake.bronze(feed), schema=None, partition_by=(BATCH_ID,))
     if record_history and commit:
-        append_history(
-            history_entries(
-                counts_df,
-                batch_id=batch_id,
-                feed=feed.name,
-                status=COMMITTED,
-                recorded_at=clock(),
-                rows_col="rows",
-            ),
-            lake,
+        done_at = clock()
+        entries = history_entries(
+            counts_df, batch_id=batch_id, feed=feed.name, status=COMMITTED, recorded_at=done_at, rows_col="rows"
         )
+        if replaces is not None:
+            gone = history_entries(replaces, batch_id=F.col(BATCH_ID), feed=feed.name, status=REPLACED, recorded_at=done_at)
+            entries = entries.unionByName(gone, allowMissingColumns=True)
+        append_history(entries, lake)
     return counts_df
 
 
@@ -214,7 +223,8 @@ def promote_silver(
     all visible bronze is promoted, as full mode does.  The projection fails before
     writing when a listed column is missing from bronze.  Every attempt writes a silver partition of
     its own, with a negative id that no bronze batch has.  The commit names that partition and the
-    bronze batches it covers, so what a crashed attempt left behind never becomes visible.
+    bronze batches it covers, so what a crashed attempt left behind never becomes visible.  Files that replace
+    earlier loads in bronze replace their rows in silver with the same commit.
     """
     ensure_utc(spark)
     loaded_at = clock()
@@ -233,11 +243,21 @@ def promote_silver(
     )
     replace_partitions(silver, lake.silver(feed), schema=None, partition_by=(BATCH_ID,))
     done_at = clock()
-    commits = [(b, feed.name, done_at, False) for b in sorted(covered | {partition})]
+    commits = [(b, feed.name, done_at, False, None, None) for b in sorted(covered | {partition})]
     if replace:  # silver partitions have negative ids
         old = promoted_batches(spark, lake, feed).where(F.col(BATCH_ID) < 0).collect()
-        commits += [(r[BATCH_ID], feed.name, done_at, True) for r in old]
-    append_entries(spark.createDataFrame(commits, SILVER_COMMIT_SCHEMA), lake.silver_commits, schema=SILVER_COMMIT_SCHEMA)
+        commits += [(r[BATCH_ID], feed.name, done_at, True, None, None) for r in old]
+    entries = spark.createDataFrame(commits, SILVER_COMMIT_SCHEMA)
+    if source_batches is not None and not replace:
+        renewed = file_loads(spark, lake, feed).where(F.col(BATCH_ID).isin(sorted(covered)))
+        renewed = renewed.join(replaced_files(spark, lake, feed).select("file_path"), "file_path", "left_semi")
+        if not renewed.isEmpty():
+            held = read_silver(spark, lake, feed).select(BATCH_ID, F.col(SOURCE_FILE).alias("file_path"))
+            gone = held.join(renewed, "file_path", "left_semi").distinct().withColumns({
+                "feed": F.lit(feed.name), "recorded_at": ingestion_time(done_at), "retracted": F.lit(True), "replaced_by": F.lit(partition)
+            })
+            entries = entries.unionByName(gone)
+    append_entries(entries, lake.silver_commits, schema=SILVER_COMMIT_SCHEMA)
 
 
 def silver_frame(spark: SparkSession, lake: Lake, feed: FeedSpec, partitions: list[int] | None = None) -> DataFrame:
@@ -372,13 +392,14 @@ def uncovered(spark: SparkSession, lake: Lake, name: str) -> tuple[dict[str, lis
     """Silver partitions, by feed, that the last version of a gold table covers, and those that it lacks.
 
     None if that version can't be brought up to date: there is none, it is unknown what it covers, or
-    partitions that it covers were taken back.
+    partitions that it covers, or files in them, were taken back.
     """
     version = max(stored_versions(spark, lake.gold(name)), default=0)
     known = read_table(spark, lake.gold_commits, GOLD_COMMIT_SCHEMA).where((F.col("gold_table") == name) & (F.col("version") == version))
     covered = {(r["feed"], r[BATCH_ID]) for r in known.select("feed", BATCH_ID).distinct().collect()}
     stored = {(feed, i) for feed in FEEDS for i in silver_partitions(spark, lake, FEEDS[feed])}
-    if not version or not covered or covered - stored:
+    replacing = read_silver_commits(spark, lake).where("replaced_by is not null").select("feed", "replaced_by").distinct()
+    if not version or not covered or covered - stored or {tuple(r) for r in replacing.collect()} & (stored - covered):
         return None
     return tuple({feed: [i for f, i in chosen if f == feed] for feed in FEEDS} for chosen in (covered, stored - covered))
 
