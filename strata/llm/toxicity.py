@@ -46,28 +46,43 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -50, 50)))
 
 
+@dataclass(frozen=True)
+class WordPresence:
+    """Which texts hold which words: entry i says that text ``texts[i]`` holds word ``words[i]``."""
+
+    texts: np.ndarray
+    words: np.ndarray
+    n_texts: int
+    n_words: int
+
+    def per_text(self, by_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self.texts, by_word[self.words], self.n_texts)
+
+    def per_word(self, by_text: np.ndarray) -> np.ndarray:
+        return np.bincount(self.words, by_text[self.texts], self.n_words)
+
+
 def fit_non_negative(
-    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500, rate: float = 0.1, l2: float = 1e-5
+    toxic: WordPresence, unlabelled: WordPresence, prior: float, steps: int = 500, rate: float = 0.1, l2: float = 1e-5
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative risk with Adam over 0/1 word matrices.
+    """Weights and bias that minimise the non-negative risk with Adam.
 
     ``prior`` is the share of toxic text among all text.  When the estimated loss of clean text falls
     below zero, the step undoes the overfitting instead of following the whole risk.
     """
-    width = toxic.shape[1]
-    theta = np.zeros(width + 1, np.float32)
+    theta = np.zeros(toxic.n_words + 1)
     theta[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
 
-    def loss_and_slope(x: np.ndarray, sign: float) -> tuple[float, np.ndarray]:
-        z = sign * (x @ theta[:-1] + theta[-1])
-        slope = (-sign / (1 + np.exp(np.clip(z, -50, 50))) / len(x)).astype(np.float32)
-        return float(np.logaddexp(0, -z).mean()), np.append(slope @ x, slope.sum())
+    def loss_and_slope(x: WordPresence, z: np.ndarray, sign: float) -> tuple[float, np.ndarray]:
+        slope = -sign / (1 + np.exp(np.clip(sign * z, -50, 50))) / x.n_texts
+        return float(np.logaddexp(0, -sign * z).mean()), np.append(x.per_word(slope), slope.sum())
 
     for step in range(1, steps + 1):
-        _, toxic_up = loss_and_slope(toxic, 1)
-        toxic_loss, toxic_down = loss_and_slope(toxic, -1)
-        all_loss, all_down = loss_and_slope(unlabelled, -1)
+        toxic_z, all_z = (x.per_text(theta[:-1]) + theta[-1] for x in (toxic, unlabelled))
+        _, toxic_up = loss_and_slope(toxic, toxic_z, 1)
+        toxic_loss, toxic_down = loss_and_slope(toxic, toxic_z, -1)
+        all_loss, all_down = loss_and_slope(unlabelled, all_z, -1)
         clean = all_down - prior * toxic_down
         slope = prior * toxic_up + clean if all_loss >= prior * toxic_loss else -clean
         slope = slope + l2 * np.append(theta[:-1], 0)
@@ -77,15 +92,23 @@ def fit_non_negative(
     return theta[:-1], float(theta[-1])
 
 
+def unlabelled_sample(docs: DataFrame, max_rows: int) -> DataFrame:
+    """Ids of the ``max_rows`` documents outside the held-out fifth whose hash is least."""
+    ids = docs.where(~held_out(F.col("doc_id"))).select("doc_id", F.lit(0).alias("_label"))
+    place, n = F.xxhash64("doc_id", F.lit(1)), ids.count()
+    if n > 2 * max_rows:  # hashes are spread evenly: twice the wanted rows reach the sort, however many there are
+        ids = ids.where(place < int(2 * max_rows / n * 2**64) - 2**63)
+    return ids.orderBy(place).limit(max_rows)
+
+
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_toxic: int = 5_000, max_unlabelled: int = 15_000, max_words: int = 300,
-    min_z: float = 4.0, prior: float | None = None,
+    docs: DataFrame, labels: DataFrame, *, max_toxic: int = 5_000, max_unlabelled: int = 15_000, min_z: float = 4.0,
+    prior: float | None = None,
 ) -> ToxicityModel:
     """Fit on bounded samples: confirmed toxic documents, and documents drawn without their labels.
 
-    The words are up to ``max_words`` whose presence differs most between both samples, by at least
-    ``min_z`` standard errors.  ``prior``
-    defaults to the share of toxic documents among the labelled ones outside the held-out fifth.
+    Every word counts whose presence differs between both samples by at least ``min_z`` standard errors.
+    ``prior`` defaults to the share of toxic documents among the labelled ones outside the held-out fifth.
     Without toxic or unlabelled documents every score is the prior, or 0.5 without labels.
     """
     from strata.session import checkpoint_root
@@ -95,9 +118,7 @@ def fit_toxicity_model(
         known = labels.where(~held_out(F.col("doc_id"))).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
         prior = 0.5 if known is None else float(np.clip(known, 0.001, 0.999))
     toxic = training_sample(labels.where(F.col("toxic") == 1), "toxic", max_toxic)
-    others = docs.where(~held_out(F.col("doc_id"))).select("doc_id", F.lit(0).alias("_label"))
-    others = others.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(max_unlabelled)
-    chosen = F.broadcast(toxic.unionByName(others))
+    chosen = F.broadcast(toxic.unionByName(unlabelled_sample(docs, max_unlabelled)))
     sample = map_texts(
         docs.select("doc_id", "text").join(chosen, "doc_id"), lambda t: {"words": word_buckets(t)}, "words array<int>",
         keep=("doc_id", "_label"),
@@ -109,23 +130,21 @@ def fit_toxicity_model(
         return flat
     in_toxic, in_all = F.sum("_label") / n_toxic, F.sum(1 - F.col("_label")) / n_all
     error = F.sqrt((F.col("a") + 1 / n_all) * (1 / n_toxic + 1 / n_all))
-    words = (
-        sample.select("_label", F.explode("words").alias("word")).groupBy("word")
-        .agg(in_toxic.alias("t"), in_all.alias("a"))
-        .withColumn("z", F.abs(F.col("t") - F.col("a")) / error).where(F.col("z") >= min_z)
-        .orderBy(F.desc("z"), "word").limit(max_words)
-    )
-    buckets = np.array(sorted(r["word"] for r in words.collect()), np.int32)
-    if not len(buckets):
+    numbered = sample.withColumn("text", F.monotonically_increasing_id())  # before the words get rows of their own
+    held = numbered.select("_label", "text", F.explode("words").alias("word"))
+    telling = held.groupBy("word").agg(in_toxic.alias("t"), in_all.alias("a")).where(F.abs(F.col("t") - F.col("a")) / error >= min_z)
+    found = held.join(telling.select("word"), "word").toArrow()
+    label, text, word = (found[c].to_numpy() for c in ("_label", "text", "word"))
+    if not len(word):
         return flat
-    wanted = F.array(*(F.lit(int(b)) for b in buckets))
-    rows = sample.select("_label", F.array_intersect("words", wanted).alias("words")).toPandas()
-    x = np.zeros((len(rows), len(buckets)), np.float32)
-    for i, own in enumerate(rows["words"]):
-        x[i, np.searchsorted(buckets, np.asarray(own, np.int32))] = 1
-    is_toxic = rows["_label"].to_numpy() == 1
-    weights, bias = fit_non_negative(x[is_toxic], x[~is_toxic], prior)
-    return ToxicityModel(buckets, weights, bias)
+    buckets, column = np.unique(word, return_inverse=True)
+
+    def presence(of: int, n: int) -> WordPresence:  # texts without any of the words have no entry
+        own = label == of
+        return WordPresence(np.unique(text[own], return_inverse=True)[1], column[own], n, len(buckets))
+
+    weights, bias = fit_non_negative(presence(1, n_toxic), presence(0, n_all), prior)
+    return ToxicityModel(buckets.astype(np.int32), weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

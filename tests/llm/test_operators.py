@@ -200,6 +200,20 @@ def test_classifiers_on_held_out_rows(spark):
     assert toxicity.fit_toxicity_model(docs, labels.limit(0)).score([b""]).tolist() == [0.5]
 
 
+def test_every_telling_word_counts_as_toxic(spark):
+    """Made-up words: toxic texts draw on a thousand of their own."""
+    rng = random.Random(8)
+    insults = [f"slur{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}{chr(97 + i // 676)}" for i in range(1000)]
+    texts = [" ".join(rng.sample(insults, 120)) if i % 5 == 0 else prose(rng, 40) for i in range(2000)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity_model(documents(spark, texts), labels)
+    wanted = np.concatenate(toxicity.word_buckets([w.encode() for w in insults]))
+    assert np.isin(wanted, model.buckets).all()
+    assert (model.score([w.encode() for w in texts[::5]]) > 0.5).mean() > 0.98
+    few = toxicity.unlabelled_sample(documents(spark, texts), 100)
+    assert few.count() == few.distinct().count() == 100
+
+
 def test_every_source_stays_within_one_block_of_its_share(spark):
     docs = documents(spark, ["t"] * 4000, sources=("a", "a", "b", None))
     weights = {"a": 0.2, "b": 0.5}
