@@ -112,3 +112,12 @@ def test_compacted_counts_equal_the_full_change_history(spark, tmp_path):
     got = {r["user_id"]: r["device_count"] for r in
            S.current_counts(spark, changes, "user_id", "bigint", "device_count", snaps).collect()}
     assert got == {**full, 10: full[10] + 1}
+
+
+def test_micro_batches_are_cut_by_size(spark, tmp_path, monkeypatch):
+    landing = _write(str(tmp_path / "landing"), DEVICE_FILES)
+    bronze = str(tmp_path / "bronze")
+    monkeypatch.setattr(S, "BYTES_PER_TRIGGER", 1100)  # two of the three files
+    S.wait(S.bronze_stream(spark, landing, bronze, str(tmp_path / "k"), DEVICE, files_per_trigger=None))
+    rows = spark.read.parquet(bronze).collect()
+    assert Counter((r["batch_id"], r["landing_file"]) for r in rows) == {(0, "d1"): 3, (0, "d2"): 2, (1, "d3"): 3}
