@@ -121,3 +121,14 @@ def test_micro_batches_are_cut_by_size(spark, tmp_path, monkeypatch):
     S.wait(S.bronze_stream(spark, landing, bronze, str(tmp_path / "k"), DEVICE, files_per_trigger=None))
     rows = spark.read.parquet(bronze).collect()
     assert Counter((r["batch_id"], r["landing_file"]) for r in rows) == {(0, "d1"): 3, (0, "d2"): 2, (1, "d3"): 3}
+
+
+def test_dedup_keeps_the_first_arrival_however_files_are_grouped(spark, tmp_path):
+    # made-up reports: every file repeats those of the file before it and has one more
+    files = [(f"f{k}", BASE + 1000 * k, [_device(i, i, BASE) for i in range(k, -1, -1)]) for k in range(12)]
+    landing, out, ckpt = _write(str(tmp_path / "landing"), files[:8]), str(tmp_path / "d"), str(tmp_path / "k")
+    S.wait(S.dedup_stream(spark, landing, out, ckpt, DEVICE, files_per_trigger=5))
+    _write(landing, files[8:])
+    S.wait(S.dedup_stream(spark, landing, out, ckpt, DEVICE, files_per_trigger=None))
+    got = [(r["id"], r["ms"]) for r in spark.read.parquet(out).selectExpr("id", "unix_millis(landed_at) ms").collect()]
+    assert sorted(got) == [(k, BASE + 1000 * k) for k in range(12)]
