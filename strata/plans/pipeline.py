@@ -70,6 +70,16 @@ def unloaded_files(spark: SparkSession, lake: Lake, feed: FeedSpec, files: DataF
     return files.join(committed, "file_path", "left_anti")
 
 
+def rows_of_files(landing: DataFrame, files: DataFrame) -> DataFrame:
+    """Landing rows of the given files (``file_path``).
+
+    The list of files goes to every task, as it is tiny next to their rows; Spark can't tell that from the
+    landing frame it is taken from, and would shuffle all of landing.
+    """
+    names = F.broadcast(files.select(F.col("file_path").alias(LANDING_FILE)))
+    return landing.join(names, LANDING_FILE, "left_semi")
+
+
 def run_full(
     spark: SparkSession,
     lake: Lake,
@@ -135,9 +145,7 @@ def run_incremental(
     for name, landing in landings.items():
         feed = FEEDS[name]
         new = unloaded_files(spark, lake, feed, landing_files(landing).select("file_path"))
-        new_rows = landing.join(
-            new.withColumnRenamed("file_path", LANDING_FILE), LANDING_FILE, "left_semi"
-        )
+        new_rows = rows_of_files(landing, new)
         if new_rows.isEmpty():
             continue
         report.batch_id = batch

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strata.plans import layers
 from strata.plans.lake import read_bronze, read_history, read_silver
 from strata.plans.layers import read_gold
-from strata.plans.pipeline import run_full, run_incremental
+from strata.plans.pipeline import landing_files, rows_of_files, run_full, run_incremental
 from strata.session import stepping_clock
 from strata.sinks.tables import SchemaMismatch
 from strata.specs import FEEDS
@@ -166,3 +166,16 @@ def test_refresh_that_loses_rows_does_not_reach_readers(spark, tmp_lake):
     layers.refresh_gold(spark, tmp_lake, clock=clock, database=database, check_totals=True)
     after = stored()
     assert after != before and [len(t) for t in after] == [len(t) for t in before]
+
+
+def test_rows_of_new_files_are_found_without_shuffling_landing(spark):
+    landing = device_frame(spark)
+    names = [r[0] for r in landing.select("landing_file").distinct().orderBy("landing_file").collect()]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")  # as if landing were large
+    try:
+        rows = rows_of_files(landing, landing_files(landing).where(F.col("file_path") == names[0]))
+        assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == landing.where(F.col("landing_file") == names[0]).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
