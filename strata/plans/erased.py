@@ -22,13 +22,27 @@ def hash_user(user_id: Column) -> Column:
     return F.sha2(user_id.cast("string"), 256)
 
 
-def with_user(rows: DataFrame) -> DataFrame:
-    """``rows`` with the hash of their user; a malformed line is searched for the id that it names."""
+def named_user(rows: DataFrame) -> Column:
+    """The user of each row as text; a malformed line is searched for the id that it names."""
     user = F.col("user_id").cast("string")
     if CORRUPT in rows.columns:
         named = F.regexp_extract(CORRUPT, r'"user_id"\s*:\s*"?(-?\d+)', 1)
         user = F.coalesce(user, F.when(named != "", named))
-    return rows.withColumn(USER, hash_user(user))
+    return user
+
+
+def with_user(rows: DataFrame) -> DataFrame:
+    """``rows`` with the hash of their user."""
+    return rows.withColumn(USER, hash_user(named_user(rows)))
+
+
+def users_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The users that ``rows`` name, as text, whose hash is in ``hashes`` (``user_hash``), each once.
+
+    Whole rows are matched with these short ids, as a hash in every row would outweigh the row itself.
+    """
+    users = rows.select(named_user(rows).alias(USER)).where(F.col(USER).isNotNull()).distinct()
+    return users.join(hashes, hash_user(F.col(USER)) == F.col("user_hash"), "left_semi")
 
 
 def read_erased(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.lineage import ingestion_time
-from strata.plans.erased import ERASED_SCHEMA, USER, hash_user, read_erased, with_user
+from strata.plans.erased import ERASED_SCHEMA, USER, hash_user, named_user, read_erased, users_among
 from strata.plans.lake import BATCH_ID, Lake
 from strata.plans.layers import (
     GOLD_COUNTS,
@@ -35,10 +35,12 @@ def erase_rows(spark: SparkSession, path: str, users: DataFrame) -> bool:
     """Rewrite the partitions of one table that hold rows of ``users`` (hashes); whether there were any."""
     if not table_exists(spark, path):
         return False
-    table = with_user(spark.read.parquet(path))
-    gone = users.select(F.col("user_hash").alias(USER))
-    found = table.join(gone.withColumn("_gone", F.lit(True)), USER, "left").groupBy(BATCH_ID).agg(
-        F.count("_gone").alias("gone"), F.count(F.lit(1)).alias("rows")
+    table = spark.read.parquet(path)
+    gone = users_among(table, users)
+    table = table.withColumn(USER, named_user(table))
+    per_user = table.groupBy(BATCH_ID, USER).agg(F.count(F.lit(1)).alias("rows"))
+    found = per_user.join(gone.withColumn("_gone", F.lit(True)), USER, "left").groupBy(BATCH_ID).agg(
+        F.coalesce(F.sum(F.when(F.col("_gone"), F.col("rows"))), F.lit(0)).alias("gone"), F.sum("rows").alias("rows")
     ).where("gone > 0").collect()  # one row for each load at most
     some = [r[BATCH_ID] for r in found if r["gone"] < r["rows"]]
     if some:
@@ -67,10 +69,11 @@ def _counted_rows(spark: SparkSession, lake: Lake, users: DataFrame, clock: Cloc
     """What the rows of ``users`` contribute to the gold counts, which are brought up to date first."""
     update_gold_counts(spark, lake, clock=clock)
     checkpoint_root(spark)
-    gone, counts = users.select(F.col("user_hash").alias(USER)), {}
+    counts = {}
     for name, (feed, *_) in GOLD_COUNTS.items():
-        rows = with_user(silver_frame(spark, lake, feed)).join(gone, USER, "left_semi")
-        counts[name] = row_counts(rows, name).checkpoint()
+        rows = silver_frame(spark, lake, feed)
+        gone = users_among(rows, users).select(F.col(USER).cast("bigint").alias("user_id"))
+        counts[name] = row_counts(rows.join(gone, "user_id", "left_semi"), name).checkpoint()
     return counts
 
 

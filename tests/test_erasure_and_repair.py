@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import erasure
+from strata.plans.erased import hash_user, users_among
 from strata.plans.lake import read_bronze, read_silver
 from strata.plans.layers import GOLD_ORDER, read_gold
 from strata.plans.pipeline import run_full, run_incremental
@@ -82,6 +83,14 @@ def test_erased_users_are_in_no_file_and_stay_away(spark, tmp_lake, tmp_path, mo
     assert records(spark, tmp_lake) == records(spark, expected) and 1 not in stored_users(tmp_lake)
 
 
+def test_rows_are_matched_with_erased_users_by_their_plain_ids(spark):
+    rows = spark.createDataFrame(
+        [(1, None), (1, None), (2, None), (None, None), (None, '{"user_id": "3", "id": ')], "user_id bigint, _corrupt_record string"
+    )  # the malformed line is made up
+    asked = spark.createDataFrame([(1,), (3,), (4,)], "user_id bigint").select(hash_user(F.col("user_id")).alias("user_hash"))
+    assert sorted(r[0] for r in users_among(rows, asked).collect()) == ["1", "3"]
+
+
 def test_erased_rows_are_taken_out_of_the_counts(spark, tmp_lake, tmp_path):
     from strata.plans.lake import Lake
 
