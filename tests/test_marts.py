@@ -93,6 +93,8 @@ def test_join_deals_repeated_devices_and_heavy_subscribers_over_tasks(spark):
     joined = skew_join(a, b, "user_id", spread_by=("time",), rows_per_split=50)
     plain = a.drop("time").join(b.drop("time"), "user_id")
     assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, plain.collect()))
+    tasks = joined.where("user_id = 1").select(F.spark_partition_id().alias("task")).collect()
+    assert len({r["task"] for r in tasks}) > 1  # few bytes to read, but many pairs to make
 
 
 def test_of_tied_subscription_records_the_greatest_plan_counts(spark, tmp_path):
