@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.lineage import content_hash
 from strata.plans.lake import BATCH_ID, SOURCE_FILE, Lake, file_loads, new_batch_id, read_bronze, read_silver
 from strata.plans.layers import load_bronze
-from strata.plans.pipeline import promote_pending
+from strata.plans.pipeline import promote_pending, rows_of_files
 from strata.session import Clock, checkpoint_root, ensure_utc, utc_now
 from strata.specs import FEEDS, LANDING_FILE, FeedSpec
 
@@ -66,7 +66,7 @@ def replace_resent(
         if files.isEmpty():
             continue
         changed[name] = _silver_rows(spark, lake, feed, files, "rows_before").checkpoint()
-        rows = landing.join(files.withColumnRenamed("file_path", LANDING_FILE), LANDING_FILE, "left_semi")
+        rows = rows_of_files(landing, files)
         earlier = file_loads(spark, lake, feed).join(files, "file_path", "left_semi").select(BATCH_ID, "file_path").distinct()
         load_bronze(rows, lake, feed, batch_id=batch, clock=clock, operator=operator, replaces=earlier)
     promote_pending(spark, lake, list(landings), bool(changed), clock=clock, database=database)

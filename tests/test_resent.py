@@ -67,3 +67,25 @@ def test_stopped_replacement_is_finished_and_erased_users_stay_away(spark, tmp_l
     assert extend_obt(spark, tmp_lake, clock=clock) is None
     pairs = read_gold(spark, tmp_lake, "obt").select("user_id", "platform", "plan").collect()
     assert sorted(map(tuple, pairs)) == [(2, "tv", "Gold")] * 2
+
+
+def test_rows_of_changed_files_are_found_without_shuffling_landing(spark, tmp_lake, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    def load(rows, *args, **kwargs):
+        raise Reached(rows._jdf.queryExecution().executedPlan().toString())
+
+    files = spark.createDataFrame([("a",)], "file_path string")
+    monkeypatch.setattr(resent, "changed_files", lambda *args: files)
+    monkeypatch.setattr(resent, "_silver_rows", lambda *args: files)
+    monkeypatch.setattr(resent, "load_bronze", load)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the tables were large
+    try:
+        with pytest.raises(Reached) as reached:
+            resent.replace_resent(spark, tmp_lake, {"device": landings(spark)["device"]})
+    finally:
+        spark.conf.set(limit, before)
+    assert "hashpartitioning" not in str(reached.value)
