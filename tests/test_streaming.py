@@ -132,3 +132,21 @@ def test_dedup_keeps_the_first_arrival_however_files_are_grouped(spark, tmp_path
     S.wait(S.dedup_stream(spark, landing, out, ckpt, DEVICE, files_per_trigger=None))
     got = [(r["id"], r["ms"]) for r in spark.read.parquet(out).selectExpr("id", "unix_millis(landed_at) ms").collect()]
     assert sorted(got) == [(k, BASE + 1000 * k) for k in range(12)]
+
+
+def test_watermark_is_carried_on_within_a_run_and_over_a_restart(spark, tmp_path, monkeypatch):
+    days, late, progress, ckpt = (str(tmp_path / n) for n in ("w", "late", "p", "k"))
+    reads = []
+    read = S.read_stream_table
+    monkeypatch.setattr(S, "read_stream_table", lambda *a: reads.append(a[1]) or read(*a))
+    landing = _write(str(tmp_path / "landing"), DEVICE_FILES)
+    S.wait(S.watermarked_daily_counts_stream(spark, landing, days, late, progress, ckpt, DEVICE))
+    assert len(reads) == 1
+    # made-up reports: the greatest time so far is that of the second file, five days after the first
+    _write(landing, [("d4", BASE + 4000, [_device(7, 1, BASE + 3 * DAY - 1), _device(8, 1, BASE + 6 * DAY)])])
+    S.wait(S.watermarked_daily_counts_stream(spark, landing, days, late, progress, ckpt, DEVICE))
+    assert len(reads) == 2
+    dropped = {r["batch_id"]: r["late_rows"] for r in spark.read.parquet(late).collect()}
+    assert dropped == {0: 0, 1: 0, 2: 1, 3: 1}
+    counts = {str(r["event_date"]): r["rows"] for r in S.daily_counts(spark, days).collect()}
+    assert counts == {"2024-02-29": 1, "2024-03-01": 3, "2024-03-06": 1, "2024-03-04": 1, "2024-03-07": 1}
