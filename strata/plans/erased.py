@@ -45,6 +45,32 @@ def users_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     return users.join(hashes, hash_user(F.col(USER)) == F.col("user_hash"), "left_semi")
 
 
+def mark_users(rows: DataFrame, users: DataFrame, *, bits_per_user: int = 8) -> DataFrame:
+    """``rows`` with ``_marked``: false only if their ``USER`` is surely not among ``users``, which holds each user once.
+
+    Every task gets a few bits for each of the users, set by the hash of their ids, so no row is shuffled.
+    """
+    slot = F.pmod(F.xxhash64(USER), F.lit(bits_per_user * max(1, users.count())))
+    bucket, place = F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot)
+    marks = users.groupBy(bucket).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.col("_bits").isNotNull() & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    found = rows.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket", "left")
+    return found.select(*rows.columns, marked.alias("_marked"))
+
+
+def leave_out(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``USER`` is among ``users``, which holds each user once.
+
+    Only marked rows are shuffled to be compared exactly; these are little more than those to leave out.
+    """
+    marked = mark_users(rows, users)
+    staying, others = (marked.where(c).drop("_marked") for c in ("not _marked", "_marked"))
+    # Spark would carry out an anti-join before the marks are looked at, and shuffle all rows for it
+    compared = others.join(users.withColumn("_gone", F.lit(True)), USER, "left").where("_gone is null")
+    return staying.unionByName(compared.select(*rows.columns))
+
+
 def read_erased(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.erased, ERASED_SCHEMA)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.lineage import ingestion_time
-from strata.plans.erased import ERASED_SCHEMA, USER, hash_user, named_user, read_erased, users_among
+from strata.plans.erased import ERASED_SCHEMA, USER, hash_user, leave_out, named_user, read_erased, users_among
 from strata.plans.lake import BATCH_ID, Lake
 from strata.plans.layers import (
     GOLD_COUNTS,
@@ -36,7 +36,8 @@ def erase_rows(spark: SparkSession, path: str, users: DataFrame) -> bool:
     if not table_exists(spark, path):
         return False
     table = spark.read.parquet(path)
-    gone = users_among(table, users)
+    checkpoint_root(spark)
+    gone = users_among(table, users).checkpoint()
     table = table.withColumn(USER, named_user(table))
     per_user = table.groupBy(BATCH_ID, USER).agg(F.count(F.lit(1)).alias("rows"))
     found = per_user.join(gone.withColumn("_gone", F.lit(True)), USER, "left").groupBy(BATCH_ID).agg(
@@ -44,7 +45,7 @@ def erase_rows(spark: SparkSession, path: str, users: DataFrame) -> bool:
     ).where("gone > 0").collect()  # one row for each load at most
     some = [r[BATCH_ID] for r in found if r["gone"] < r["rows"]]
     if some:
-        left = table.where(F.col(BATCH_ID).isin(some)).join(gone, USER, "left_anti").drop(USER)
+        left = leave_out(table.where(F.col(BATCH_ID).isin(some)), gone).drop(USER)
         replace_partitions(left, path, schema=None, partition_by=(BATCH_ID,))
     for r in found:
         if r["gone"] == r["rows"]:  # no row is left that would replace the partition

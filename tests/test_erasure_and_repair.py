@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import erasure
-from strata.plans.erased import hash_user, users_among
+from strata.plans.erased import USER, hash_user, leave_out, mark_users, users_among
 from strata.plans.lake import read_bronze, read_silver
 from strata.plans.layers import GOLD_ORDER, read_gold
 from strata.plans.pipeline import run_full, run_incremental
@@ -117,3 +117,12 @@ def test_repair_keeps_every_file_once_and_its_own_repeats(spark, tmp_lake, tmp_p
     assert not repair_reruns(spark, tmp_lake, clock=clock)
     assert run_incremental(spark, tmp_lake, both(first, more), clock=clock).batch_id is None
     assert records(spark, tmp_lake) == records(spark, expected)
+
+
+def test_rows_of_other_users_stay_without_being_compared(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 50 != 0, (F.col("id") % 7000).cast("string")).alias(USER), "id")
+    gone = spark.range(1000).select((F.col("id") * 2).cast("string").alias(USER))
+    wanted = rows.join(gone, USER, "left_anti")
+    assert Counter(map(tuple, leave_out(rows, gone).collect())) == Counter(map(tuple, wanted.collect()))
+    assert mark_users(rows, gone).where("_marked").count() < rows.count() - wanted.count() + 0.2 * wanted.count()
+    assert leave_out(rows, gone.limit(0)).count() == rows.count()
