@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import pickle
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -105,9 +105,11 @@ class CountAutomaton:
         return pickle.dumps((self.words.take(pa.array(used)), local.astype(np.int32), weights.astype(np.int32), sizes))
 
 
-def unite(cuts: list[bytes], least: int) -> Iterator[pa.RecordBatch]:
+def unite(cuts: Iterable[bytes], least: int) -> Iterator[pa.RecordBatch]:
     """Phrases that weigh ``least`` or more over all cuts of one range: ``lang, phrase, n_words, f``."""
     loaded = [pickle.loads(c) for c in cuts]
+    if not loaded:
+        return
     coded = pa.concat_arrays([words for words, *_ in loaded]).dictionary_encode()
     offsets = np.cumsum([0, *(len(words) for words, *_ in loaded)])
     ids = coded.indices.to_numpy()
@@ -185,25 +187,15 @@ def count_phrases(docs: DataFrame, max_words: int, least: int, *, range_bytes: i
             places = [[0] * (max_words + 1), *(automaton.before(p, words) for p in shared.value), [len(a) for a in automaton.arcs]]
             for i, (low, high) in enumerate(zip(places[:-1], places[1:])):
                 if part := automaton.between(low, high):
-                    yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([part], pa.binary())], names=["range", "cut"])
+                    yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part], pa.binary())], names=["range", "cut"])
             del automaton, words, places
             pa.default_memory_pool().release_unused()
 
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, held = None, []
-        for batch in batches:
-            for i, part in zip(batch.column("range").to_pylist(), batch.column("cut")):
-                if held and i != now:
-                    yield from unite(held, least)
-                    held = []
-                    pa.default_memory_pool().release_unused()
-                now = i
-                held.append(part.as_py())
-        if held:
-            yield from unite(held, least)
-
-    cuts = docs.mapInArrow(cut, "range long, cut binary")
-    ranged = cuts.repartition(len(shared.value) + 1, "range").sortWithinPartitions("range")
+        return unite((part.as_py() for batch in batches for part in batch.column("cut")), least)
+
+    # one range for each task: by hash, several would meet in some tasks
+    ranged = docs.mapInArrow(cut, "range int, cut binary").repartitionById(len(shared.value) + 1, "range")
     return ranged.mapInArrow(united, "lang string, phrase string, n_words int, f long")
 
 

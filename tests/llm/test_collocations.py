@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from strata.llm.collocations import mine_collocations
+from strata.llm.collocations import count_phrases, mine_collocations
 
 DOCS = "doc_id long, text string, lang string, f long, phrase string"
 
@@ -48,3 +48,12 @@ def test_phrases_equal_counting_by_hand(spark):
             got = mine_collocations(docs, max_words=max_words, top=top, **sizes).collect()
             assert sorted(map(tuple, got)) == by_hand(rows, max_words, 10, top)
     assert mine_collocations(docs.limit(0)).count() == 0
+
+
+def test_every_task_unites_one_range_of_phrases(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(50)) for _ in range(100)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    phrases = count_phrases(docs, 3, 1, range_bytes=1000, lot_bytes=4000)
+    tasks = phrases.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(tasks) > 10 and min(tasks) > 0
