@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 from collections import Counter
+from functools import partial
 
 
 from strata.operators.marts import OBT_COLUMNS
@@ -98,6 +99,25 @@ def test_stream_join_emits_each_pair_once(spark, tmp_path):
     assert got == {10: 4 * 2, 12: 2 * 1}
 
 
+def test_stream_join_goes_on_after_a_restart_and_deals_out_heavy_users(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "obt", partial(S.obt, rows_per_split=50))
+    out, ckpt = str(tmp_path / "obt"), str(tmp_path / "k")
+    # made-up reports: user 10 has nearly all rows, and every second report is repeated
+    devices = _write(str(tmp_path / "dev"), [("d1", BASE + 1000, [_device(i // 2, 10, BASE + i // 2) for i in range(40)])])
+    subs = _write(str(tmp_path / "sub"), [("s1", BASE + 500, [_subscription(i, 10) | {"dt_current_timestamp": BASE + i} for i in range(20)])])
+
+    def join():
+        S.wait(S.obt_stream(spark, devices, subs, DEVICE, SUBSCRIPTION, out, ckpt, files_per_trigger=None))
+        return Counter(r["user_id"] for r in S.joined_pairs(spark, out, DEVICE, SUBSCRIPTION).collect())
+
+    assert join() == {10: 40 * 20}
+    assert len(list((tmp_path / "obt" / "batch_id=0").glob("*.parquet"))) > 1
+    _write(devices, [("d2", BASE + 2000, [_device(50, 10, BASE), _device(51, 11, BASE)])])
+    _write(subs, [("s2", BASE + 2000, [_subscription(50, 10), _subscription(51, 11), _subscription(52, 12)])])
+    assert join() == {10: 41 * 21, 11: 1}
+    assert join() == {10: 41 * 21, 11: 1}
+
+
 def test_compacted_counts_equal_the_full_change_history(spark, tmp_path):
     landing = _write(str(tmp_path / "landing"), DEVICE_FILES)
     changes, snaps = str(tmp_path / "c"), str(tmp_path / "snap")
