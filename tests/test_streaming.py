@@ -170,3 +170,15 @@ def test_watermark_is_carried_on_within_a_run_and_over_a_restart(spark, tmp_path
     assert dropped == {0: 0, 1: 0, 2: 1, 3: 1}
     counts = {str(r["event_date"]): r["rows"] for r in S.daily_counts(spark, days).collect()}
     assert counts == {"2024-02-29": 1, "2024-03-01": 3, "2024-03-06": 1, "2024-03-04": 1, "2024-03-07": 1}
+
+
+def test_landing_files_are_listed_in_few_tasks(spark, tmp_path):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    landing = _write(str(tmp_path / "landing"), DEVICE_FILES)
+    spark.conf.unset(name)
+    S.landing_stream(spark, landing, DEVICE)
+    assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism
+    spark.conf.set(name, "7")  # a choice of the session stays
+    S.landing_stream(spark, landing, DEVICE)
+    assert spark.conf.get(name) == "7"
+    spark.conf.unset(name)
